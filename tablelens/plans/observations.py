@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import profile, quality, timeseries
+from tablelens.session import results_root
+from tablelens.sources import sinks
 from tablelens.sources.tables import read_table
 
 
@@ -144,3 +146,10 @@ def dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "transactions"),
     )
 
+
+
+def sink_json(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
+    """Save missing values of observations as JSON records in a new run-stamped folder and read them back."""
+    rows = profile.missing_values(_obs(spark, root))
+    path = sinks.sink_json(rows, results or results_root(spark), "missing_values")
+    return sinks.read_json_results(spark, path, rows.schema)
