@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.dates import whole_days_between
 from tablelens.functions.stats import ratio
 from tablelens.functions.text import file_extension, size_label
+from tablelens.operators.prefix import global_rank
 
 # Extensions accepted for upload, and the size limit in bytes (500 MiB).
 ALLOWED_EXTENSIONS = ["csv", "json", "txt", "pdf", "xlsx", "xls"]
@@ -58,8 +59,9 @@ def admission(
 ADMISSION_COLUMNS = ["file_id", "file_name", "extension", "size_bytes", "user_id", "accepted", "reason"]
 
 
-def _newest_first_rank() -> Column:
-    return F.row_number().over(Window.orderBy(F.desc("modified_at"), F.asc("file_id"))).cast("int")
+def newest_first() -> list:
+    """Sort order of listings: newest ``modified_at`` first, ties by ``file_id``."""
+    return [F.desc("modified_at"), F.asc("file_id")]
 
 
 def manifest(listing: DataFrame, folder: str = "uploads") -> DataFrame:
@@ -68,11 +70,11 @@ def manifest(listing: DataFrame, folder: str = "uploads") -> DataFrame:
     The rank is a global ordering, computed by one range-partitioned sort.
     """
     files = distinct_files(listing.where(F.col("folder") == folder))
-    return files.select(
+    labelled = files.select(
         "file_id", "file_name", "path", "size_bytes", "modified_at",
         size_label(F.col("size_bytes")).alias("size_label"),
-        _newest_first_rank().alias("rank"),
     )
+    return global_rank(labelled, newest_first())
 
 
 def result_listing(listing: DataFrame, folder: str = "results", suffix: str = ".json") -> DataFrame:
@@ -82,12 +84,14 @@ def result_listing(listing: DataFrame, folder: str = "results", suffix: str = ".
     """
     files = distinct_files(listing.where((F.col("folder") == folder) & F.col("file_name").endswith(suffix)))
     kind = F.regexp_extract(F.col("file_name"), RESULT_NAME, 1)
-    return files.select(
+    labelled = files.select(
         "file_id", "file_name", "path", "size_bytes", "modified_at",
         size_label(F.col("size_bytes")).alias("size_label"),
-        _newest_first_rank().alias("rank"),
         F.when(kind != "", kind).alias("result_kind"),
     )
+    return global_rank(labelled, newest_first()).select(
+        "file_id", "file_name", "path", "size_bytes", "modified_at", "size_label", "rank", "result_kind"
+    )
 
 
 def stale_files(listing: DataFrame, as_of: _dt.datetime | str = "2025-01-01 00:00:00", days: int = 7) -> DataFrame:

@@ -6,6 +6,7 @@ Each function takes a session and the root folder holding the tables and returns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.operators import profile, quality, timeseries
 from tablelens.session import results_root
@@ -153,3 +154,27 @@ def sink_json(spark: SparkSession, root: str, results: str | None = None) -> Dat
     rows = profile.missing_values(_obs(spark, root))
     path = sinks.sink_json(rows, results or results_root(spark), "missing_values")
     return sinks.read_json_results(spark, path, rows.schema)
+
+
+def time_series_job(
+    spark: SparkSession,
+    root: str,
+    period: str = "monthly",
+    date_col: str = "observed_on",
+    value_col: str = "amount",
+    results: str | None = None,
+) -> DataFrame:
+    """The calendar rollup asked for, with all period columns and ``num_periods``, saved as run-stamped JSON.
+
+    An unknown period is an error and writes nothing.
+    """
+    parts = timeseries.period_columns(period)
+    rolled = timeseries.rollup(_obs(spark, root), date_col, value_col, period)
+    n = rolled.agg(F.count(F.lit(1)).alias("num_periods")).withColumn("_all", F.lit(0))
+    full = rolled.withColumn("_all", F.lit(0)).join(F.broadcast(n), "_all").select(
+        F.lit(period).alias("period"),
+        *[(F.col(p) if p in parts else F.lit(None).cast("int")).alias(p) for p in ("year", "month", "day")],
+        "total", "average", "count", "num_periods",
+    )
+    sinks.sink_json(full, results or results_root(spark), f"time_series_{period}")
+    return full
