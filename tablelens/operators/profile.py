@@ -497,3 +497,60 @@ def profile_report(
         report = report.withColumn("method", F.lit(method))
         columns.append("method")
     return report.select(*columns).orderBy("position")
+
+
+# Bytes counted per value of fixed-width types when estimating a table's payload.
+FIXED_WIDTHS = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4, "double": 8, "boolean": 1,
+                "date": 4, "timestamp": 8, "timestamp_ntz": 8}
+
+
+def table_info(df: DataFrame) -> DataFrame:
+    """One row: ``num_rows``, ``num_columns``, ``column_names``, ``column_types``, ``payload_mib`` and ``has_missing``.
+
+    ``payload_mib`` estimates the logical data size: fixed widths for numbers, dates and booleans,
+    the UTF-8 length of strings, 16 bytes for decimals. One aggregate over the table.
+    """
+    fields = list(df.schema.fields)
+    sizes = []
+    for f in fields:
+        name = f.dataType.simpleString()
+        if isinstance(f.dataType, T.StringType):
+            sizes.append(F.coalesce(F.sum(F.octet_length(col(f.name))), F.lit(0)))
+        elif isinstance(f.dataType, T.DecimalType):
+            sizes.append(F.count(col(f.name)) * F.lit(16))
+        else:
+            sizes.append(F.count(col(f.name)) * F.lit(FIXED_WIDTHS.get(name, 8)))
+    missing = [F.max(is_missing(col(f.name), f.dataType).cast("int")) for f in fields]
+    row = df.agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        (sum(sizes, F.lit(0)) / F.lit(1024.0 * 1024.0)).alias("payload_mib"),
+        (F.greatest(*missing, F.lit(0)) if missing else F.lit(0)).alias("_missing"),
+    )
+    return row.select(
+        "num_rows",
+        F.lit(len(fields)).alias("num_columns"),
+        F.array(*[F.lit(f.name) for f in fields]).cast("array<string>").alias("column_names"),
+        F.array(*[F.lit(f.dataType.simpleString()) for f in fields]).cast("array<string>").alias("column_types"),
+        F.round("payload_mib", 4).alias("payload_mib"),
+        (F.coalesce("_missing", F.lit(0)) > 0).alias("has_missing"),
+    )
+
+
+def validate_table(df: DataFrame, min_rows: int = 10, min_columns: int = 2) -> DataFrame:
+    """One row: ``is_valid`` and the first failing ``reason`` among empty, too few rows, too few columns.
+
+    Counting stops at ``min_rows`` rows, so a huge table is not scanned in full.
+    """
+    n_cols = len(df.columns)
+    rows = df.limit(min_rows).agg(F.count(F.lit(1)).alias("_rows"))
+    reason = (
+        F.when((F.col("_rows") == 0) | F.lit(n_cols == 0), F.lit("Dataset is empty"))
+        .when(F.col("_rows") < min_rows, F.lit(f"Dataset too small (minimum {min_rows} rows required)"))
+        .when(F.lit(n_cols < min_columns), F.lit(f"Dataset must have at least {min_columns} columns"))
+    )
+    return rows.select(reason.isNull().alias("is_valid"), reason.alias("reason"))
+
+
+def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order`` the first ``n`` by those columns, which is repeatable."""
+    return (df.orderBy(*[col(c) for c in order]) if order else df).limit(n)
