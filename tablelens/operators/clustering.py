@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.stats import col
 from tablelens.operators.features import feature_stddevs, scale_by, usable
+from tablelens.session import spread
 
 KMEANS_PARAMS = {"seed": 42, "maxIter": 20, "tol": 1e-4}
 RESTARTS = 4
@@ -42,6 +44,10 @@ class Clustering:
     def centers(self) -> list[list[float]]:
         return [list(map(float, c)) for c in self.model.clusterCenters()]
 
+    def release(self) -> None:
+        """Drop the persisted scaled rows once every result has been computed."""
+        self.rows.unpersist()
+
 
 def scaled_rows(df: DataFrame, features: list[str], keep: list[str] | None = None) -> tuple[DataFrame, list[float | None]]:
     """Usable rows with ``scaled``, each feature divided by its sample deviation over those rows."""
@@ -74,15 +80,20 @@ def best_of_restarts(vectors: DataFrame, k: int, restarts: int = RESTARTS, **par
 def fit_kmeans(
     df: DataFrame, features: list[str], k: int = 5, keep: list[str] | None = None, restarts: int = RESTARTS, **params
 ) -> Clustering:
-    """Scale the features and fit Euclidean k-means (seed 42, at most 20 iterations, tolerance 1e-4)."""
+    """Scale the features and fit Euclidean k-means (seed 42, at most 20 iterations, tolerance 1e-4).
+
+    The scaled rows stay persisted on the result; call :meth:`Clustering.release` when done.
+    """
     if not 2 <= k:
         raise ValueError("k must be at least 2")
     rows, stddevs = scaled_rows(df, features, keep)
-    vectors = rows.withColumn("_vec", array_to_vector("scaled")).persist()
+    # The fit reads the rows many times, and results are computed from them afterwards.
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = best_of_restarts(vectors, k, restarts, **params)
-    finally:
-        vectors.unpersist()
+        model = best_of_restarts(rows.withColumn("_vec", array_to_vector("scaled")), k, restarts, **params)
+    except Exception:
+        rows.unpersist()
+        raise
     return Clustering(rows, model, features, stddevs, k)
 
 

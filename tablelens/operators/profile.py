@@ -345,20 +345,65 @@ def distinct_approx(
     )
 
 
-def _pair_corr(a: Column, b: Column, nulls: str) -> Column:
-    if nulls == "zero":
-        a, b = F.coalesce(a, F.lit(0.0)), F.coalesce(b, F.lit(0.0))
-    else:
-        a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
-    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
-
-
-def _corr_aggs(fields: list[T.StructField], nan_as_null: bool, nulls: str) -> list[Column]:
+def _pair_correlations(
+    df: DataFrame, fields: list[T.StructField], nan_as_null: bool, nulls: str, means: list[float | None] | None = None
+) -> DataFrame:
+    """Per column pair index ``_pair``: the Pearson coefficient to 4 decimals as ``corr``.
+
+    Rows are grouped by their pattern of present values (a bitmask over the columns), collecting
+    count, sums, cross products, minimum and maximum of the values shifted by their column means.
+    A pair's statistics over the rows where both are present are the sums over the patterns that
+    contain both columns, computed on that small table. The scan is one narrow, code-generated
+    aggregate with as many groups as there are distinct patterns. The means (one small aggregate
+    first) keep the sums free of cancellation; minimum equal to maximum marks zero variance exactly.
+    """
+    k = len(fields)
     values = [present(col(f.name), f.dataType, nan_as_null).cast("double") for f in fields]
-    return [
-        F.round(_pair_corr(values[i], values[j], nulls), 4).alias(f"_corr_{i}_{j}")
-        for i, j in combinations(range(len(fields)), 2)
-    ]
+    if nulls == "zero":
+        values = [F.coalesce(v, F.lit(0.0)) for v in values]
+    if means is None or nulls == "zero":
+        row = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)]).first()
+        means = [row[f"m{i}"] for i in range(k)]
+    shifted = [v - F.lit(float(means[i] or 0.0)) for i, v in enumerate(values)]
+    mask = sum((F.when(v.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, v in enumerate(values)), F.lit(0)).cast("bigint")
+    rows = df.select(mask.alias("_mask"), *[x.alias(f"v{i}") for i, x in enumerate(shifted)])
+    v = [F.col(f"v{i}") for i in range(k)]
+    patterns = rows.groupBy("_mask").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(v[i]).alias(f"s{i}") for i in range(k)],
+        *[F.sum(v[i] * v[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)],
+        *[F.min(v[i]).alias(f"lo{i}") for i in range(k)],
+        *[F.max(v[i]).alias(f"hi{i}") for i in range(k)],
+    )
+    both = lambda i, j: (F.col("_mask").bitwiseAND(F.lit((1 << i) | (1 << j))) == F.lit((1 << i) | (1 << j)))
+    per_pair = patterns.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(p).alias("_pair"), both(i, j).alias("_both"), F.col("n").alias("n"),
+                        F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"), F.col(f"p{i}_{i}").alias("saa"),
+                        F.col(f"p{j}_{j}").alias("sbb"), F.col(f"p{i}_{j}").alias("sab"),
+                        F.col(f"lo{i}").alias("loa"), F.col(f"hi{i}").alias("hia"),
+                        F.col(f"lo{j}").alias("lob"), F.col(f"hi{j}").alias("hib"),
+                    )
+                    for p, (i, j) in enumerate(combinations(range(k), 2))
+                ]
+            )
+        )
+    ).where("_both")
+    t = per_pair.groupBy("_pair").agg(
+        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"), F.sum("saa").alias("saa"),
+        F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
+        (F.min("loa") == F.max("hia")).alias("const_a"), (F.min("lob") == F.max("hib")).alias("const_b"),
+    )
+    n = F.col("n").cast("double")
+    var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
+    var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    defined = (F.col("n") >= 2) & ~F.col("const_a") & ~F.col("const_b") & (var_a > 0) & (var_b > 0)
+    corr = F.least(F.greatest(cov / F.sqrt(var_a * var_b), F.lit(-1.0)), F.lit(1.0))
+    return t.select("_pair", F.when(defined, F.round(corr, 4)).alias("corr"))
 
 
 def correlations(
@@ -373,29 +418,20 @@ def correlations(
 
     ``corr`` uses the rows where both values are present (``nulls='zero'`` reads missing as 0
     instead), is rounded to 4 decimals, and is null when fewer than 2 rows remain or either side has
-    zero variance. The number of aggregates grows with the square of the column count; pass
-    ``columns`` to batch very wide tables.
+    zero variance.
     """
     names = columns if columns is not None else numeric_columns(df)
     fields = _fields(df, names, max_cols)
     pairs = list(combinations(range(len(fields)), 2))
-    schema = "col_a string, col_b string, pair string, corr double"
+    schema = "_pair int, col_a string, col_b string, pair string"
+    spark = df.sparkSession
     if not pairs:
-        return df.sparkSession.createDataFrame([], schema)
-    wide = df.agg(*_corr_aggs(fields, nan_as_null, nulls))
-    return wide.select(
-        _inline(
-            [
-                F.struct(
-                    F.lit(fields[i].name).alias("col_a"),
-                    F.lit(fields[j].name).alias("col_b"),
-                    F.lit(f"{fields[i].name}_vs_{fields[j].name}").alias("pair"),
-                    F.col(f"_corr_{i}_{j}").alias("corr"),
-                )
-                for i, j in pairs
-            ]
-        )
+        return spark.createDataFrame([], "col_a string, col_b string, pair string, corr double")
+    labels = spark.createDataFrame(
+        [(p, fields[i].name, fields[j].name, f"{fields[i].name}_vs_{fields[j].name}") for p, (i, j) in enumerate(pairs)], schema
     )
+    corr = _pair_correlations(df, fields, nan_as_null, nulls)
+    return labels.join(F.broadcast(corr), "_pair", "left").orderBy("_pair").select("col_a", "col_b", "pair", "corr")
 
 
 def top_values(df: DataFrame, columns: list[str] | None = None, k: int = 10) -> DataFrame:
@@ -429,74 +465,61 @@ def profile_report(
     """The whole profile: one row per column with size, type, missing, distinct, numeric and correlations.
 
     ``method`` picks exact distinct counts, HyperLogLog++ estimates (``'approx'``), or ``'auto'``,
-    which counts the rows first and estimates above ``approx_threshold`` rows. Everything except exact
-    distinct counts comes from one wide aggregate, so the report is one scan (``approx``) or two.
-    ``correlations`` lists, for numeric columns, every other numeric column in table order.
+    which estimates above ``approx_threshold`` rows. The work is three aggregates: one row of counts,
+    missing values and numeric summaries (its row count decides ``auto`` and its means shift the
+    correlation sums), one narrow aggregate for all correlations, and the distinct counts. The
+    report, one row per column, is assembled from those aggregated values.
     """
     if method not in ("exact", "approx", "auto"):
         raise ValueError(f"unknown distinct method {method!r}")
-    if method == "auto":
-        method = "approx" if df.count() > approx_threshold else "exact"
+    spark = df.sparkSession
     fields = list(df.schema.fields)
     numeric = [i for i, f in enumerate(fields) if is_numeric(f.dataType)]
     num_fields = [fields[i] for i in numeric]
-    aggs = [F.count(F.lit(1)).alias("_rows"), *_missing_aggs(fields, nan_as_null)]
-    aggs += _numeric_aggs(num_fields, nan_as_null, prefix="_n")
-    aggs += _corr_aggs(num_fields, nan_as_null, "pairwise")
+    stats = df.agg(
+        F.count(F.lit(1)).alias("_rows"), *_missing_aggs(fields, nan_as_null), *_numeric_aggs(num_fields, nan_as_null, prefix="_n")
+    ).first()
+    rows = stats["_rows"]
+    if method == "auto":
+        method = "approx" if rows > approx_threshold else "exact"
     if method == "approx":
-        aggs += _approx_aggs(fields, nan_as_null, rsd)
-    wide = df.agg(*aggs)
-
-    def corr_ref(a: int, b: int) -> Column:
-        return F.col(f"_corr_{min(a, b)}_{max(a, b)}")
-
-    rows = []
+        sketch = df.agg(*_approx_aggs(fields, nan_as_null, rsd)).first()
+        unique = {
+            f.name: min(sketch[f"_approx_{i}"] + (1 if stats[f"_null_{i}"] > 0 else 0), rows) for i, f in enumerate(fields)
+        }
+    else:
+        unique = {r.column_name: r.unique_values for r in distinct_exact(df, nan_as_null=nan_as_null).collect()}
+    pairs = list(combinations(range(len(num_fields)), 2))
+    corr: dict[tuple[int, int], float | None] = {}
+    if pairs:
+        means = [stats[f"_n_mean_{n}"] for n in range(len(num_fields))]
+        found = {r["_pair"]: r["corr"] for r in _pair_correlations(df, num_fields, nan_as_null, "pairwise", means).collect()}
+        corr = {pair: found.get(p) for p, pair in enumerate(pairs)}
+    out = []
     for i, f in enumerate(fields):
+        nulls = stats[f"_null_{i}"]
+        entry = [f.name, i + 1, f.dataType.simpleString(), rows, nulls,
+                 round(100.0 * nulls / rows, 2) if rows else 0.0, unique[f.name],
+                 round(unique[f.name] / rows, 4) if rows else 0.0]
         if i in numeric:
             n = numeric.index(i)
-            stats = [F.col(f"_n_{s}_{n}").alias(s) for s in ("min", "max", "mean", "std")]
-            others = [
-                F.struct(F.lit(fields[numeric[m]].name).alias("other"), corr_ref(n, m).alias("corr"))
-                for m in range(len(numeric))
-                if m != n
-            ]
-            corr = F.array(*others) if others else F.array().cast(CORRELATIONS_TYPE)
+            entry += [stats[f"_n_{s}_{n}"] for s in ("min", "max", "mean", "std")]
+            entry.append([(fields[numeric[m]].name, corr[(min(n, m), max(n, m))]) for m in range(len(numeric)) if m != n])
         else:
-            stats = [F.lit(None).cast("double").alias(s) for s in ("min", "max", "mean", "std")]
-            corr = F.lit(None).cast(CORRELATIONS_TYPE)
-        unique = _approx_value(i, True) if method == "approx" else F.lit(None).cast("bigint")
-        rows.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(i + 1).alias("position"),
-                F.lit(f.dataType.simpleString()).alias("dtype"),
-                F.col("_rows").alias("num_rows"),
-                F.col(f"_null_{i}").alias("null_count"),
-                percentage(F.col(f"_null_{i}"), F.col("_rows")).alias("null_percentage"),
-                unique.alias("unique_values"),
-                *stats,
-                corr.alias("correlations"),
-            )
-        )
-    report = wide.select(_inline(rows))
-    if method == "exact":
-        exact = distinct_exact(df, nan_as_null=nan_as_null).select(
-            "column_name", F.col("unique_values").alias("_exact")
-        )
-        report = report.join(F.broadcast(exact), "column_name", "left").withColumn(
-            "unique_values", F.col("_exact")
-        )
-    report = report.withColumn(
+            entry += [None, None, None, None, None]
+        if with_method:
+            entry.append(method)
+        out.append(tuple(entry))
+    schema = (
+        "column_name string, position int, dtype string, num_rows bigint, null_count bigint, null_percentage double, "
+        "unique_values bigint, uniqueness_ratio double, min double, max double, mean double, std double, "
+        f"correlations {CORRELATIONS_TYPE}" + (", method string" if with_method else "")
+    )
+    report = spark.createDataFrame(out, schema)
+    # Percentages and ratios are rounded by Spark, so every report rounds the same way.
+    return report.withColumn("null_percentage", percentage(F.col("null_count"), F.col("num_rows"))).withColumn(
         "uniqueness_ratio", F.coalesce(ratio(F.col("unique_values"), F.col("num_rows"), 4), F.lit(0.0))
     )
-    columns = [
-        "column_name", "position", "dtype", "num_rows", "null_count", "null_percentage", "unique_values",
-        "uniqueness_ratio", "min", "max", "mean", "std", "correlations",
-    ]
-    if with_method:
-        report = report.withColumn("method", F.lit(method))
-        columns.append("method")
-    return report.select(*columns).orderBy("position")
 
 
 # Bytes counted per value of fixed-width types when estimating a table's payload.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import landing
-from tablelens.session import job_dir
+from tablelens.session import job_dir, shared_dir
 from tablelens.sources.tables import read_table
 
 
@@ -20,21 +20,24 @@ def _admitted(spark: SparkSession, root: str) -> DataFrame:
     return landing.admission(_listing(spark, root))
 
 
-def upload_admission(spark: SparkSession, root: str) -> DataFrame:
-    """Admission decision for every distinct uploaded file."""
+def admission_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Admission decision for every distinct uploaded file, without writing anything."""
     return _admitted(spark, root).select(*landing.ADMISSION_COLUMNS)
 
 
-def write_admission(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Write admitted files and rejected files (with reason) as two tables; returns their folder.
+def upload_admission(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide admission of every distinct upload and write the admitted and quarantine tables.
 
-    Both tables are rewritten whole from the listing, so a rerun yields the same tables.
+    The listing is read with its declared schema. Both tables are rewritten whole under ``out``
+    (by default a fixed folder under the shared folder), so a rerun yields the same tables. Returns
+    the decisions read back from the two tables.
     """
-    out = out or job_dir(spark, "upload_admission")
-    decided = upload_admission(spark, root)
+    out = out or f"{shared_dir(spark)}/tablelens/upload_admission"
+    decided = admission_decisions(spark, root)
     decided.where("accepted").write.mode("overwrite").parquet(f"{out}/admitted")
     decided.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return out
+    tables = [spark.read.schema(decided.schema).parquet(f"{out}/{side}") for side in ("admitted", "quarantine")]
+    return tables[0].unionByName(tables[1])
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -47,16 +50,17 @@ def result_listing(spark: SparkSession, root: str) -> DataFrame:
     return landing.result_listing(_listing(spark, root))
 
 
-def stale_files(spark: SparkSession, root: str, as_of: _dt.datetime | str = "2025-01-01 00:00:00", days: int = 7) -> DataFrame:
-    """Files of both folders older than the retention period."""
-    return landing.stale_files(_listing(spark, root), as_of, days)
+def stale_files(
+    spark: SparkSession, root: str, as_of: _dt.datetime | str = "2025-01-01 00:00:00", days: int = 7, out: str | None = None
+) -> DataFrame:
+    """Files of both folders older than the retention period; the paths to remove are written as text.
 
-
-def write_stale_paths(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Write the paths to remove as a text table; returns its folder. Nothing is deleted here."""
-    out = out or f"{job_dir(spark, 'stale_files')}/paths"
-    stale_files(spark, root).select("path").write.mode("errorifexists").text(out)
-    return out
+    The list goes to a new folder per run (``out`` or one under the shared folder) for housekeeping
+    to act on; nothing is deleted here.
+    """
+    stale = landing.stale_files(_listing(spark, root), as_of, days)
+    stale.select("path").write.mode("errorifexists").text(out or f"{job_dir(spark, 'stale_files')}/paths")
+    return stale
 
 
 def upload_volume_daily(spark: SparkSession, root: str) -> DataFrame:

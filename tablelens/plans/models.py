@@ -7,14 +7,14 @@ rows with ``x1`` and ``x2`` present and not NaN, repeated rows included.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import clustering, features, models
-from tablelens.session import job_dir, results_root
+from tablelens.session import job_dir, results_root, spread
 from tablelens.sources.sinks import sink_json
 from tablelens.sources.tables import read_table
 
@@ -31,6 +31,11 @@ def _obs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "observations")
 
 
+def _fit_input(spark: SparkSession, root: str) -> DataFrame:
+    # Fits scan their input many times; spread a few large splits over the cluster's cores first.
+    return spread(_obs(spark, root))
+
+
 def index_strings(spark: SparkSession, root: str) -> DataFrame:
     """Index of every distinct value of ``site``, ``region`` and ``grade``, most frequent first."""
     return features.string_index_table(_obs(spark, root), INDEXED_TEXT)
@@ -182,36 +187,53 @@ def regression_by_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clustering(spark: SparkSession, root: str, k: int = 5) -> clustering.Clustering:
-    return clustering.fit_kmeans(_obs(spark, root), CLUSTER_FEATURES, k, keep=["obs_id"])
+    return clustering.fit_kmeans(_fit_input(spark, root), CLUSTER_FEATURES, k, keep=["obs_id"])
+
+
+def _small_result(c: clustering.Clustering, df: DataFrame) -> DataFrame:
+    """Compute a small result (one row per cluster or one row) while the rows are persisted, then release them."""
+    try:
+        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    finally:
+        c.release()
 
 
 def kmeans(spark: SparkSession, root: str) -> DataFrame:
     """K-means centers (k = 5) on ``x1`` and ``x2`` in scaled and original units."""
-    return clustering.centers(_clustering(spark, root))
+    c = _clustering(spark, root)
+    c.release()
+    return clustering.centers(c)
 
 
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Observations assigned to each of the five clusters."""
-    return clustering.cluster_sizes(clustering.assign(_clustering(spark, root)))
+    c = _clustering(spark, root)
+    return _small_result(c, clustering.cluster_sizes(clustering.assign(c)))
 
 
 def silhouette(spark: SparkSession, root: str) -> DataFrame:
     """Mean silhouette of the five-cluster k-means."""
     c = _clustering(spark, root)
-    return clustering.silhouette(clustering.assign(c), c.k, len(c.features))
+    return _small_result(c, clustering.silhouette(clustering.assign(c), c.k, len(c.features)))
 
 
 def assign_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Every usable observation with its cluster and distance to the cluster's center."""
-    return clustering.assign(_clustering(spark, root), keep=["obs_id"]).select("obs_id", "cluster", "distance")
+    c = _clustering(spark, root)
+    # The labels are a lazy result as large as the input; they are recomputed from the fitted model.
+    c.release()
+    return clustering.assign(c, keep=["obs_id"]).select("obs_id", "cluster", "distance")
 
 
 def kmeans_job(spark: SparkSession, root: str, results: str | None = None, labelled_dir: str | None = None) -> DataFrame:
     """Cluster, evaluate, write every labelled row and save centers, sizes and silhouette; one summary row."""
     obs = _obs(spark, root)
-    c = clustering.fit_kmeans(obs, CLUSTER_FEATURES, 5, keep=["obs_id"])
+    c = clustering.fit_kmeans(spread(obs), CLUSTER_FEATURES, 5, keep=["obs_id"])
     labelled_path = f"{labelled_dir or job_dir(spark, 'kmeans')}/labelled"
-    clustering.assign(c, keep=["obs_id"]).select("obs_id", "cluster", "distance", "scaled").write.parquet(labelled_path)
+    try:
+        clustering.assign(c, keep=["obs_id"]).select("obs_id", "cluster", "distance", "scaled").write.parquet(labelled_path)
+    finally:
+        c.release()
     labelled = spark.read.parquet(labelled_path)
     sizes = clustering.cluster_sizes(labelled)
     sil = clustering.silhouette(labelled, c.k, len(c.features))
@@ -236,13 +258,13 @@ def kmeans_job(spark: SparkSession, root: str, results: str | None = None, label
 
 def kmeans_k_sweep(spark: SparkSession, root: str, ks: range = range(2, 11)) -> DataFrame:
     """Silhouette and cost for every k from 2 to 10, to choose k."""
-    rows, stddevs = clustering.scaled_rows(_obs(spark, root), CLUSTER_FEATURES, keep=["obs_id"])
-    rows = rows.persist()
+    rows, stddevs = clustering.scaled_rows(_fit_input(spark, root), CLUSTER_FEATURES, keep=["obs_id"])
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = []
         for k in ks:
             vectors = rows.withColumn("_vec", array_to_vector("scaled"))
-            model = KMeans(k=k, featuresCol="_vec", predictionCol="cluster", **clustering.KMEANS_PARAMS).fit(vectors)
+            model = clustering.best_of_restarts(vectors, k)
             c = clustering.Clustering(rows, model, CLUSTER_FEATURES, stddevs, k)
             labelled = clustering.assign(c)
             sil = clustering.silhouette(labelled, k, len(CLUSTER_FEATURES)).first()

@@ -5,11 +5,13 @@ Each function takes a session and the root folder holding the tables and returns
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import profile, quality, timeseries
-from tablelens.session import results_root
+from tablelens.session import results_root, spread
 from tablelens.sources import sinks
 from tablelens.sources.tables import read_table
 
@@ -55,7 +57,7 @@ def numeric_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct values per column of observations, missing counted as one value."""
-    return profile.distinct_exact(_obs(spark, root))
+    return profile.distinct_exact(spread(_obs(spark, root)))
 
 
 def distinct_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +67,7 @@ def distinct_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every pair of numeric columns of observations."""
-    return profile.correlations(_obs(spark, root))
+    return profile.correlations(spread(_obs(spark, root)))
 
 
 def top_values(spark: SparkSession, root: str) -> DataFrame:
@@ -73,14 +75,20 @@ def top_values(spark: SparkSession, root: str) -> DataFrame:
     return profile.top_values(_obs(spark, root), k=10)
 
 
-def profile_report(spark: SparkSession, root: str) -> DataFrame:
-    """The full profile of observations with exact distinct counts."""
-    return profile.profile_report(_obs(spark, root), method="exact")
+def profile_report(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
+    """The full profile of observations with exact distinct counts, saved as a stamped JSON report.
+
+    The saved records carry ``generated_at``, the time the report was made.
+    """
+    report = profile.profile_report(spread(_obs(spark, root)), method="exact")
+    stamped = report.withColumn("generated_at", F.lit(_dt.datetime.now()).cast("timestamp_ntz"))
+    sinks.sink_json(stamped, results or results_root(spark), "profile")
+    return report
 
 
 def profile_report_approx(spark: SparkSession, root: str) -> DataFrame:
     """The full profile of observations, estimating distinct counts above 10,000 rows."""
-    return profile.profile_report(_obs(spark, root), method="auto", with_method=True)
+    return profile.profile_report(spread(_obs(spark, root)), method="auto", with_method=True)
 
 
 def profile_by_dataset(spark: SparkSession, root: str) -> DataFrame:

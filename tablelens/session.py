@@ -70,3 +70,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def spread(df):
+    """Repartition to the session's parallelism when the input has fewer partitions than that.
+
+    Inputs that arrive in a few large splits (for example a file written as one row group) would
+    otherwise run every following task-heavy step, or every iteration of a fit, on a few cores.
+    Inputs that are already split are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
