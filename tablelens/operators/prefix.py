@@ -137,3 +137,55 @@ def running_state(
         .withColumn(out, _apply(F.col("_e0"), F.col("_e1"), F.col("_block_start")).cast("int"))
         .drop("_block", "_e0", "_e1", "_block_start")
     )
+
+
+def running_state_and_count(
+    df: DataFrame,
+    keys: list[str],
+    position: str,
+    step0: str,
+    step1: str,
+    counted,
+    state_out: str,
+    count_out: str,
+    *,
+    start: int = 0,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """:func:`running_state` plus a running count of rows chosen by their state, in one scan.
+
+    ``counted(state)`` gives, from a row's state before it, the integer it adds to ``count_out``
+    (the inclusive running total within its key). Inside each block both possible block-start
+    states are followed at once, so one windowed pass over blocks of rows and one pass over the much
+    smaller table of block summaries give both results.
+    """
+    blocked = df.withColumn("_block", F.floor(F.col(position) / F.lit(block_size)))
+    blocked = _compose_exclusive(blocked, [*keys, "_block"], position, step0, step1, "_e0", "_e1")
+    w = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    blocked = blocked.withColumn("_c0", F.sum(counted(F.col("_e0"))).over(w)).withColumn(
+        "_c1", F.sum(counted(F.col("_e1"))).over(w)
+    )
+    ends = blocked.groupBy(*keys, "_block").agg(
+        F.max_by(F.struct(step0, step1, "_e0", "_e1", "_c0", "_c1"), F.col(position)).alias("_last")
+    )
+    ends = ends.select(
+        *keys,
+        "_block",
+        _apply(F.col(f"_last.{step0}"), F.col(f"_last.{step1}"), F.col("_last._e0")).alias("_b0"),
+        _apply(F.col(f"_last.{step0}"), F.col(f"_last.{step1}"), F.col("_last._e1")).alias("_b1"),
+        F.col("_last._c0").alias("_n0"),
+        F.col("_last._c1").alias("_n1"),
+    )
+    ends = _compose_exclusive(ends, keys, "_block", "_b0", "_b1", "_p0", "_p1")
+    ends = ends.withColumn("_block_start", _apply(F.col("_p0"), F.col("_p1"), F.lit(start)))
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = F.when(F.col("_block_start") == 0, F.col("_n0")).otherwise(F.col("_n1"))
+    starts = ends.select(
+        *keys, "_block", "_block_start", F.coalesce(F.sum(chosen).over(before), F.lit(0)).alias("_offset")
+    )
+    joined = blocked.join(starts, [*keys, "_block"])
+    return (
+        joined.withColumn(state_out, _apply(F.col("_e0"), F.col("_e1"), F.col("_block_start")).cast("int"))
+        .withColumn(count_out, F.col("_offset") + _apply(F.col("_c0"), F.col("_c1"), F.col("_block_start")))
+        .drop("_block", "_e0", "_e1", "_c0", "_c1", "_block_start", "_offset")
+    )

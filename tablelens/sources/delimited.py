@@ -8,7 +8,8 @@ is an ordinary character. Empty lines outside quotes are skipped. The first reco
 Finding where records start needs, for every line, whether the text before it ends inside a quoted
 field. Each line is a step of a two-state machine (outside or inside quotes) computed with one
 regular expression per start state, and the state before each line comes from
-:func:`tablelens.operators.prefix.running_state`, which scans a file in blocks of consecutive lines.
+:func:`tablelens.operators.prefix.running_state_and_count`, which scans a file in blocks of
+consecutive lines and numbers the records in the same pass.
 A file that holds a third of all lines is therefore spread over many tasks, and only the lines of
 one record are ever gathered together.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.text import file_extension
 from tablelens.operators.landing import distinct_files
-from tablelens.operators.prefix import running_state, running_sum
+from tablelens.operators.prefix import running_state_and_count
 
 SEPARATORS = {",": ",", "\t": "\\t"}
 
@@ -58,24 +59,34 @@ def _by_separator(sep: Column, make) -> Column:
 
 def _steps(text: Column, sep: Column) -> tuple[Column, Column]:
     """State after a line entered outside quotes, and after it entered inside quotes (0 outside, 1 inside)."""
-    out0 = _by_separator(sep, lambda s: F.when(text.rlike(_complete_from_outside(s)), 0).otherwise(1))
-    out1 = _by_separator(sep, lambda s: F.when(text.rlike(_complete_from_inside(s)), 0).otherwise(1))
+    # A line without a double quote cannot open or close a quoted field: it keeps the state.
+    plain = ~text.contains('"')
+    out0 = F.when(plain, 0).otherwise(
+        _by_separator(sep, lambda s: F.when(text.rlike(_complete_from_outside(s)), 0).otherwise(1))
+    )
+    out1 = F.when(plain, 1).otherwise(
+        _by_separator(sep, lambda s: F.when(text.rlike(_complete_from_inside(s)), 0).otherwise(1))
+    )
     return out0, out1
 
 
 def split_fields(record: Column, sep: Column) -> Column:
     """The fields of a record as written; a null for an empty unquoted field, quotes decoded."""
-    raw = _by_separator(sep, lambda s: F.regexp_extract_all(F.concat(F.lit(s), record), F.lit(_field_pattern(s)), 1))
+    # Records without quotes split on the separator; others need the field pattern.
+    raw = F.when(~record.contains('"'), F.split(record, _by_separator(sep, lambda s: F.lit(SEPARATORS[s])), -1)).otherwise(
+        _by_separator(sep, lambda s: F.regexp_extract_all(F.concat(F.lit(s), record), F.lit(_field_pattern(s)), 1))
+    )
 
     def decode(f: Column) -> Column:
+        quoted = f.startswith('"')
         closed = _by_separator(sep, lambda s: F.regexp_extract(f, f'^"([^"]*+(?:""[^"]*+)*+)"([^{SEPARATORS[s]}]*+)\\z', 1))
         junk = _by_separator(sep, lambda s: F.regexp_extract(f, f'^"[^"]*+(?:""[^"]*+)*+"([^{SEPARATORS[s]}]*+)\\z', 1))
         is_closed = _by_separator(sep, lambda s: f.rlike(f'^{_quoted(s)}[^{SEPARATORS[s]}]*+\\z'))
         return (
             F.when(f == "", F.lit(None).cast("string"))
-            .when(f.startswith('"') & is_closed, F.concat(F.replace(closed, F.lit('""'), F.lit('"')), junk))
-            .when(f.startswith('"'), F.replace(F.substring(f, 2, 1 << 30), F.lit('""'), F.lit('"')))
-            .otherwise(f)
+            .when(~quoted, f)
+            .when(is_closed, F.concat(F.replace(closed, F.lit('""'), F.lit('"')), junk))
+            .otherwise(F.replace(F.substring(f, 2, 1 << 30), F.lit('""'), F.lit('"')))
         )
 
     return F.transform(raw, decode)
@@ -116,12 +127,13 @@ def parse_delimited(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, Data
     with_sep = cleaned.join(seps, "file_id")
     s0, s1 = _steps(F.col("text"), F.col("separator"))
     stepped = with_sep.withColumn("_s0", s0).withColumn("_s1", s1)
-    stated = running_state(stepped, ["file_id"], "line_no", "_s0", "_s1", "_inside")
-
+    # A record starts at a non-empty line entered outside quotes; its number counts those starts.
+    numbered = running_state_and_count(
+        stepped, ["file_id"], "line_no", "_s0", "_s1",
+        lambda inside: ((inside == 0) & (F.col("text") != "")).cast("int"), "_inside", "_rec",
+    )
     belongs = (F.col("_inside") == 1) | (F.col("text") != "")
-    starts = stated.where(belongs).withColumn("_start", ((F.col("_inside") == 0)).cast("int"))
-    numbered = running_sum(starts, ["file_id"], "line_no", "_start", "_rec")
-    records = numbered.groupBy("file_id", "separator", "_rec").agg(
+    records = numbered.where(belongs).groupBy("file_id", "separator", "_rec").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n"
         ).alias("_record")

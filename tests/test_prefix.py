@@ -36,3 +36,22 @@ def test_global_rank_is_a_total_order(spark):
     by_rank = sorted(ranked, key=lambda r: r["rank"])
     assert [(r.g, r.id) for r in by_rank] == expected
     assert [r["rank"] for r in by_rank] == list(range(1, 501))
+
+
+def test_running_state_and_count_matches_brute_force(spark):
+    from tablelens.operators.prefix import running_state_and_count
+
+    random.seed(13)
+    steps = [(0, 0), (1, 1), (0, 1), (1, 0), (0, 1), (0, 1)]
+    rows = [(k, p, *random.choice(steps), random.randint(0, 1)) for k in range(3) for p in range(1, 50)]
+    df = spark.createDataFrame(rows, "k int, p int, s0 int, s1 int, e int")
+    out = running_state_and_count(
+        df, ["k"], "p", "s0", "s1", lambda st: ((st == 0) & (F.col("e") == 1)).cast("int"), "st", "n", block_size=4
+    )
+    got = {(r.k, r.p): (r.st, r.n) for r in out.collect()}
+    for k in range(3):
+        state, count = 0, 0
+        for _, p, s0, s1, e in sorted(r for r in rows if r[0] == k):
+            count += int(state == 0 and e == 1)
+            assert got[(k, p)] == (state, count)
+            state = s0 if state == 0 else s1
