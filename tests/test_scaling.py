@@ -27,7 +27,7 @@ def test_metrics(spark):
     got = {r.run_id: (r.speedup, r.efficiency) for r in scaling.scaling_metrics(_runs(spark)).collect()}
     assert got[1] == (1.0, 100.0) and got[2] == (1.5, 75.0) and got[3] == (3.0, 75.0)
     assert got[5] == (2.0, 100.0) and got[6] == (1.5, 37.5)
-    assert got[8] == (1.0, 100.0) and 7 not in got
+    assert got[8] == (1.0, 50.0) and 7 not in got
     assert 10 not in got
 
 
