@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import landing, uploads
-from tablelens.session import results_root
+from tablelens.session import results_root, shared_dir
 from tablelens.sources import delimited, json_bodies
-from tablelens.sources.sinks import sink_json
+from tablelens.sources.sinks import read_json_results, sink_json
 from tablelens.sources.tables import read_table
 
 
@@ -17,8 +16,10 @@ def _parsed(spark: SparkSession, root: str, extensions: list[str], reuse: bool =
     files = delimited.delimited_files(read_table(spark, root, "upload_files"), extensions)
     headers, records = delimited.parse_delimited(files, read_table(spark, root, "upload_lines"))
     if reuse:
-        # Several reports read the parsed records; keep them (spilling to disk) instead of parsing again.
-        headers, records = headers.persist(StorageLevel.MEMORY_AND_DISK), records.persist(StorageLevel.MEMORY_AND_DISK)
+        # Several reports read the parsed records: write them once to the shared checkpoint folder,
+        # which also cuts the lineage and survives the loss of an executor.
+        shared_dir(spark)
+        headers, records = headers.checkpoint(eager=True), records.checkpoint(eager=True)
     return headers, records
 
 
@@ -93,5 +94,5 @@ def profile_uploads(spark: SparkSession, root: str, results: str | None = None)
     profile = uploads.profile_cells(
         cells.join(valid, "file_id", "left_semi"), types.join(valid, "file_id", "left_semi"), info
     )
-    sink_json(profile, results or results_root(spark), "upload_profile", per="file_id")
-    return profile
+    path = sink_json(profile, results or results_root(spark), "upload_profile", per="file_id")
+    return read_json_results(spark, path, profile.schema).select(*profile.columns)
