@@ -14,6 +14,7 @@ point alone in its cluster scores 0.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -69,12 +70,16 @@ def best_of_restarts(vectors: DataFrame, k: int, restarts: int = RESTARTS, **par
     """
     settings = {**KMEANS_PARAMS, **params}
     first = int(settings.pop("seed"))
-    best = None
-    for seed in range(first, first + max(restarts, 1)):
-        model = KMeans(k=k, featuresCol="_vec", predictionCol="cluster", seed=seed, **settings).fit(vectors)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    return best
+    seeds = list(range(first, first + max(restarts, 1)))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, featuresCol="_vec", predictionCol="cluster", seed=seed, **settings).fit(vectors)
+
+    # The fits are independent Spark jobs; submitting them together lets their small tasks share the cores.
+    with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+        models = list(pool.map(fit, seeds))
+    costs = [m.summary.trainingCost for m in models]
+    return models[costs.index(min(costs))]
 
 
 def fit_kmeans(
