@@ -346,7 +346,11 @@ def distinct_approx(
 
 
 def _pair_correlations(
-    df: DataFrame, fields: list[T.StructField], nan_as_null: bool, nulls: str, means: list[float | None] | None = None
+    df: DataFrame,
+    fields: list[T.StructField],
+    nan_as_null: bool,
+    nulls: str,
+    means: list[float | None] | None = None,
 ) -> DataFrame:
     """Per column pair index ``_pair``: the Pearson coefficient to 4 decimals as ``corr``.
 
@@ -434,6 +438,37 @@ def correlations(
     return labels.join(F.broadcast(corr), "_pair", "left").orderBy("_pair").select("col_a", "col_b", "pair", "corr")
 
 
+def correlations_by(df: DataFrame, key: str, columns: list[str], *, nan_as_null: bool = True) -> DataFrame:
+    """Pearson correlation of every pair of ``columns`` within each value of ``key``.
+
+    Each row becomes one row per column pair holding both values where both are present, and the
+    coefficient comes from Spark's streaming moment aggregates grouped by key and pair, combined on
+    each task first, so a key holding much of the table is spread over many tasks. Pairs without two
+    usable rows or with a constant side are null.
+    """
+    fields = _fields(df, columns)
+    pairs = list(combinations(range(len(fields)), 2))
+    values = [present(col(f.name), f.dataType, nan_as_null).cast("double") for f in fields]
+    rows = df.select(
+        col(key).alias(key),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(fields[i].name).alias("col_a"), F.lit(fields[j].name).alias("col_b"),
+                        F.when(values[j].isNotNull(), values[i]).alias("_a"), F.when(values[i].isNotNull(), values[j]).alias("_b"),
+                    )
+                    for i, j in pairs
+                ]
+            )
+        ),
+    )
+    corr = F.try_divide(F.covar_samp("_a", "_b"), F.stddev_samp("_a") * F.stddev_samp("_b"))
+    return rows.groupBy(key, "col_a", "col_b").agg(F.round(corr, 4).alias("corr")).select(
+        key, "col_a", "col_b", F.concat_ws("_vs_", "col_a", "col_b").alias("pair"), "corr"
+    )
+
+
 def top_values(df: DataFrame, columns: list[str] | None = None, k: int = 10) -> DataFrame:
     """The ``k`` most frequent values of each column, nulls as a group of their own.
 

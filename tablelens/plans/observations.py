@@ -70,6 +70,11 @@ def correlations(spark: SparkSession, root: str) -> DataFrame:
     return profile.correlations(spread(_obs(spark, root)))
 
 
+def correlations_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlations of the measure columns within each dataset of observations."""
+    return profile.correlations_by(_obs(spark, root), "dataset_id", quality.MEASURES)
+
+
 def top_values(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent values of each text column of observations."""
     return profile.top_values(_obs(spark, root), k=10)
