@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import profile, quality, timeseries
-from tablelens.session import results_root, spread
+from tablelens.session import results_root, reusable, spread
 from tablelens.sources import sinks
 from tablelens.sources.tables import read_table
 
@@ -85,7 +85,11 @@ def profile_report(spark: SparkSession, root: str, results: str | None = None) -
 
     The saved records carry ``generated_at``, the time the report was made.
     """
-    report = profile.profile_report(spread(_obs(spark, root)), method="exact")
+    source, release = reusable(_obs(spark, root))
+    try:
+        report = profile.profile_report(source, method="exact")
+    finally:
+        release()
     stamped = report.withColumn("generated_at", F.lit(_dt.datetime.now()).cast("timestamp_ntz"))
     sinks.sink_json(stamped, results or results_root(spark), "profile")
     return report
@@ -93,7 +97,11 @@ def profile_report(spark: SparkSession, root: str, results: str | None = None) -
 
 def profile_report_approx(spark: SparkSession, root: str) -> DataFrame:
     """The full profile of observations, estimating distinct counts above 10,000 rows."""
-    return profile.profile_report(spread(_obs(spark, root)), method="auto", with_method=True)
+    source, release = reusable(_obs(spark, root))
+    try:
+        return profile.profile_report(source, method="auto", with_method=True)
+    finally:
+        release()
 
 
 def profile_by_dataset(spark: SparkSession, root: str) -> DataFrame:

@@ -14,13 +14,11 @@ from tablelens.sources.tables import read_table
 
 def _parsed(spark: SparkSession, root: str, extensions: list[str], reuse: bool = False) -> tuple[DataFrame, DataFrame]:
     files = delimited.delimited_files(read_table(spark, root, "upload_files"), extensions)
-    headers, records = delimited.parse_delimited(files, read_table(spark, root, "upload_lines"))
     if reuse:
         # Several reports read the parsed records: write them once to the shared checkpoint folder,
         # which also cuts the lineage and survives the loss of an executor.
         shared_dir(spark)
-        headers, records = headers.checkpoint(eager=True), records.checkpoint(eager=True)
-    return headers, records
+    return delimited.parse_delimited(files, read_table(spark, root, "upload_lines"), materialize=reuse)
 
 
 def scan_csv(spark: SparkSession, root: str) -> DataFrame:

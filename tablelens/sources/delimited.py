@@ -101,13 +101,14 @@ def delimited_files(listing: DataFrame, extensions: list[str] | None = None) ->
     )
 
 
-def parse_delimited(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_delimited(files: DataFrame, lines: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse the lines of the given files into ``(headers, records)``.
 
     ``files`` has ``file_id`` and ``extension`` (``csv`` is comma-separated; ``txt`` is
     tab-separated unless its header line has no tab and a comma). ``headers`` has one row per file:
     ``file_id``, ``separator``, ``columns`` (header fields). ``records`` has one row per data record:
-    ``file_id``, ``record_no`` from 1, ``fields``.
+    ``file_id``, ``record_no`` from 1, ``fields``. With ``materialize`` the parsed records are
+    written once to the checkpoint folder, for callers that read them several times.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, r"^\uFEFF", "")).otherwise(text)
@@ -139,6 +140,8 @@ def parse_delimited(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, Data
         ).alias("_record")
     )
     parsed = records.select("file_id", "separator", "_rec", split_fields(F.col("_record"), F.col("separator")).alias("fields"))
+    if materialize:
+        parsed = parsed.checkpoint(eager=True)
     headers = parsed.where(F.col("_rec") == 1).select("file_id", "separator", F.col("fields").alias("columns"))
     data = parsed.where(F.col("_rec") > 1).select(
         "file_id", (F.col("_rec") - 1).cast("int").alias("record_no"), "fields"
