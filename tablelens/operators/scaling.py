@@ -3,7 +3,7 @@
 A run log has one row per run of a scaling test (``job_id``), in ``run_order``, on a configuration
 with ``num_cores``. A run's time is model time plus load time (or model time alone when there is no
 load time); a run is valid when it has no error and a time. The baseline of a test is its valid run
-with the lowest ``run_order``. Every window is partitioned by test, so tests are spread over tasks.
+with the lowest ``run_order``. Baselines and summaries are grouped aggregates; the fall check orders the runs of each test.
 """
 
 from __future__ import annotations
@@ -37,8 +37,10 @@ def with_times(runs: DataFrame, include_load: bool = True) -> DataFrame:
 
 
 def _speedups(valid: DataFrame) -> DataFrame:
-    by_job = Window.partitionBy("job_id").orderBy("run_order").rowsBetween(Window.unboundedPreceding, 0)
-    with_base = valid.withColumn("baseline_time", F.first("time").over(by_job))
+    # The baseline is a grouped aggregate (combined on each task) joined back, not a window, so a
+    # test with very many runs is never gathered in one task.
+    baselines = valid.groupBy("job_id").agg(F.min_by("time", "run_order").alias("baseline_time"))
+    with_base = valid.join(baselines, "job_id")
     return with_base.withColumn("_raw", F.try_divide(F.col("baseline_time"), F.col("time"))).select(
         "*",
         F.round("_raw", 3).alias("speedup"),
@@ -62,11 +64,6 @@ def scaling_metrics(runs: DataFrame, include_load: bool = True) -> DataFrame:
 METRIC_COLUMNS = ["run_id", "job_id", "run_order", "configuration", "num_cores", "time", "speedup", "efficiency"]
 
 
-def _best(value: str) -> Column:
-    # The largest value; on a tie the lower run_order wins.
-    return F.max_by(F.col("configuration"), F.struct(F.col(value), -F.col("run_order")))
-
-
 def scaling_summary(runs: DataFrame, include_load: bool = True) -> DataFrame:
     """Per test with a valid run: runs, baseline, best speedup and efficiency with configurations, mean speedup."""
     timed = with_times(runs, include_load)
@@ -102,6 +99,7 @@ def scaling_verdict(
     timed = with_times(runs, include_load)
     jobs = timed.select("job_id").distinct()
     scored = _speedups(timed.where("valid")).where(F.col("speedup").isNotNull())
+    # A test's runs are one per configuration of its suite, so ordering them within the test is small.
     by_cores = Window.partitionBy("job_id").orderBy("num_cores", "run_order")
     scored = scored.withColumn("_fell", F.col("speedup") < F.lag("speedup").over(by_cores))
     per_job = scored.groupBy("job_id").agg(
