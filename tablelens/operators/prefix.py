@@ -16,20 +16,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.session import shared_dir
+
 BLOCK_SIZE = 4096
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based row number over the whole table in ``order`` (ties as the sort leaves them).
 
-    ``order`` should make rows unique for a repeatable numbering.
+    ``order`` should make rows unique for a repeatable numbering. The sorted rows with their
+    partition and position are checkpointed once, so the per-partition counts and the numbering
+    read the same stored sort rather than two evaluations of it.
     """
+    shared_dir(df.sparkSession)
     positioned = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     positioned = positioned.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+    positioned = positioned.checkpoint(eager=True)
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
