@@ -160,8 +160,3 @@ def silhouette(labelled: DataFrame, k: int, d: int) -> DataFrame:
         F.when(own_n <= 1, F.lit(0.0)).otherwise(F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))).alias("s")
     )
     return scored.agg(F.lit(k).alias("k"), F.count(F.lit(1)).alias("rows"), F.avg("s").alias("silhouette"))
-
-
-def cost(labelled: DataFrame, c: Clustering) -> DataFrame:
-    """Sum over rows of the squared scaled distance to the assigned (nearest) center."""
-    return labelled.agg(F.sum(F.col("distance") * F.col("distance")).alias("cost"))

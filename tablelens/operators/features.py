@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablelens.functions.stats import col, is_floating
 from tablelens.operators.prefix import global_rank
@@ -95,7 +94,3 @@ def scale_features(df: DataFrame, column: str = "features", out: str = "scaled",
     stddevs = feature_stddevs(df, column, width)
     keep = keep if keep is not None else [c for c in df.columns if c != column]
     return df.select(*[col(k) for k in keep], scale_by(F.col(column), stddevs).alias(out))
-
-
-def array_to_vector_type() -> T.DataType:
-    return T.ArrayType(T.DoubleType())

@@ -89,11 +89,6 @@ def select_by_type(df: DataFrame, label: str | None = "y", n_default: int = 3) -
     )
 
 
-def columns_of_role(df: DataFrame, role: str) -> list[str]:
-    """Column names of a role (``numeric`` or ``string``) in table order."""
-    return numeric_columns(df) if role == "numeric" else string_columns(df)
-
-
 def _missing_aggs(fields: list[T.StructField], nan_as_null: bool) -> list[Column]:
     return [
         F.count_if(is_missing(col(f.name), f.dataType, nan_as_null)).alias(f"_null_{i}")

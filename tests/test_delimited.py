@@ -1,8 +1,6 @@
 """The distributed delimited-text parser against a character-by-character reading of the same rules."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from tablelens.sources import delimited
 from tablelens.sources.tables import read_table
 
