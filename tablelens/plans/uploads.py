@@ -81,16 +81,22 @@ def validate_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_uploads(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
-    """Profile every column of each admitted, valid delimited upload and save one report per file."""
+    """Profile every column of each admitted, valid delimited upload and save one report per file.
+
+    Admission and validation come first; files that fail validation are saved as a report of
+    reasons instead of being profiled.
+    """
     listing = read_table(spark, root, "upload_files")
     admitted = landing.admission(listing).where("accepted AND extension IN ('csv', 'txt')").select("file_id")
     headers, records, cells, types = _described(spark, root)
     info = uploads.table_info(headers, records, types)
-    valid = uploads.validate(
-        info.join(admitted, "file_id", "left_semi").withColumn("status", F.lit("loaded"))
-    ).where("is_valid").select("file_id")
+    checked = uploads.validate(info.join(admitted, "file_id", "left_semi").withColumn("status", F.lit("loaded")))
+    out = results or results_root(spark)
+    # Files that fail validation are reported with their reason and not profiled.
+    sink_json(checked.where(~F.col("is_valid")), out, "upload_validation")
+    valid = checked.where("is_valid").select("file_id")
     profile = uploads.profile_cells(
         cells.join(valid, "file_id", "left_semi"), types.join(valid, "file_id", "left_semi"), info
     )
-    path = sink_json(profile, results or results_root(spark), "upload_profile", per="file_id")
+    path = sink_json(profile, out, "upload_profile", per="file_id")
     return read_json_results(spark, path, profile.schema).select(*profile.columns)

@@ -78,3 +78,16 @@ def test_admission_tables_are_stable_across_reruns(spark, sf001, scratch):
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
     assert admitted.where("NOT accepted").count() == 0 and quarantine.where("reason IS NULL").count() == 0
     assert admitted.count() + quarantine.count() == len(first)
+
+
+def test_profile_uploads_reports_invalid_files(spark, sf001, scratch):
+    from tablelens.plans import uploads
+
+    profiled = uploads.profile_uploads(spark, sf001, results=scratch)
+    folder = _folders(scratch, "upload_validation")[0]
+    invalid = spark.read.json(f"{scratch}/{folder}")
+    assert invalid.count() > 0 and invalid.where("reason IS NULL").count() == 0
+    bad = {r.file_id for r in invalid.collect()}
+    assert not bad & {r.file_id for r in profiled.select("file_id").distinct().collect()}
+    per_file = [p for p in os.listdir(f"{scratch}/{_folders(scratch, 'upload_profile')[0]}") if p.startswith("report=")]
+    assert len(per_file) == profiled.select("file_id").distinct().count()
