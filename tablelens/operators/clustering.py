@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.stats import col
@@ -129,9 +129,8 @@ def assign(c: Clustering, keep: list[str] | None = None) -> DataFrame:
 
 def cluster_sizes(labelled: DataFrame) -> DataFrame:
     """Rows per cluster and their share of all rows."""
-    total = labelled.agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.lit(0))
-    sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).withColumn("_all", F.lit(0))
-    return sizes.join(F.broadcast(total), "_all").select("cluster", "size", (F.col("size") / F.col("_n")).alias("share"))
+    sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return sizes.select("cluster", "size", (F.col("size") / F.sum("size").over(Window.partitionBy())).alias("share"))
 
 
 def silhouette(labelled: DataFrame, k: int, d: int) -> DataFrame:

@@ -58,11 +58,9 @@ def _with_group(baskets: DataFrame, keys: list[str]) -> tuple[DataFrame, list[st
 
 def item_frequency(baskets: DataFrame) -> DataFrame:
     """Per item: ``baskets`` containing it, ``share`` of all baskets, and ``rank`` by popularity."""
-    n = F.broadcast(baskets.agg(F.count(F.lit(1)).alias("_N")).withColumn("_all", F.lit(0)))
+    n = baskets.count()
     counts = baskets.select(F.explode("basket").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
-    shared = counts.withColumn("_all", F.lit(0)).join(n, "_all").select(
-        "item", "baskets", (F.col("baskets") / F.col("_N")).alias("share")
-    )
+    shared = counts.select("item", "baskets", F.try_divide(F.col("baskets").cast("double"), F.lit(float(n))).alias("share"))
     return global_rank(shared, [F.desc("baskets"), F.asc("item")])
 
 
@@ -117,10 +115,20 @@ def levelwise_itemsets(
     An itemset is frequent in a group when at least ``min_support`` times the group's basket count
     contain it. Groups with fewer than ``min_groups_rows`` baskets are left out.
     """
+    grouped = bool(keys)
     baskets, keys = _with_group(baskets, list(keys or []))
-    counts = _group_counts(baskets, keys).where(F.col("_N") >= min_groups_rows)
-    need = counts.select(*keys, "_N", (F.lit(min_support) * F.col("_N")).alias("_min"))
-    base = baskets.select(*keys, "txn_id", "basket").join(need, keys)
+    if grouped:
+        counts = _group_counts(baskets, keys).where(F.col("_N") >= min_groups_rows)
+        need = counts.select(*keys, "_N", (F.lit(min_support) * F.col("_N")).alias("_min"))
+        base = baskets.select(*keys, "txn_id", "basket").join(need, keys)
+    else:
+        # One group: its basket count is a single number.
+        n = baskets.count()
+        if n < min_groups_rows:
+            baskets = baskets.limit(0)
+        base = baskets.select(*keys, "txn_id", "basket").withColumn("_N", F.lit(n).cast("bigint")).withColumn(
+            "_min", F.lit(min_support) * F.lit(n)
+        )
 
     singles = (
         base.select(*keys, "_N", "_min", F.explode("basket").alias("item"))

@@ -241,18 +241,13 @@ def kmeans_job(spark: SparkSession, root: str, results: str | None = None, label
     sink_json(clustering.centers(c), out, "kmeans_centers")
     sink_json(sizes, out, "kmeans_sizes")
     sink_json(sil, out, "kmeans_silhouette")
-    counts = sizes.agg(F.sum("size").alias("total"), F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    used = obs.agg(F.count(F.lit(1)).alias("_all"))
-    return (
-        counts.withColumn("_k", F.lit(0)).join(sil.withColumn("_k", F.lit(0)), "_k").join(used.withColumn("_k", F.lit(0)), "_k")
-        .select(
-            F.col("k").cast("int").alias("k"),
-            F.col("total").cast("bigint").alias("total_samples"),
-            (F.col("_all") - F.col("total")).cast("bigint").alias("rows_dropped"),
-            "silhouette",
-            F.col("smallest").cast("bigint").alias("smallest_cluster"),
-            F.col("largest").cast("bigint").alias("largest_cluster"),
-        )
+    counts = sizes.agg(F.sum("size").alias("total"), F.min("size").alias("smallest"), F.max("size").alias("largest")).first()
+    score = sil.first()
+    all_rows = obs.count()
+    return spark.createDataFrame(
+        [(int(score["k"]), int(counts["total"]), all_rows - int(counts["total"]), score["silhouette"],
+          int(counts["smallest"]), int(counts["largest"]))],
+        "k int, total_samples bigint, rows_dropped bigint, silhouette double, smallest_cluster bigint, largest_cluster bigint",
     )
 
 

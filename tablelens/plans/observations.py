@@ -191,8 +191,8 @@ def time_series_job(
     """
     parts = timeseries.period_columns(period)
     rolled = timeseries.rollup(_obs(spark, root), date_col, value_col, period)
-    n = rolled.agg(F.count(F.lit(1)).alias("num_periods")).withColumn("_all", F.lit(0))
-    full = rolled.withColumn("_all", F.lit(0)).join(F.broadcast(n), "_all").select(
+    periods = rolled.count()
+    full = rolled.withColumn("num_periods", F.lit(periods).cast("bigint")).select(
         F.lit(period).alias("period"),
         *[(F.col(p) if p in parts else F.lit(None).cast("int")).alias(p) for p in ("year", "month", "day")],
         "total", "average", "count", "num_periods",

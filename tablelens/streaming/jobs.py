@@ -194,9 +194,10 @@ def stream_item_counts(
     if query is not None:
         return query
     latest = _latest_epoch(spark, f"{work}/items")
-    n = F.broadcast(latest.where(F.col("item").isNull()).select(F.col("baskets").alias("_N")).withColumn("_all", F.lit(0)))
-    items = latest.where(F.col("item").isNotNull()).withColumn("_all", F.lit(0)).join(n, "_all")
-    shared = items.select("item", "baskets", (F.col("baskets") / F.col("_N")).alias("share"))
+    totals = latest.where(F.col("item").isNull()).select("baskets").first()
+    n = totals["baskets"] if totals else 0
+    items = latest.where(F.col("item").isNotNull())
+    shared = items.select("item", "baskets", F.try_divide(F.col("baskets").cast("double"), F.lit(n).cast("double")).alias("share"))
     return global_rank(shared, [F.desc("baskets"), F.asc("item")]).select("item", "baskets", "share", "rank")
 
 
