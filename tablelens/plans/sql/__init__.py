@@ -13,7 +13,18 @@ def load(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
+# Streams whose final result is, by definition, the batch report over the whole table.
+SAME_AS_BATCH = {
+    "stream_upload_admission": "upload_admission",
+    "stream_daily_rollup": "rollup_daily",
+    "stream_item_counts": "item_frequency",
+    "stream_scaling_metrics": "scaling_metrics",
+}
+
+
 def load_all() -> dict[str, str]:
-    """Every report's SQL, keyed by report name."""
+    """Every report's SQL, keyed by report name, streams included."""
     folder = resources.files(__name__)
-    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+    statements = {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+    statements.update({stream: statements[batch] for stream, batch in SAME_AS_BATCH.items()})
+    return statements
