@@ -24,8 +24,11 @@ def shared_dir(spark: SparkSession) -> str:
     would not be visible to executors and would not survive the loss of a machine.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if value and not context_dir:
+        # Set as a session setting after start-up: checkpoints need it on the context too.
+        spark.sparkContext.setCheckpointDir(value)
+    value = value or context_dir
     if value:
         return value.rstrip("/")
     master = spark.sparkContext.master
