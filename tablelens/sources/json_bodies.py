@@ -22,7 +22,8 @@ def _decoder():
     """The body decoder, built inside a function so that it ships to executors by value."""
     import json
 
-    def text(value):
+    def text(value, plain):
+        """Literal text of a scalar; a nested object or array is written as JSON from ``plain``."""
         if value is None:
             return None
         if value is True:
@@ -31,7 +32,7 @@ def _decoder():
             return "false"
         if isinstance(value, str):
             return value
-        return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+        return json.dumps(plain, ensure_ascii=False, separators=(",", ":"))
 
     def load(body):
         return json.loads(body, parse_float=str, parse_int=str, parse_constant=str)
@@ -42,14 +43,21 @@ def _decoder():
             doc = load(body)
         except ValueError:
             doc = ValueError
+        nested = lambda: json.loads(body)
         if isinstance(doc, list) and all(isinstance(r, dict) for r in doc):
-            return "records", [(i + 1, k, text(v)) for i, r in enumerate(doc) for k, v in r.items()]
+            plain = nested() if any(isinstance(v, (dict, list)) for r in doc for v in r.values()) else None
+            return "records", [
+                (i + 1, k, text(v, plain[i][k] if plain else None)) for i, r in enumerate(doc) for k, v in r.items()
+            ]
         if (
             isinstance(doc, dict)
             and all(isinstance(v, dict) for v in doc.values())
             and all(k.isdigit() for v in doc.values() for k in v)
         ):
-            return "columns", [(int(i) + 1, f, text(v)) for f, col in doc.items() for i, v in col.items()]
+            plain = nested() if any(isinstance(x, (dict, list)) for v in doc.values() for x in v.values()) else None
+            return "columns", [
+                (int(i) + 1, f, text(v, plain[f][i] if plain else None)) for f, col in doc.items() for i, v in col.items()
+            ]
         rows, n = [], 0
         for line in body.split("\n"):
             if not line.strip():
@@ -61,7 +69,8 @@ def _decoder():
             if not isinstance(obj, dict):
                 return "invalid", []
             n += 1
-            rows += [(n, k, text(v)) for k, v in obj.items()]
+            plain = json.loads(line) if any(isinstance(v, (dict, list)) for v in obj.values()) else None
+            rows += [(n, k, text(v, plain[k] if plain else None)) for k, v in obj.items()]
         if n == 0:
             return "invalid", []
         return "lines", rows

@@ -11,6 +11,7 @@ def test_layouts_and_literal_values(spark):
         (4, '[{"id": 1}, {"id": 2'),
         (5, '{"id": 1} trailing'),
         (6, '[1, 2]'),
+        (7, '[{"id": 1, "tags": ["a", 2.50], "meta": {"k": 1e3}}]'),
     ]
     df = spark.createDataFrame(bodies, "file_id bigint, body string")
     cells = {(r.file_id, r.record_no, r.field): (r.layout, r.value) for r in json_bodies.json_cells(df).collect()}
@@ -22,6 +23,8 @@ def test_layouts_and_literal_values(spark):
     assert cells[(2, 2, "id")] == ("columns", "2") and cells[(2, 3, "name")] == ("columns", "c")
     assert (2, 2, "name") not in cells
     assert cells[(3, 1, "v")] == ("lines", "1e5") and cells[(3, 2, "id")] == ("lines", "2")
+    assert cells[(7, 1, "tags")][1] == '["a",2.5]' and cells[(7, 1, "meta")][1] == '{"k":1000.0}'
+    assert cells[(7, 1, "id")][1] == "1"
     for f in (4, 5, 6):
         assert cells[(f, None, None)] == ("invalid", None)
     layouts = {r.file_id: (r.layout, r.num_rows, r.num_columns) for r in json_bodies.json_layouts(df).collect()}
