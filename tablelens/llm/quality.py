@@ -106,7 +106,7 @@ def fit(
     weight = np.where(quality == 1, (1 - share) / good.size, share / bad.size)
     raw = model.raw(rows)
     up = np.argsort(raw, kind="stable")
-    place = int(np.searchsorted(weight[up].cumsum(), share if poor is None else poor))
+    place = int(np.searchsorted(weight[up].cumsum(), (share if poor is None else poor) + 1e-9, side="right"))
     model.cut = float(raw[up][max(0, place - 1) : place + 1].mean())
     return model
 

@@ -28,6 +28,8 @@ from tablelens.session import shared_dir
 
 SEED = 42
 _PIECE = 1 << 16
+#: Larger groups of fingerprints that share a block are divided by a further block.
+GROUP = 100_000
 #: Pairs of nodes compared at a time.
 _PAIRS = 1 << 21
 
@@ -149,7 +151,13 @@ def _links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFr
         yield close(pd.concat(held))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+def _masks(bits: list[int], count: int) -> list[int]:
+    """Signed 64-bit masks that share out ``bits`` evenly."""
+    masks = [sum(1 << int(bit) for bit in part) for part in np.array_split(bits, count)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, group: int = GROUP) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per row of ``docs(doc_id, text)``.
 
     ``component_id`` is the smallest doc_id reachable over links of at most ``max_bits`` differing
@@ -159,21 +167,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    blocks, width = max_bits + 1, 64 // (max_bits + 1)
-    turned = [
-        F.struct(
-            F.lit(i).alias("turn"),
-            F.when(F.lit(i) == 0, F.col("fingerprint"))
-            .otherwise(
-                F.shiftleft("fingerprint", i * width).bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - i * width))
-            )
-            .alias("code"),
-        )
-        for i in range(blocks)
-    ]
-    keyed = nodes.where("node is not null").select("node", F.inline(F.array(*turned)))
-    block = F.shiftrightunsigned("code", 64 - width) * F.lit(blocks) + F.col("turn")
-    grouped = keyed.select(block.alias("block"), "code", "node").repartition("block").sortWithinPartitions("block")
+    blocks = _masks(list(range(64)), max_bits + 1)
+    keyed = nodes.where("node is not null").select("node", F.col("fingerprint").alias("code"))
+    patterns = F.array(*[F.col("code").bitwiseAND(F.lit(mask)) for mask in blocks])
+    keyed = keyed.select("*", F.posexplode(patterns).alias("turn", "part")).withColumn("block", F.xxhash64("turn", "part"))
+    # Codes that share a block differ in its other bits only, so they also share one of as many parts of those.
+    others = [_masks([bit for bit in range(64) if not mask >> bit & 1], max_bits + 1) for mask in blocks]
+    finer = [F.get(F.array(*map(F.lit, masks)), F.col("turn")).bitwiseAND(F.col("code")) for masks in zip(*others)]
+    sizes = keyed.groupBy("block").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > group)
+    parts = F.when(F.col("size").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(*finer))
+    divided = keyed.join(sizes, "block", "left").select("node", "code", "block", F.posexplode(parts).alias("place", "part"))
+    grouped = divided.select("node", "code", F.xxhash64("block", "place", "part").alias("block"))
+    grouped = grouped.repartition("block").sortWithinPartitions("block")
     links = grouped.mapInPandas(lambda batches: _links(batches, max_bits), "a long, b long")
     found = components(links)
     classes = nodes.join(found, "node", "left").select(
