@@ -32,10 +32,9 @@ from tablelens.functions.stats import (
 CORRELATIONS_TYPE = "array<struct<other:string,corr:double>>"
 
 
-def _fields(df: DataFrame, columns: list[str] | None = None, max_cols: int | None = None) -> list[T.StructField]:
+def _fields(df: DataFrame, columns: list[str] | None = None) -> list[T.StructField]:
     by_name = {f.name: f for f in df.schema.fields}
-    fields = [by_name[c] for c in columns] if columns is not None else list(df.schema.fields)
-    return fields[:max_cols] if max_cols is not None else fields
+    return [by_name[c] for c in columns] if columns is not None else list(df.schema.fields)
 
 
 def _inline(rows: list[Column]) -> Column:
@@ -101,18 +100,14 @@ def missing_values(
     columns: list[str] | None = None,
     *,
     nan_as_null: bool = True,
-    max_rows: int | None = None,
-    max_cols: int | None = None,
 ) -> DataFrame:
     """Missing values per column: ``column_name``, ``null_count``, ``null_percentage``.
 
     ``null_percentage`` is ``100 * null_count / rows`` rounded half up to 2 decimals, 0 on an empty
-    table. ``max_rows`` and ``max_cols`` restrict the count to the first rows or columns; both are off
-    by default so the whole table is counted.
+    table.
     """
-    fields = _fields(df, columns, max_cols)
-    source = df.limit(max_rows) if max_rows is not None else df
-    wide = source.agg(F.count(F.lit(1)).alias("_rows"), *_missing_aggs(fields, nan_as_null))
+    fields = _fields(df, columns)
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *_missing_aggs(fields, nan_as_null))
     return wide.select(
         _inline(
             [
@@ -195,7 +190,7 @@ def _numeric_struct(i: int, name: str, prefix: str = "") -> Column:
 
 
 def numeric_stats(
-    df: DataFrame, columns: list[str] | None = None, *, nan_as_null: bool = True, max_cols: int | None = None
+    df: DataFrame, columns: list[str] | None = None, *, nan_as_null: bool = True
 ) -> DataFrame:
     """``count``, ``min``, ``max``, ``mean`` and sample ``std`` of each numeric column, as doubles.
 
@@ -203,7 +198,7 @@ def numeric_stats(
     a true zero stays zero. Decimal means are exact sums divided by the count.
     """
     names = columns if columns is not None else numeric_columns(df)
-    fields = _fields(df, names, max_cols)
+    fields = _fields(df, names)
     wide = df.agg(*_numeric_aggs(fields, nan_as_null))
     return wide.select(_inline([_numeric_struct(i, f.name) for i, f in enumerate(fields)]))
 
@@ -262,14 +257,13 @@ def distinct_exact(
     *,
     count_null: bool = True,
     nan_as_null: bool = True,
-    max_cols: int | None = None,
 ) -> DataFrame:
     """Exact distinct values per column: ``column_name``, ``unique_values``, ``uniqueness_ratio``.
 
     With ``count_null`` a column with any missing value gets one more distinct value. Text is
     compared exactly. ``uniqueness_ratio`` is ``unique_values / rows`` to 4 decimals, 0 when empty.
     """
-    fields = _fields(df, columns, max_cols)
+    fields = _fields(df, columns)
     groups = _value_pairs(df, fields, nan_as_null).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     counted = groups.groupBy("column_name").agg(
         (F.count("value") + (F.max(F.col("value").isNull().cast("int")) if count_null else F.lit(0)))
@@ -312,14 +306,13 @@ def distinct_approx(
     rsd: float = 0.02,
     count_null: bool = True,
     nan_as_null: bool = True,
-    max_cols: int | None = None,
 ) -> DataFrame:
     """Distinct values per column estimated with HyperLogLog++ sketches, in one scan.
 
     Missing values count as one value with ``count_null``; estimates never exceed the row count.
     ``method`` is ``'approx'``.
     """
-    fields = _fields(df, columns, max_cols)
+    fields = _fields(df, columns)
     wide = df.agg(
         F.count(F.lit(1)).alias("_rows"), *_missing_aggs(fields, nan_as_null), *_approx_aggs(fields, nan_as_null, rsd)
     )
@@ -411,7 +404,6 @@ def correlations(
     *,
     nulls: str = "pairwise",
     nan_as_null: bool = True,
-    max_cols: int | None = None,
 ) -> DataFrame:
     """Pearson correlation of every unordered pair of numeric columns, in one scan.
 
@@ -420,7 +412,7 @@ def correlations(
     zero variance.
     """
     names = columns if columns is not None else numeric_columns(df)
-    fields = _fields(df, names, max_cols)
+    fields = _fields(df, names)
     pairs = list(combinations(range(len(fields)), 2))
     schema = "_pair int, col_a string, col_b string, pair string"
     spark = df.sparkSession

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tablelens.session import path_exists
+
 SCHEMAS: dict[str, str] = {
     "cluster_configs": "config_name string, num_cores int, memory string, executors int, suite string",
     "datasets": "dataset_id bigint, title string, kind string, owner_id bigint, file_id bigint, "
@@ -38,10 +40,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Tables that are profiled as they are: columns and types come from their files.
+AS_STORED = {"observations"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a landing-zone table, with its declared schema when it has one."""
+    """Read a landing-zone table, with its declared schema unless it is read as stored."""
     reader = spark.read
-    if name in SCHEMAS:
+    if name in SCHEMAS and name not in AS_STORED:
         reader = reader.schema(schema_of(name))
     return reader.parquet(table_path(root, name))
 
@@ -52,10 +58,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     When ``<name>.parquet`` is a folder, every Parquet file landing in it is a new micro-batch;
     when it is a single file, the root folder is watched for files of that name.
     """
-    reader = spark.readStream.schema(schema_of(name))
+    path = table_path(root, name)
+    stored = name in AS_STORED and path_exists(spark, path)
+    reader = spark.readStream.schema(read_table(spark, root, name).schema if stored else schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(root, name)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
