@@ -9,7 +9,6 @@ folder, so tests and notebooks work out of the box.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -24,6 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     would not be visible to executors and would not survive the loss of a machine.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    # The setting cannot be changed once a session runs, so a folder made here is known to its context only.
     context_dir = spark.sparkContext.getCheckpointDir()
     if value and not context_dir:
         # Set as a session setting after start-up: checkpoints need it on the context too.
@@ -35,7 +35,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder before running durable jobs")
     value = tempfile.mkdtemp(prefix="tablelens-")
-    spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
     return value
 
@@ -55,20 +54,8 @@ def run_stamp(at: _dt.datetime | None = None) -> str:
     return (at or _dt.datetime.now()).strftime("%Y%m%d_%H%M%S")
 
 
-def is_local_path(path: str) -> bool:
-    """True when the path has no scheme other than ``file:``."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """The plain file-system path of a ``file:`` URI or a plain path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
