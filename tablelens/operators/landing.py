@@ -74,7 +74,7 @@ def manifest(listing: DataFrame, folder: str = "uploads") -> DataFrame:
         "file_id", "file_name", "path", "size_bytes", "modified_at",
         size_label(F.col("size_bytes")).alias("size_label"),
     )
-    return global_rank(labelled, newest_first())
+    return global_rank(labelled, newest_first()).withColumn("rank", F.col("rank").cast("int"))
 
 
 def result_listing(listing: DataFrame, folder: str = "results", suffix: str = ".json") -> DataFrame:

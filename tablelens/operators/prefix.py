@@ -5,7 +5,7 @@ the whole table in one task. The helpers here split the work instead:
 
 - :func:`global_rank` sorts with a range partitioning, numbers rows inside each sorted partition and
   adds the row counts of the partitions before it (a table with one row per partition).
-- :func:`running_sum` and :func:`running_state` cut each key's ordered rows into blocks of
+- :func:`running_state_and_count` cuts each key's ordered rows into blocks of
   ``block_size`` consecutive positions, scan inside each block (a bounded window), scan the much
   shorter sequence of block summaries, and combine the two. A key holding a third of the table is
   spread over ``rows / block_size`` tasks.
@@ -45,40 +45,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     )
     return (
         positioned.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+        .withColumn(name, F.col("_offset") + F.col("_pos") + 1)
         .drop("_pid", "_mid", "_pos", "_offset")
     )
 
 
-def running_sum(
-    df: DataFrame,
-    keys: list[str],
-    position: str,
-    value: str,
-    out: str,
-    *,
-    inclusive: bool = True,
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
-    """Add ``out``, the running sum of ``value`` within each key in order of an integer ``position``.
-
-    Positions need not be gap-free; blocks are ``position // block_size``.
-    """
-    block = F.floor(F.col(position) / F.lit(block_size))
-    blocked = df.withColumn("_block", block)
-    within = Window.partitionBy(*keys, "_block").orderBy(position)
-    frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    blocked = blocked.withColumn("_in_block", F.coalesce(F.sum(value).over(frame), F.lit(0)))
-    sums = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_sum"))
-    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*keys, "_block", F.coalesce(F.sum("_block_sum").over(before), F.lit(0)).alias("_before"))
-    return (
-        blocked.join(offsets, [*keys, "_block"])
-        .withColumn(out, F.col("_before") + F.col("_in_block"))
-        .drop("_block", "_in_block", "_before")
-    )
-
-
 # A step of a two-state machine is written as the pair (state after it when entered in state 0,
 # state after it when entered in state 1). Its kind is "constant" when both are equal, "keep" for
 # (0, 1) and "flip" for (1, 0). The composition of a run of steps is decided by its last constant
@@ -108,43 +79,6 @@ def _apply(pair0: Column, pair1: Column, state: Column) -> Column:
     return F.when(state == 0, pair0).otherwise(pair1)
 
 
-def running_state(
-    df: DataFrame,
-    keys: list[str],
-    position: str,
-    step0: str,
-    step1: str,
-    out: str,
-    *,
-    start: int = 0,
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
-    """Add ``out``, the state of a two-state machine before each row, within each key in position order.
-
-    Each row is a step given as ``(step0, step1)``: the state after it when entered in state 0 or 1.
-    Every key starts in ``start``.
-    """
-    blocked = df.withColumn("_block", F.floor(F.col(position) / F.lit(block_size)))
-    blocked = _compose_exclusive(blocked, [*keys, "_block"], position, step0, step1, "_e0", "_e1")
-    # The whole block's step: the exclusive composition at its last row, followed by that row.
-    ends = blocked.groupBy(*keys, "_block").agg(
-        F.max_by(F.struct(step0, step1, "_e0", "_e1"), F.col(position)).alias("_last")
-    )
-    ends = ends.select(
-        *keys,
-        "_block",
-        _apply(F.col(f"_last.{step0}"), F.col(f"_last.{step1}"), F.col("_last._e0")).alias("_b0"),
-        _apply(F.col(f"_last.{step0}"), F.col(f"_last.{step1}"), F.col("_last._e1")).alias("_b1"),
-    )
-    ends = _compose_exclusive(ends, keys, "_block", "_b0", "_b1", "_p0", "_p1")
-    starts = ends.select(*keys, "_block", _apply(F.col("_p0"), F.col("_p1"), F.lit(start)).alias("_block_start"))
-    return (
-        blocked.join(starts, [*keys, "_block"])
-        .withColumn(out, _apply(F.col("_e0"), F.col("_e1"), F.col("_block_start")).cast("int"))
-        .drop("_block", "_e0", "_e1", "_block_start")
-    )
-
-
 def running_state_and_count(
     df: DataFrame,
     keys: list[str],
@@ -158,14 +92,18 @@ def running_state_and_count(
     start: int = 0,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """:func:`running_state` plus a running count of rows chosen by their state, in one scan.
+    """The state of a two-state machine before each row, and a running count of rows chosen by it.
 
+    Each row is a step given as ``(step0, step1)``: the state after it when entered in state 0 or 1.
+    Every key starts in ``start``.
     ``counted(state)`` gives, from a row's state before it, the integer it adds to ``count_out``
     (the inclusive running total within its key). Inside each block both possible block-start
     states are followed at once, so one windowed pass over blocks of rows and one pass over the much
     smaller table of block summaries give both results.
     """
     blocked = df.withColumn("_block", F.floor(F.col(position) / F.lit(block_size)))
+    # Without this the rows may still lie together by key, which would put a large key in one task.
+    blocked = blocked.repartition(*keys, "_block")
     blocked = _compose_exclusive(blocked, [*keys, "_block"], position, step0, step1, "_e0", "_e1")
     w = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     blocked = blocked.withColumn("_c0", F.sum(counted(F.col("_e0"))).over(w)).withColumn(

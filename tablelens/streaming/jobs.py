@@ -198,7 +198,9 @@ def stream_item_counts(
     n = totals["baskets"] if totals else 0
     items = latest.where(F.col("item").isNotNull())
     shared = items.select("item", "baskets", F.try_divide(F.col("baskets").cast("double"), F.lit(n).cast("double")).alias("share"))
-    return global_rank(shared, [F.desc("baskets"), F.asc("item")]).select("item", "baskets", "share", "rank")
+    return global_rank(shared, [F.desc("baskets"), F.asc("item")]).select(
+        "item", "baskets", "share", F.col("rank").cast("int").alias("rank")
+    )
 
 
 def stream_scaling_metrics(

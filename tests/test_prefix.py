@@ -4,29 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tablelens.operators.prefix import global_rank, running_state, running_sum
-
-
-def test_running_sum_matches_brute_force(spark):
-    random.seed(7)
-    rows = [(k, p, random.randint(0, 5)) for k in range(3) for p in random.sample(range(1, 60), 25)]
-    df = spark.createDataFrame(rows, "k int, p int, v int")
-    got = {(r.k, r.p): r.s for r in running_sum(df, ["k"], "p", "v", "s", block_size=4).collect()}
-    for k, p, _ in rows:
-        assert got[(k, p)] == sum(v for kk, pp, v in rows if kk == k and pp <= p)
-
-
-def test_running_state_matches_brute_force(spark):
-    random.seed(11)
-    steps = [(0, 0), (1, 1), (0, 1), (1, 0)]
-    rows = [(k, p, *random.choice(steps)) for k in range(4) for p in range(1, 40)]
-    df = spark.createDataFrame(rows, "k int, p int, s0 int, s1 int")
-    got = {(r.k, r.p): r.st for r in running_state(df, ["k"], "p", "s0", "s1", "st", block_size=5).collect()}
-    for k in range(4):
-        state = 0
-        for _, p, s0, s1 in sorted(r for r in rows if r[0] == k):
-            assert got[(k, p)] == state
-            state = s0 if state == 0 else s1
+from tablelens.operators.prefix import global_rank, running_state_and_count
 
 
 def test_global_rank_is_a_total_order(spark):
@@ -39,8 +17,6 @@ def test_global_rank_is_a_total_order(spark):
 
 
 def test_running_state_and_count_matches_brute_force(spark):
-    from tablelens.operators.prefix import running_state_and_count
-
     random.seed(13)
     steps = [(0, 0), (1, 1), (0, 1), (1, 0), (0, 1), (0, 1)]
     rows = [(k, p, *random.choice(steps), random.randint(0, 1)) for k in range(3) for p in range(1, 50)]
@@ -55,3 +31,21 @@ def test_running_state_and_count_matches_brute_force(spark):
             count += int(state == 0 and e == 1)
             assert got[(k, p)] == (state, count)
             state = s0 if state == 0 else s1
+
+
+def test_a_key_with_nearly_all_rows_is_spread_over_tasks(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 100, 2, 1) as k", "cast(id as int) as p", "0 as s0", "1 as s1")
+    by_key = rows.repartition("k")  # as a join on the key leaves them
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = running_state_and_count(
+            by_key, ["k"], "p", "s0", "s1", lambda state: F.lit(1), "st", "n", block_size=500
+        )
+        largest = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert largest < 10_000
