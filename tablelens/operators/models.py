@@ -13,6 +13,8 @@ MLlib's ``LinearRegression`` (standardized features, penalty scaled by the label
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from dataclasses import dataclass
 
 import numpy as np
@@ -131,33 +133,37 @@ def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "p
 
 
 def grouped_elastic_net(
-    train: DataFrame, key: str, features: list[str], label: str,
+    rows: DataFrame, key: str, features: list[str], label: str, split: str | None = None, min_rows: int = 0,
     reg: float = LINEAR_PARAMS["regParam"], alpha: float = LINEAR_PARAMS["elasticNetParam"],
 ) -> DataFrame:
-    """One elastic-net linear model per ``key``: ``key``, ``train_rows``, ``coef_<feature>``, ``intercept``."""
+    """One elastic-net linear model per ``key`` with at least ``min_rows`` rows.
+
+    Returns ``key``, ``train_rows``, ``test_rows``, ``coef_<feature>``, ``intercept`` and ``r2``. Rows whose
+    ``split`` column is ``test`` measure the model's ``r2`` (null without any, or when their label has no
+    variance); without ``split`` all rows train it. Fit and test need only each group's means and
+    covariances, so the rows are read and aggregated once.
+    """
     d = len(features)
-    cols = [col(c).cast("double") for c in [*features, label]]
-    sums = [F.sum(c).alias(f"_s{i}") for i, c in enumerate(cols)]
-    cross = [F.sum(a * b).alias(f"_c{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    stats = train.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).alias("train_rows"), *sums, *cross)
-    stat_cols = [f"_s{i}" for i in range(d + 1)] + [f"_c{i}_{j}" for i in range(d + 1) for j in range(d + 1)]
+    names = [*features, label]
+    is_test = F.col(split) == "test" if split else F.lit(False)
+    aggs = []
+    for side, chosen in (("train", ~is_test), ("test", is_test)):
+        cols = [F.when(chosen, col(c).cast("double")) for c in names]
+        means = F.array(*[F.avg(c) for c in cols])
+        covariances = F.array(*[F.covar_pop(a, b) for a in cols for b in cols])
+        aggs += [F.count_if(chosen).alias(f"{side}_rows"), means.alias(f"_{side}_mean"), covariances.alias(f"_{side}_cov")]
+    stats = rows.groupBy(col(key).alias(key)).agg(*aggs).where(F.col("train_rows") + F.col("test_rows") >= min_rows)
     coef_cols = [f"coef_{c}" for c in features]
-    schema = f"{key} bigint, train_rows bigint, " + ", ".join(f"{c} double" for c in coef_cols) + ", intercept double"
+    schema = f"{key} bigint, train_rows bigint, test_rows bigint, " + ", ".join(f"{c} double" for c in coef_cols)
 
     # Defined here so that it is shipped to executors with the function that calls it.
-    def _solve_elastic_net(stats: np.ndarray, d: int, n: float, reg: float, alpha: float,
-                           max_iter: int = 1000, tol: float = 1e-12) -> tuple[np.ndarray, float]:
-        """Coefficients and intercept from sums over a group (``n``, sums, cross products).
+    def _solve_elastic_net(mean: np.ndarray, cov: np.ndarray, max_iter: int = 1000, tol: float = 1e-12):
+        """Coefficients and intercept from the means and population covariances of a group.
 
         Minimizes ``1/2n ||y - Xw - b||^2 + reg (alpha |w|_1 + (1-alpha)/2 |w|^2)`` with features and
         label standardized by population deviations and the penalty divided by the label's deviation,
         as MLlib does with ``standardization=True``.
         """
-        sx = stats[:d]
-        sy = stats[d]
-        cross = stats[d + 1:].reshape(d + 1, d + 1)
-        mean = np.append(sx, sy) / n
-        cov = cross / n - np.outer(mean, mean)
         std = np.sqrt(np.clip(np.diag(cov), 0.0, None))
         x_std, y_std = std[:d], std[d]
         if y_std == 0:
@@ -170,9 +176,7 @@ def grouped_elastic_net(
         beta = np.zeros(d)
         for _ in range(max_iter):
             largest = 0.0
-            for j in range(d):
-                if not active[j]:
-                    continue
+            for j in np.flatnonzero(active):
                 rho = corr_xy[j] - corr_xx[j] @ beta + corr_xx[j, j] * beta[j]
                 new = np.sign(rho) * max(abs(rho) - e * alpha, 0.0) / (corr_xx[j, j] + e * (1 - alpha))
                 largest = max(largest, abs(new - beta[j]))
@@ -182,22 +186,20 @@ def grouped_elastic_net(
         coef = np.where(active, beta * y_std / safe, 0.0)
         return coef, float(mean[d] - coef @ mean[:d])
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, row in pdf.iterrows():
-            coef, intercept = _solve_elastic_net(row[stat_cols].to_numpy(dtype=float), d, float(row["train_rows"]), reg, alpha)
-            out.append([row[key], row["train_rows"], *coef.tolist(), intercept])
-        return pd.DataFrame(out, columns=[key, "train_rows", *coef_cols, "intercept"])
-
-    return stats.groupBy(key).applyInPandas(solve, schema)
-
-
-def score_grouped(test: DataFrame, coefficients: DataFrame, key: str, features: list[str], label: str) -> DataFrame:
-    """Score test rows with their group's coefficients: ``key``, the label and ``prediction``."""
-    joined = test.select(col(key).alias(key), *[col(c).cast("double").alias(c) for c in features], col(label).alias(label)).join(
-        coefficients, key
-    )
-    prediction = F.col("intercept")
-    for c in features:
-        prediction = prediction + F.col(f"coef_{c}") * F.col(c)
-    return joined.select(key, label, prediction.alias("prediction"))
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for group in batch.to_dict("records"):
+                side = lambda name: (np.array(group[f"_{name}_mean"], float), np.array(group[f"_{name}_cov"], float).reshape(d + 1, d + 1))
+                if group["train_rows"]:
+                    coef, intercept = _solve_elastic_net(*side("train"))
+                else:
+                    coef, intercept = np.full(d, np.nan), np.nan
+                mean, cov = side("test") if group["test_rows"] else (np.zeros(d + 1), np.zeros((d + 1, d + 1)))
+                weights = np.append(-coef, 1.0)  # of the features and the label in the error
+                error = weights @ cov @ weights + (weights @ mean - intercept) ** 2
+                r2 = 1 - error / cov[d, d] if cov[d, d] > 0 else None
+                out.append([group[key], group["train_rows"], group["test_rows"], *coef.tolist(), intercept, r2])
+            yield pd.DataFrame(out, columns=[key, "train_rows", "test_rows", *coef_cols, "intercept", "r2"])
+
+    return stats.mapInPandas(solve, schema + ", intercept double, r2 double")

@@ -171,22 +171,13 @@ def regression_by_dataset(spark: SparkSession, root: str) -> DataFrame:
     rows = obs.where(features.usable(obs, [LABEL, *NUMERIC])).withColumn(
         "split", features.split_side(F.col("obs_id"), 42, 0.2)
     )
-    sizes = rows.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_usable")).where(F.col("_usable") >= MIN_DATASET_ROWS)
-    rows = rows.join(sizes.select("dataset_id"), "dataset_id", "left_semi")
-    coefficients = models.grouped_elastic_net(rows.where(F.col("split") == "train"), "dataset_id", feats, LABEL)
-    scored = models.score_grouped(rows.where(F.col("split") == "test"), coefficients, "dataset_id", feats, LABEL)
-    e = F.col("prediction") - F.col(LABEL)
-    fit = scored.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        (F.lit(1.0) - F.try_divide(F.avg(e * e), F.when(F.var_pop(LABEL) > 0, F.var_pop(LABEL)))).alias("r2"),
-    )
-    return coefficients.join(fit, "dataset_id", "left").select(
-        "dataset_id", "train_rows", F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"),
-        "coef_x1", "coef_x2", "coef_x3", "intercept", "r2",
-    )
+    fits = models.grouped_elastic_net(rows, "dataset_id", feats, LABEL, split="split", min_rows=MIN_DATASET_ROWS)
+    return fits.select("dataset_id", "train_rows", "test_rows", "coef_x1", "coef_x2", "coef_x3", "intercept", "r2")
 
 
 def _clustering(spark: SparkSession, root: str, k: int = 5) -> clustering.Clustering:
+    if not 2 <= k <= 10:
+        raise ValueError(f"k must be from 2 to 10, not {k}")
     return clustering.fit_kmeans(_fit_input(spark, root), CLUSTER_FEATURES, k, keep=["obs_id"])
 
 
@@ -198,9 +189,9 @@ def _small_result(c: clustering.Clustering, df: DataFrame) -> DataFrame:
         c.release()
 
 
-def kmeans(spark: SparkSession, root: str) -> DataFrame:
-    """K-means centers (k = 5) on ``x1`` and ``x2`` in scaled and original units."""
-    c = _clustering(spark, root)
+def kmeans(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """K-means centers for ``k`` from 2 to 10 on ``x1`` and ``x2``, in scaled and original units."""
+    c = _clustering(spark, root, k)
     c.release()
     return clustering.centers(c)
 
