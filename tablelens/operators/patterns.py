@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.operators.prefix import global_rank
+from tablelens.session import shared_dir
 
 MIN_SUPPORT = 0.05
 MIN_CONFIDENCE = 0.3
@@ -61,7 +62,7 @@ def item_frequency(baskets: DataFrame) -> DataFrame:
     n = baskets.count()
     counts = baskets.select(F.explode("basket").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
     shared = counts.select("item", "baskets", F.try_divide(F.col("baskets").cast("double"), F.lit(float(n))).alias("share"))
-    return global_rank(shared, [F.desc("baskets"), F.asc("item")])
+    return global_rank(shared, [F.desc("baskets"), F.asc("item")]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def basket_size_distribution(baskets: DataFrame, key: str = "dataset_id") -> DataFrame:
@@ -77,7 +78,8 @@ def fpgrowth_model(baskets: DataFrame, min_support: float = MIN_SUPPORT, min_con
                    num_partitions: int | None = None):
     """Fit MLlib FP-growth on the ``basket`` column; partitions default to the input's."""
     fp = FPGrowth(itemsCol="basket", minSupport=min_support, minConfidence=min_confidence)
-    fp.setNumPartitions(num_partitions or max(baskets.rdd.getNumPartitions(), 1))
+    if num_partitions:
+        fp.setNumPartitions(num_partitions)
     return fp.fit(baskets.select("basket"))
 
 
@@ -117,46 +119,32 @@ def levelwise_itemsets(
     """
     grouped = bool(keys)
     baskets, keys = _with_group(baskets, list(keys or []))
-    if grouped:
-        counts = _group_counts(baskets, keys).where(F.col("_N") >= min_groups_rows)
-        need = counts.select(*keys, "_N", (F.lit(min_support) * F.col("_N")).alias("_min"))
-        base = baskets.select(*keys, "txn_id", "basket").join(need, keys)
-    else:
-        # One group: its basket count is a single number.
-        n = baskets.count()
-        if n < min_groups_rows:
-            baskets = baskets.limit(0)
-        base = baskets.select(*keys, "txn_id", "basket").withColumn("_N", F.lit(n).cast("bigint")).withColumn(
-            "_min", F.lit(min_support) * F.lit(n)
-        )
+    base = baskets.select(*keys, "txn_id", "basket")
+    totals = _group_counts(baskets, keys) if grouped else None
+    n = None if grouped else baskets.count()
 
-    singles = (
-        base.select(*keys, "_N", "_min", F.explode("basket").alias("item"))
-        .groupBy(*keys, "_N", "_min", "item")
-        .agg(F.count(F.lit(1)).alias("freq"))
-        .where(F.col("freq") >= F.col("_min"))
-    )
+    def frequent_in(counts: DataFrame) -> DataFrame:
+        """Counted itemsets that reach their group's threshold. Totals meet counts only, never the baskets."""
+        counts = counts.join(totals, keys) if grouped else counts.withColumn("_N", F.lit(n).cast("bigint"))
+        return counts.where((F.col("_N") >= min_groups_rows) & (F.col("freq") >= F.lit(min_support) * F.col("_N")))
+
+    exploded = base.select(*keys, "txn_id", F.explode("basket").alias("item"))
+    singles = frequent_in(exploded.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("freq")))
     singles = _materialize(singles, checkpoint)
     levels = [singles.select(*keys, F.array("item").alias("items"), "freq", "_N")]
 
     # Keep only frequent items in each basket; the pruned basket travels with its itemsets.
-    exploded = base.select(*keys, "_N", "_min", "txn_id", F.explode("basket").alias("item"))
     kept = exploded.join(singles.select(*keys, "item"), [*keys, "item"], "left_semi")
-    pruned = kept.groupBy(*keys, "_N", "_min", "txn_id").agg(F.array_sort(F.collect_list("item")).alias("basket"))
-    state = pruned.where(F.size("basket") >= 2).select(
-        *keys, "_N", "_min", "basket", F.explode("basket").alias("_last")
-    ).select(*keys, "_N", "_min", "basket", F.array("_last").alias("items"), "_last")
-    state = _materialize(state, checkpoint)
+    pruned = kept.groupBy(*keys, "txn_id").agg(F.array_sort(F.collect_list("item")).alias("basket"))
+    state = pruned.where(F.size("basket") >= 2).select(*keys, "basket", F.explode("basket").alias("_last"))
+    state = _materialize(state.select(*keys, "basket", F.array("_last").alias("items"), "_last"), checkpoint)
 
     while True:
-        candidates = state.select(
-            *keys, "_N", "_min", "basket", "items", F.explode(F.filter("basket", lambda x: x > F.col("_last"))).alias("_next")
-        ).select(*keys, "_N", "_min", "basket", F.concat("items", F.array("_next")).alias("items"), F.col("_next").alias("_last"))
-        frequent = (
-            candidates.groupBy(*keys, "_N", "_min", "items")
-            .agg(F.count(F.lit(1)).alias("freq"))
-            .where(F.col("freq") >= F.col("_min"))
+        longer = F.explode(F.filter("basket", lambda x: x > F.col("_last"))).alias("_next")
+        candidates = state.select(*keys, "basket", "items", longer).select(
+            *keys, "basket", F.concat("items", F.array("_next")).alias("items"), F.col("_next").alias("_last")
         )
+        frequent = frequent_in(candidates.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("freq")))
         frequent = _materialize(frequent, checkpoint)
         if frequent.isEmpty():
             break
@@ -174,7 +162,10 @@ def levelwise_itemsets(
 
 
 def _materialize(df: DataFrame, checkpoint: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if checkpoint else df
+    if not checkpoint:
+        return df
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def rules_from_itemsets(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import patterns
-from tablelens.session import results_root
+from tablelens.session import results_root, shared_dir
 from tablelens.sources.sinks import sink_json
 from tablelens.sources.tables import read_table
 
@@ -35,8 +35,10 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 def _mine(spark: SparkSession, root: str):
     baskets = _baskets(spark, root).select("txn_id", "basket")
     n = baskets.count()
-    model = patterns.fpgrowth_model(baskets)
-    return baskets, patterns.fpgrowth_itemsets(model, n), patterns.fpgrowth_rules(model)
+    # A fitted model mines anew whenever its itemsets are read, so they are stored once for all that follows.
+    shared_dir(spark)
+    itemsets = patterns.fpgrowth_itemsets(patterns.fpgrowth_model(baskets), n).checkpoint()
+    return baskets, itemsets, patterns.rules_from_itemsets(itemsets)
 
 
 def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
