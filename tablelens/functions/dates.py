@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that starts with a yyyy-MM-dd date, optionally followed by a space or 'T' and anything.
-DATE_PREFIX = r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T].*)?$"
+DATE_PREFIX = r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T].*)?\z"
 
 
 def parse_date_text(text: Column) -> Column:

@@ -106,7 +106,7 @@ def load_status(admitted: DataFrame, delimited_info: DataFrame, json_info: DataF
     """Per admitted file: ``format`` (extension), ``status``, ``num_rows`` and ``num_columns``.
 
     ``loaded`` for parsed csv and txt and valid JSON, ``unreadable`` for invalid JSON, ``no_content``
-    for spreadsheets (their bytes are not in the tables), ``unsupported`` for pdf.
+    for spreadsheets and for files without stored lines or body, ``unsupported`` for pdf.
     """
     files = admitted.where("accepted").select("file_id", F.col("extension").alias("format"))
     text = delimited_info.select("file_id", F.col("num_rows").alias("_t_rows"), F.col("num_columns").alias("_t_cols"))
@@ -116,21 +116,21 @@ def load_status(admitted: DataFrame, delimited_info: DataFrame, json_info: DataF
     joined = files.join(text, "file_id", "left").join(bodies, "file_id", "left")
     is_text = F.col("format").isin("csv", "txt")
     status = (
-        F.when(is_text, F.lit("loaded"))
-        .when((F.col("format") == "json") & (F.col("layout") == "invalid"), F.lit("unreadable"))
-        .when(F.col("format") == "json", F.lit("loaded"))
-        .when(F.col("format").isin("xlsx", "xls"), F.lit("no_content"))
+        F.when(is_text & F.col("_t_cols").isNotNull(), F.lit("loaded"))
+        .when(F.col("layout") == "invalid", F.lit("unreadable"))
+        .when((F.col("format") == "json") & F.col("layout").isNotNull(), F.lit("loaded"))
+        .when(F.col("format").isin("csv", "txt", "json", "xlsx", "xls"), F.lit("no_content"))
         .otherwise(F.lit("unsupported"))
     )
     return joined.select(
         "file_id",
         "format",
         status.alias("status"),
-        F.when(is_text, F.coalesce("_t_rows", F.lit(0)))
+        F.when(is_text, F.col("_t_rows"))
         .when((F.col("format") == "json") & (F.col("layout") != "invalid"), F.col("_j_rows"))
         .cast("bigint")
         .alias("num_rows"),
-        F.when(is_text, F.coalesce("_t_cols", F.lit(0)))
+        F.when(is_text, F.col("_t_cols"))
         .when((F.col("format") == "json") & (F.col("layout") != "invalid"), F.col("_j_cols"))
         .cast("int")
         .alias("num_columns"),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import landing
-from tablelens.session import job_dir, shared_dir
+from tablelens.session import job_dir
 from tablelens.sources.tables import read_table
 
 
@@ -28,14 +29,14 @@ def admission_decisions(spark: SparkSession, root: str) -> DataFrame:
 def upload_admission(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decide admission of every distinct upload and write the admitted and quarantine tables.
 
-    The listing is read with its declared schema. Both tables are rewritten whole under ``out``
-    (by default a fixed folder under the shared folder), so a rerun yields the same tables. Returns
-    the decisions read back from the two tables.
+    The listing is read with its declared schema. Every run writes both tables whole to a new folder
+    under ``out`` (by default under the shared folder), so a rerun yields the same tables and leaves
+    earlier results readable. Returns the decisions read back from the two tables.
     """
-    out = out or f"{shared_dir(spark)}/tablelens/upload_admission"
+    out = f"{out.rstrip('/')}/{uuid.uuid4().hex}" if out else job_dir(spark, "upload_admission")
     decided = admission_decisions(spark, root)
-    decided.where("accepted").write.mode("overwrite").parquet(f"{out}/admitted")
-    decided.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    decided.where("accepted").write.parquet(f"{out}/admitted")
+    decided.where(~F.col("accepted")).write.parquet(f"{out}/quarantine")
     tables = [spark.read.schema(decided.schema).parquet(f"{out}/{side}") for side in ("admitted", "quarantine")]
     return tables[0].unionByName(tables[1])
 

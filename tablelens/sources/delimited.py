@@ -110,7 +110,7 @@ def parse_delimited(files: DataFrame, lines: DataFrame, materialize: bool = Fals
     ``file_id``, ``record_no`` from 1, ``fields``. With ``materialize`` the parsed records are
     written once to the checkpoint folder, for callers that read them several times.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, r"^\uFEFF", "")).otherwise(text)
     cleaned = lines.join(files, "file_id").select("file_id", "extension", "line_no", text.alias("text"))
 

@@ -34,8 +34,11 @@ def _decoder():
             return value
         return json.dumps(plain, ensure_ascii=False, separators=(",", ":"))
 
+    def reject(constant):
+        raise ValueError(f"{constant} is not JSON")
+
     def load(body):
-        return json.loads(body, parse_float=str, parse_int=str, parse_constant=str)
+        return json.loads(body, parse_float=str, parse_int=str, parse_constant=reject)
 
     def records(body):
         """``(layout, [(record_no, field, value), ...])`` of one body."""
@@ -52,7 +55,7 @@ def _decoder():
         if (
             isinstance(doc, dict)
             and all(isinstance(v, dict) for v in doc.values())
-            and all(k.isdigit() for v in doc.values() for k in v)
+            and all(k.isascii() and k.isdigit() for v in doc.values() for k in v)
         ):
             plain = nested() if any(isinstance(x, (dict, list)) for v in doc.values() for x in v.values()) else None
             return "columns", [

@@ -74,8 +74,9 @@ def test_admission_tables_are_stable_across_reruns(spark, sf001, scratch):
     first = sorted(tuple(r) for r in landing.upload_admission(spark, sf001, out=scratch).collect())
     again = sorted(tuple(r) for r in landing.upload_admission(spark, sf001, out=scratch).collect())
     assert first == again
-    admitted = spark.read.parquet(f"{scratch}/admitted")
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    run = f"{scratch}/{os.listdir(scratch)[0]}"
+    admitted = spark.read.parquet(f"{run}/admitted")
+    quarantine = spark.read.parquet(f"{run}/quarantine")
     assert admitted.where("NOT accepted").count() == 0 and quarantine.where("reason IS NULL").count() == 0
     assert admitted.count() + quarantine.count() == len(first)
 
