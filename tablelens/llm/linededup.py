@@ -71,29 +71,33 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _templates(leaf: pd.DataFrame) -> pd.DataFrame:
-    """The template of each distinct line of a leaf, named by its first line, with its documents' range."""
-    words = np.frombuffer(b"".join(leaf["words"]), np.uint8).reshape(len(leaf), -1)
-    template, left = np.zeros(len(leaf), dtype=np.int64), np.arange(len(leaf))
+def _templates(words: np.ndarray) -> np.ndarray:
+    """For each line of a leaf, the place of the first line of its template."""
+    template, left = np.zeros(len(words), dtype=np.int64), np.arange(len(words))
     while left.size:
         same = (words[left] == words[left[0]]).mean(axis=1) >= SIMILAR
         template[left[same]] = left[0]
         left = left[~same]
-    found = leaf[["line", "low", "high"]].assign(template=template)
-    groups = found.groupby("template")
-    return found.assign(low=groups["low"].transform("min"), high=groups["high"].transform("max"))
+    return template
 
 
 def _recurring(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Lines whose template occurs in more than one document, and the first of these, from lines sorted by leaf."""
 
     def close(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.reset_index(drop=True)
-        shared = rows["leaf"].duplicated(keep=False)
-        parts = [rows.loc[~shared, ["line", "low", "high"]]]
-        parts += [_templates(leaf) for _, leaf in rows[shared].groupby("leaf", sort=False)]
-        found = pd.concat(parts)
-        return found.loc[found["low"] < found["high"], ["line", "low"]]
+        leaf, words = rows["leaf"].to_numpy(), rows["words"].to_numpy()
+        low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
+        template = np.arange(len(rows))
+        bounds = np.flatnonzero(np.append(np.diff(leaf, prepend=leaf[:1] - 1) != 0, True))
+        for i in np.flatnonzero(np.diff(bounds) > 1):
+            start, end = bounds[i], bounds[i + 1]
+            signs = np.frombuffer(b"".join(words[start:end]), np.uint8).reshape(end - start, -1)
+            template[start:end] = start + _templates(signs)
+        last = high.copy()
+        np.maximum.at(last, template, high)
+        # Lines come in the order of their first documents, so a template's first line has its first document.
+        first, last = low[template], last[template]
+        return pd.DataFrame({"line": rows["line"], "low": first})[first < last]
 
     held: list[pd.DataFrame] = []
     for batch in batches:
