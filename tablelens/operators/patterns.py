@@ -214,3 +214,21 @@ def strongest_rules(rules: DataFrame, n: int = 10) -> DataFrame:
     order = [F.desc("confidence"), F.desc("lift"), F.asc("antecedent"), F.asc("consequent")]
     top = rules.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def recommendations(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Items to recommend for each basket: ``txn_id``, ``item``, ``confidence`` and ``rank``.
+
+    A rule applies to baskets that hold its whole antecedent but not its consequent; an item takes the
+    highest confidence of the rules that lead to it. Baskets meet the rules over the first item of the
+    antecedent only, not every rule. Rules are few, so Spark broadcasts them after measuring their
+    size; otherwise it splits the partitions of very popular items.
+    """
+    keyed = rules.select(F.col("antecedent")[0].alias("_first"), "antecedent", "consequent", "confidence")
+    by_item = baskets.select("txn_id", "basket", F.explode("basket").alias("_first"))
+    applying = by_item.join(keyed, "_first").where(
+        (F.size(F.array_except("antecedent", "basket")) == 0) & ~F.array_contains("basket", F.col("consequent"))
+    )
+    best = applying.groupBy("txn_id", F.col("consequent").alias("item")).agg(F.max("confidence").alias("confidence"))
+    order = Window.partitionBy("txn_id").orderBy(F.desc("confidence"), "item")
+    return best.withColumn("rank", F.row_number().over(order).cast("int"))

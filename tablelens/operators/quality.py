@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.dates import days_from_midnight, parse_date_text
-from tablelens.functions.stats import is_missing, ratio
+from tablelens.functions.stats import is_floating, is_missing, present, ratio
 
 MEASURES = ["units", "x1", "x2", "x3", "amount", "y"]
 
@@ -36,18 +36,8 @@ def duplicate_rows(df: DataFrame, key: str = "dataset_id", id_col: str = "obs_id
     )
 
 
-def dataset_quality(
-    observations: DataFrame,
-    datasets: DataFrame,
-    measures: list[str] | None = None,
-    late_days: int = 30,
-) -> DataFrame:
-    """One quality row per dataset of the observations.
-
-    ``bad_date_share`` is the share of rows without a parsable date, ``missing_share`` the share of
-    missing measure cells, and ``late_share`` the share of dated rows that arrived ``late_days`` or
-    more whole days after the date's midnight (null when no row has a date).
-    """
+def id_tallies(observations: DataFrame, measures: list[str] | None = None, late_days: int = 30) -> DataFrame:
+    """Per dataset and observation id: rows, undated rows, missing measure cells and late rows."""
     measures = measures if measures is not None else MEASURES
     types = {f.name: f.dataType for f in observations.schema.fields}
     date = parse_date_text(F.col("observed_on"))
@@ -61,12 +51,22 @@ def dataset_quality(
         missing_cells.alias("_missing"),
         (days_from_midnight(date, F.col("ingested_at")) >= late_days).alias("_late"),
     )
-    per_id = rows.groupBy("dataset_id", "obs_id").agg(
+    return rows.groupBy("dataset_id", "obs_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if("_bad").alias("_bad"),
         F.sum("_missing").alias("_missing"),
         F.count_if(F.col("_late")).alias("_late"),
     )
+
+
+def merged_tallies(tallies: DataFrame) -> DataFrame:
+    """One row per dataset and observation id from tallies of several batches."""
+    return tallies.groupBy("dataset_id", "obs_id").agg(*[F.sum(c).alias(c) for c in ("_n", "_bad", "_missing", "_late")])
+
+
+def quality_of_tallies(per_id: DataFrame, datasets: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """The rows of :func:`dataset_quality` from tallies that hold each dataset and id once."""
+    measures = measures if measures is not None else MEASURES
     per_dataset = per_id.groupBy("dataset_id").agg(
         F.sum("_n").alias("rows"),
         F.count("obs_id").alias("distinct_ids"),
@@ -86,6 +86,41 @@ def dataset_quality(
     )
 
 
+def dataset_quality(
+    observations: DataFrame,
+    datasets: DataFrame,
+    measures: list[str] | None = None,
+    late_days: int = 30,
+) -> DataFrame:
+    """One quality row per dataset of the observations.
+
+    ``bad_date_share`` is the share of rows without a parsable date, ``missing_share`` the share of
+    missing measure cells, and ``late_share`` the share of dated rows that arrived ``late_days`` or
+    more whole days after the date's midnight (null when no row has a date).
+    """
+    return quality_of_tallies(id_tallies(observations, measures, late_days), datasets, measures)
+
+
+def clean_observations(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantine)``: observations with a date, one row per ``obs_id``, and the others unchanged.
+
+    In the clean rows ``observed_on`` is the date, ``region`` is trimmed and lower-cased (null when
+    blank), and NaN measures are null. Quarantined rows carry a ``reason``. Repeats of an id are equal
+    rows, so both sides are told apart before repeats are dropped, and each row is shuffled once.
+    """
+    date = parse_date_text(F.col("observed_on"))
+    region = F.lower(F.trim("region"))
+    changed = {"observed_on": date, "region": F.when(region != "", region)}
+    changed |= {
+        f.name: present(F.col(f.name), f.dataType)
+        for f in observations.schema.fields
+        if f.name in MEASURES and is_floating(f.dataType)
+    }
+    clean = observations.where(date.isNotNull()).dropDuplicates(["obs_id"]).withColumns(changed)
+    reason = F.when(F.col("observed_on").isNull(), "missing_date").otherwise("bad_date")
+    return clean, observations.where(date.isNull()).dropDuplicates(["obs_id"]).withColumn("reason", reason)
+
+
 def dataset_catalog(
     datasets: DataFrame, files: DataFrame, observations: DataFrame, transactions: DataFrame
 ) -> DataFrame:

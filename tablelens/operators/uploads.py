@@ -102,57 +102,95 @@ def preview(headers: DataFrame, records: DataFrame, n: int = 10) -> DataFrame:
     return first.select("file_id", "record_no", F.when(F.col("_w") > 0, values).otherwise(F.array().cast("array<string>")).alias("values"))
 
 
-def load_status(admitted: DataFrame, delimited_info: DataFrame, json_info: DataFrame) -> DataFrame:
+def workbook_info(records: DataFrame) -> DataFrame:
+    """Per workbook: ``readable``, ``num_rows`` (data records) and ``num_columns`` (header columns)."""
+    return records.groupBy("file_id").agg(
+        F.count("record_no").cast("boolean").alias("readable"),
+        F.count_if(F.col("record_no") > 0).alias("num_rows"),
+        F.max(F.size("columns")).cast("int").alias("num_columns"),
+    )
+
+
+def load_status(
+    admitted: DataFrame, delimited_info: DataFrame, json_info: DataFrame, workbooks: DataFrame | None = None
+) -> DataFrame:
     """Per admitted file: ``format`` (extension), ``status``, ``num_rows`` and ``num_columns``.
 
-    ``loaded`` for parsed csv and txt and valid JSON, ``unreadable`` for invalid JSON, ``no_content``
-    for spreadsheets and for files without stored lines or body, ``unsupported`` for pdf.
+    ``loaded`` for content that its format's reader could parse, ``unreadable`` for invalid JSON and
+    damaged workbooks, ``no_content`` for files without stored content, ``unsupported`` for pdf.
+    Without ``workbooks`` (from :func:`workbook_info`) spreadsheets count as files without content.
     """
     files = admitted.where("accepted").select("file_id", F.col("extension").alias("format"))
-    text = delimited_info.select("file_id", F.col("num_rows").alias("_t_rows"), F.col("num_columns").alias("_t_cols"))
-    bodies = json_info.select(
-        "file_id", "layout", F.col("num_rows").alias("_j_rows"), F.col("num_columns").alias("_j_cols")
+    found = delimited_info.select(
+        "file_id", F.array(F.lit("csv"), F.lit("txt")).alias("_formats"), F.lit(True).alias("_readable"), "num_rows", "num_columns"
+    ).unionByName(
+        json_info.select(
+            "file_id", F.array(F.lit("json")).alias("_formats"), (F.col("layout") != "invalid").alias("_readable"),
+            "num_rows", "num_columns",
+        )
     )
-    joined = files.join(text, "file_id", "left").join(bodies, "file_id", "left")
-    is_text = F.col("format").isin("csv", "txt")
+    if workbooks is not None:
+        found = found.unionByName(
+            workbooks.select(
+                "file_id", F.array(F.lit("xlsx"), F.lit("xls")).alias("_formats"), F.col("readable").alias("_readable"),
+                "num_rows", "num_columns",
+            )
+        )
+    content = found.select("file_id", F.explode("_formats").alias("format"), "_readable", "num_rows", "num_columns")
     status = (
-        F.when(is_text & F.col("_t_cols").isNotNull(), F.lit("loaded"))
-        .when(F.col("layout") == "invalid", F.lit("unreadable"))
-        .when((F.col("format") == "json") & F.col("layout").isNotNull(), F.lit("loaded"))
-        .when(F.col("format").isin("csv", "txt", "json", "xlsx", "xls"), F.lit("no_content"))
-        .otherwise(F.lit("unsupported"))
+        F.when(F.col("format") == "pdf", F.lit("unsupported"))
+        .when(F.col("_readable").isNull(), F.lit("no_content"))
+        .when(F.col("_readable"), F.lit("loaded"))
+        .otherwise(F.lit("unreadable"))
     )
-    return joined.select(
-        "file_id",
-        "format",
-        status.alias("status"),
-        F.when(is_text, F.col("_t_rows"))
-        .when((F.col("format") == "json") & (F.col("layout") != "invalid"), F.col("_j_rows"))
-        .cast("bigint")
-        .alias("num_rows"),
-        F.when(is_text, F.col("_t_cols"))
-        .when((F.col("format") == "json") & (F.col("layout") != "invalid"), F.col("_j_cols"))
-        .cast("int")
-        .alias("num_columns"),
+    return files.join(content, ["file_id", "format"], "left").select(
+        "file_id", "format", status.alias("status"),
+        F.when(F.col("_readable"), F.col("num_rows")).cast("bigint").alias("num_rows"),
+        F.when(F.col("_readable"), F.col("num_columns")).cast("int").alias("num_columns"),
     )
 
 
-def validate(loaded: DataFrame, min_rows: int = MIN_ROWS, min_columns: int = MIN_COLUMNS) -> DataFrame:
-    """Per loaded file: ``is_valid`` and the first failing ``reason``."""
+def failed_check(min_rows: int = MIN_ROWS, min_columns: int = MIN_COLUMNS) -> Column:
+    """The first check that a file with ``num_rows`` and ``num_columns`` fails, or null."""
     rows, cols = F.col("num_rows"), F.col("num_columns")
-    reason = (
+    return (
         F.when((rows == 0) | (cols == 0), F.lit("Dataset is empty"))
         .when(rows < min_rows, F.lit(f"Dataset too small (minimum {min_rows} rows required)"))
         .when(cols < min_columns, F.lit(f"Dataset must have at least {min_columns} columns"))
     )
+
+
+def validate(loaded: DataFrame, min_rows: int = MIN_ROWS, min_columns: int = MIN_COLUMNS) -> DataFrame:
+    """Per loaded file: ``is_valid`` and the first failing ``reason``."""
+    reason = failed_check(min_rows, min_columns)
     return loaded.where(F.col("status") == "loaded").select("file_id", reason.isNull().alias("is_valid"), reason.alias("reason"))
 
 
+def intake(admission: DataFrame, loads: DataFrame) -> DataFrame:
+    """What became of every uploaded file: ``extension``, ``status``, ``reason``, ``num_rows``, ``num_columns``.
+
+    ``status`` is ``rejected`` for files not admitted, ``invalid`` for loaded files that fail a check,
+    ``ready`` for those that pass, and otherwise the load status.
+    """
+    files = admission.select("file_id", "extension", F.col("reason").alias("_rejection"))
+    failure = F.when(F.col("status") == "loaded", failed_check())
+    status = (
+        F.when(F.col("_rejection").isNotNull(), F.lit("rejected"))
+        .when(failure.isNotNull(), F.lit("invalid"))
+        .when(F.col("status") == "loaded", F.lit("ready"))
+        .otherwise(F.col("status"))
+    )
+    return files.join(loads.drop("format"), "file_id", "left").select(
+        "file_id", "extension", status.alias("status"), F.coalesce("_rejection", failure).alias("reason"),
+        "num_rows", "num_columns",
+    )
+
+
 def typed_value(value: Column, inferred: Column) -> Column:
     """A cell's value normalised by its column's inferred type, as text for distinct counting."""
     return (
         F.when(inferred.isin("int", "bigint"), value.try_cast("bigint").cast("string"))
-        .when(inferred == "double", value.try_cast("double").cast("string"))
+        .when(inferred == "double", (value.try_cast("double") + F.lit(0.0)).cast("string"))
         .when(inferred == "boolean", F.lower(value))
         .when(inferred == "date", F.try_to_date(value, "yyyy-MM-dd").cast("string"))
         .otherwise(value)

@@ -57,6 +57,12 @@ def pattern_summary(spark: SparkSession, root: str) -> DataFrame:
     return patterns.pattern_summary(itemsets, rules, baskets)
 
 
+def basket_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Further items for every basket from the mined rules, strongest first."""
+    baskets, _, rules = _mine(spark, root)
+    return patterns.recommendations(baskets, rules)
+
+
 def rules_by_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Association rules mined separately within each basket dataset of at least 100 transactions."""
     baskets = _baskets(spark, root).select("dataset_id", "txn_id", "basket")

@@ -6,12 +6,13 @@ Each function takes a session and the root folder holding the tables and returns
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import profile, quality, timeseries
-from tablelens.session import results_root, reusable, spread
+from tablelens.session import job_dir, results_root, reusable, spread
 from tablelens.sources import sinks
 from tablelens.sources.tables import read_table
 
@@ -168,6 +169,17 @@ def dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "transactions"),
     )
 
+def clean_observations_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write dated observations with uniform regions to a clean table, the others to quarantine with a reason.
+
+    Every run writes both tables whole to a new folder under ``out`` (by default under the shared
+    folder), so a rerun yields the same tables. Returns the clean table, read back.
+    """
+    out = f"{out.rstrip('/')}/{uuid.uuid4().hex}" if out else job_dir(spark, "clean_observations")
+    clean, quarantine = quality.clean_observations(_obs(spark, root))
+    quarantine.write.parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    return spark.read.schema(clean.schema).parquet(f"{out}/clean")
 
 
 def sink_json(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ SAME_AS_BATCH = {
     "stream_daily_rollup": "rollup_daily",
     "stream_item_counts": "item_frequency",
     "stream_scaling_metrics": "scaling_metrics",
+    "stream_dataset_quality": "dataset_quality_report",
 }
 
 

@@ -1,13 +1,15 @@
-"""Reports over uploaded file contents: ``upload_lines`` (delimited text) and ``upload_json`` bodies."""
+"""Reports over uploaded file contents: delimited text, JSON bodies and workbooks."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import landing, uploads
-from tablelens.session import results_root, shared_dir
-from tablelens.sources import delimited, json_bodies
+from tablelens.session import job_dir, results_root, shared_dir
+from tablelens.sources import delimited, json_bodies, workbooks
 from tablelens.sources.sinks import read_json_results, sink_json
 from tablelens.sources.tables import read_table
 
@@ -62,12 +64,25 @@ def scan_json(spark: SparkSession, root: str) -> DataFrame:
     return json_bodies.json_cells(read_table(spark, root, "upload_json"))
 
 
-def _loads(spark: SparkSession, root: str) -> DataFrame:
+def scan_xlsx(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of every uploaded workbook's first sheet under its own header; unreadable files keep one row."""
+    return workbooks.workbook_cells(workbooks.workbook_records(read_table(spark, root, "upload_blobs")))
+
+
+def _admitted_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Header and records of the admitted workbooks, decoded once and stored in the shared folder."""
+    admitted = landing.admission(read_table(spark, root, "upload_files")).where("accepted AND extension IN ('xlsx', 'xls')")
+    books = read_table(spark, root, "upload_blobs").join(admitted.select("file_id"), "file_id", "left_semi")
+    shared_dir(spark)
+    return workbooks.workbook_records(books).checkpoint()
+
+
+def _loads(spark: SparkSession, root: str, books: DataFrame | None = None) -> DataFrame:
     admitted = landing.admission(read_table(spark, root, "upload_files"))
     headers, records, _, types = _described(spark, root)
     info = uploads.table_info(headers, records, types)
     layouts = json_bodies.json_layouts(read_table(spark, root, "upload_json"))
-    return uploads.load_status(admitted, info, layouts)
+    return uploads.load_status(admitted, info, layouts, books)
 
 
 def load_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +115,38 @@ def profile_uploads(spark: SparkSession, root: str, results: str | None = None)
     )
     path = sink_json(profile, out, "upload_profile", per="file_id")
     return read_json_results(spark, path, profile.schema).select(*profile.columns)
+
+
+def upload_intake_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Admit, load and validate every uploaded file of any format, and tell what became of each.
+
+    Files that are ready and files that are set aside, with status and reason, go to two tables in a new
+    folder under ``out`` (by default under the shared folder). Returns both, read back.
+    """
+    out = f"{out.rstrip('/')}/{uuid.uuid4().hex}" if out else job_dir(spark, "upload_intake")
+    books = uploads.workbook_info(_admitted_workbooks(spark, root))
+    outcome = uploads.intake(landing.admission(read_table(spark, root, "upload_files")), _loads(spark, root, books))
+    shared_dir(spark)
+    outcome = outcome.checkpoint()
+    outcome.where("status = 'ready'").write.parquet(f"{out}/ready")
+    outcome.where("status <> 'ready'").write.parquet(f"{out}/set_aside")
+    return spark.read.schema(outcome.schema).parquet(f"{out}/ready", f"{out}/set_aside")
+
+
+def upload_bytes_profile(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
+    """Profile every column of each admitted, valid workbook and save one report per file.
+
+    Unreadable and invalid workbooks are saved as a report of reasons instead of being profiled.
+    """
+    records = _admitted_workbooks(spark, root)
+    info = uploads.workbook_info(records)
+    reason = F.when(~F.col("readable"), F.lit("Not a readable workbook")).otherwise(uploads.failed_check())
+    checked = info.withColumn("reason", reason)
+    out = results or results_root(spark)
+    sink_json(checked.where("reason IS NOT NULL").select("file_id", "reason"), out, "workbook_validation")
+    valid = records.join(checked.where("reason IS NULL").select("file_id"), "file_id", "left_semi")
+    cells = workbooks.workbook_cells(valid)
+    types = uploads.column_types(valid.where("record_no = 0").select("file_id", "columns"), cells)
+    profile = uploads.profile_cells(cells, types, info)
+    path = sink_json(profile, out, "workbook_profile", per="file_id")
+    return read_json_results(spark, path, profile.schema).select(*profile.columns)

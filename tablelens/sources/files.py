@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.text import file_extension, size_label
 from tablelens.sources.json_bodies import _decoder
+from tablelens.sources.workbooks import workbook_records
 
 
 def read_csv(
@@ -85,82 +86,28 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
     return cells.groupBy("path", "record_no").pivot("field", fields).agg(F.first("value")).orderBy("path", "record_no")
 
 
-def _xlsx_decoder():
-    """Decoder of the first worksheet of an .xlsx workbook, built here so that it ships to executors by value."""
-    import io
-    import re
-    import zipfile
-    import xml.etree.ElementTree as ET
-
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-    rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-
-    def column_number(ref):
-        letters = re.match(r"[A-Z]+", ref).group(0)
-        n = 0
-        for ch in letters:
-            n = n * 26 + (ord(ch) - 64)
-        return n
-
-    def first_sheet(z):
-        book = ET.fromstring(z.read("xl/workbook.xml"))
-        sheet = book.find("m:sheets/m:sheet", ns)
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = {r.get("Id"): r.get("Target") for r in rels}[sheet.get(rel_ns)]
-        return "xl/" + target.lstrip("/").removeprefix("xl/")
-
-    def cells(content):
-        z = zipfile.ZipFile(io.BytesIO(content))
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", ns):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-        sheet = ET.fromstring(z.read(first_sheet(z)))
-        out = []
-        for row in sheet.iter(f"{{{ns['m']}}}row"):
-            r = int(row.get("r"))
-            for c in row.findall("m:c", ns):
-                kind, v = c.get("t"), c.find("m:v", ns)
-                if kind == "inlineStr":
-                    value = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
-                elif v is None:
-                    continue
-                elif kind == "s":
-                    value = shared[int(v.text)]
-                elif kind == "b":
-                    value = "true" if v.text == "1" else "false"
-                else:
-                    value = v.text
-                out.append((r, column_number(c.get("r")), value))
-        return out
-
-    return cells
+def xlsx_records(spark: SparkSession, path: str) -> DataFrame:
+    """Header and records of each workbook's first sheet: ``path, record_no, columns, fields`` (text values)."""
+    books = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
+    return workbook_records(books.select("path", "content"), "path")
 
 
-def xlsx_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Cells of the first worksheet of each workbook: ``path, row, column, value`` (text values).
+def read_xlsx(spark: SparkSession, path: str) -> DataFrame:
+    """The first sheet of a workbook, or of a folder of workbooks with one header, as a table of text.
 
-    Workbooks are read as binary files and decoded on the executors with the standard library, one
-    workbook per task. Dates keep their serial numbers.
+    Columns are told apart by position: a repeated or empty header name gets its column number added.
     """
-    decode = _xlsx_decoder()
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = [(p, r, c, v) for p, content in zip(batch["path"], batch["content"]) for r, c, v in decode(content)]
-            yield pd.DataFrame(out, columns=["path", "row", "column", "value"])
-
-    return files.mapInPandas(run, "path string, row int, column int, value string")
-
-
-def read_xlsx(spark: SparkSession, path: str) -> DataFrame:
-    """The first worksheet of each workbook as a table, its first row the header, values as text."""
-    cells = xlsx_cells(spark, path)
-    header = cells.where(F.col("row") == 1).select("path", "column", F.col("value").alias("name"))
-    names = [r.name for r in header.select("name", "column").distinct().orderBy("column").collect()]
-    body = cells.where(F.col("row") > 1).join(header, ["path", "column"])
-    return body.groupBy("path", F.col("row").alias("row_number")).pivot("name", list(dict.fromkeys(names))).agg(F.first("value"))
+    records = xlsx_records(spark, path)
+    headers = records.where("record_no IS NULL OR record_no = 0").select("columns").distinct().take(2)
+    if len(headers) != 1 or headers[0]["columns"] is None:
+        raise ValueError(f"{path} holds no workbook, a damaged one, or workbooks with different headers")
+    names: list[str] = []
+    for number, name in enumerate(headers[0]["columns"], 1):
+        label = name or f"column_{number}"
+        while label in names:
+            label = f"{label}_{number}"
+        names.append(label)
+    return records.where("record_no > 0").select(*[F.col("fields")[i].alias(n) for i, n in enumerate(names)])
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:

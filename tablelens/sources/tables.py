@@ -19,6 +19,7 @@ SCHEMAS: dict[str, str] = {
     "modified_at timestamp_ntz, user_id bigint, content_type string",
     "upload_lines": "file_id bigint, line_no int, line string",
     "upload_json": "file_id bigint, body string",
+    "upload_blobs": "file_id bigint, content binary",
     "observations": "obs_id bigint, dataset_id bigint, file_id bigint, observed_on string, "
     "ingested_at timestamp_ntz, site string, region string, grade string, units int, x1 double, "
     "x2 double, x3 double, amount decimal(12,2), flagged boolean, y double, note string",

@@ -4,8 +4,9 @@ Each job reads a table as a file stream with its declared schema, keeps its stat
 aggregates) in a checkpoint, and writes output that a replayed micro-batch rewrites rather than
 duplicates:
 
-- ``foreachBatch`` writers put each batch in its own ``batch_id=<n>`` folder, overwritten on replay;
-- the Parquet file sink commits files through its own log;
+- tables keyed by an id take only the rows whose id they don't hold yet, so a batch may be replayed in
+  part or whole, from any checkpoint, and no id is kept in streaming state;
+- tallies go to a ``batch_id=<n>`` folder per batch, overwritten on replay;
 - complete-mode aggregates write each epoch's whole result to ``epoch=<n>`` and readers take the
   latest epoch.
 
@@ -23,10 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.functions.dates import parse_date_text
 from tablelens.functions.stats import is_missing, percentage
-from tablelens.operators import landing, patterns, scaling
+from tablelens.operators import landing, patterns, quality, scaling
 from tablelens.operators.prefix import global_rank
-from tablelens.session import job_dir
-from tablelens.sources.tables import stream_table
+from tablelens.session import job_dir, path_exists
+from tablelens.sources.tables import read_table, stream_table
 
 
 def _run(writer, once: bool) -> StreamingQuery | None:
@@ -46,6 +47,15 @@ def _batches_writer(out: str):
     return write
 
 
+def _add_new(batch: DataFrame, path: str, key: str) -> None:
+    """Append the rows of a batch whose key the table at ``path`` lacks, one per key."""
+    rows = batch.dropDuplicates([key])
+    if path_exists(batch.sparkSession, path):
+        known = batch.sparkSession.read.schema(batch.schema).parquet(path).select(key)
+        rows = rows.join(known, key, "left_anti").select(*batch.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
     epochs = spark.read.parquet(path)
     latest = epochs.agg(F.max("epoch").alias("_latest")).first()["_latest"]
@@ -69,17 +79,17 @@ def stream_upload_admission(
     """Admit listed uploads as they arrive, each ``file_id`` once, into admitted and quarantine tables."""
     work = _work(spark, "stream_upload_admission", work)
     listing = stream_table(spark, root, "upload_files", max_files_per_trigger)
-    decided = landing.admission(listing).select(*landing.ADMISSION_COLUMNS)
+    schema = landing.admission(listing).select(*landing.ADMISSION_COLUMNS).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where("accepted").write.mode("overwrite").parquet(f"{work}/admitted/batch_id={batch_id}")
-        batch.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
+        decided = landing.admission(batch).select(*landing.ADMISSION_COLUMNS)
+        _add_new(decided.where("accepted"), f"{work}/admitted", "file_id")
+        _add_new(decided.where(~F.col("accepted")), f"{work}/quarantine", "file_id")
 
-    writer = decided.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+    writer = listing.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
     query = _run(writer, once)
     if query is not None:
         return query
-    schema = decided.schema
     parts = [spark.read.schema(schema).parquet(f"{work}/{side}") for side in ("admitted", "quarantine")]
     return parts[0].unionByName(parts[1]).select(*landing.ADMISSION_COLUMNS)
 
@@ -87,15 +97,12 @@ def stream_upload_admission(
 def stream_observation_ingest(
     spark: SparkSession, root: str, work: str | None = None, once: bool = True, max_files_per_trigger: int | None = None
 ) -> DataFrame | StreamingQuery:
-    """Ingest observations into a table keyed by ``obs_id``, keeping one row per id."""
+    """Ingest observations into a table keyed by ``obs_id``, one row per id, whatever arrives again."""
     work = _work(spark, "stream_observation_ingest", work)
     rows = stream_table(spark, root, "observations", max_files_per_trigger)
     writer = (
-        rows.dropDuplicates(["obs_id"])
-        .writeStream.format("parquet")
-        .option("path", f"{work}/table")
+        rows.writeStream.foreachBatch(lambda batch, _: _add_new(batch, f"{work}/table", "obs_id"))
         .option("checkpointLocation", f"{work}/checkpoint")
-        .outputMode("append")
     )
     query = _run(writer, once)
     if query is not None:
@@ -208,14 +215,12 @@ def stream_scaling_metrics(
 ) -> DataFrame | StreamingQuery:
     """Speedups of runs as they arrive; a baseline arriving after later runs re-bases them.
 
-    Runs are de-duplicated by ``run_id`` in the stream's state and stored batch by batch; the metrics
-    are derived from everything stored, so a late baseline updates every run of its test.
+    Each run is stored once by its ``run_id``; the metrics are derived from everything stored, so a late baseline updates every run of its test.
     """
     work = _work(spark, "stream_scaling_metrics", work)
     runs = stream_table(spark, root, "perf_runs", max_files_per_trigger)
     writer = (
-        runs.dropDuplicates(["run_id"])
-        .writeStream.foreachBatch(_batches_writer(f"{work}/runs"))
+        runs.writeStream.foreachBatch(lambda batch, _: _add_new(batch, f"{work}/runs", "run_id"))
         .option("checkpointLocation", f"{work}/checkpoint")
     )
     query = _run(writer, once)
@@ -223,3 +228,27 @@ def stream_scaling_metrics(
         return query
     stored = spark.read.schema(runs.schema).parquet(f"{work}/runs")
     return scaling.scaling_metrics(stored).select(*scaling.METRIC_COLUMNS)
+
+
+def stream_dataset_quality(
+    spark: SparkSession, root: str, work: str | None = None, once: bool = True, max_files_per_trigger: int | None = None
+) -> DataFrame | StreamingQuery:
+    """Quality of every dataset as observations arrive; every row counts, but an id counts once as distinct.
+
+    Each batch stores its tallies per dataset and id, and :func:`current_dataset_quality` derives the
+    report from all that is stored. A replayed batch rewrites its own tallies.
+    """
+    work = _work(spark, "stream_dataset_quality", work)
+    rows = stream_table(spark, root, "observations", max_files_per_trigger)
+    store = _batches_writer(f"{work}/tallies")
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: store(quality.id_tallies(batch), batch_id)).option(
+        "checkpointLocation", f"{work}/checkpoint"
+    )
+    query = _run(writer, once)
+    return query if query is not None else current_dataset_quality(spark, root, work)
+
+
+def current_dataset_quality(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The quality report of everything that the stream with this ``work`` folder has taken in so far."""
+    tallies = quality.merged_tallies(spark.read.parquet(f"{work}/tallies"))
+    return quality.quality_of_tallies(tallies, read_table(spark, root, "datasets"))

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tablelens.operators import landing, patterns, profile, scaling, timeseries
+from tablelens.operators import landing, patterns, profile, quality, scaling, timeseries
 from tablelens.sources.tables import read_table, table_path
 from tablelens.streaming import jobs
 
@@ -89,3 +89,28 @@ def test_upload_admission_stream(spark, sf001, scratch):
     _land(listing, root, "upload_files", "relisted")
     got = jobs.stream_upload_admission(spark, root, work)
     _same(got, landing.admission(listing).select(*landing.ADMISSION_COLUMNS), "admission")
+
+
+def test_replay_from_a_new_checkpoint_adds_nothing(spark, sf001, scratch):
+    root, work = f"{scratch}/land", f"{scratch}/work"
+    runs = read_table(spark, sf001, "perf_runs")
+    pieces = _split_by(runs, "run_id", 2)
+    _land(pieces[0], root, "perf_runs", 0)
+    jobs.stream_scaling_metrics(spark, root, work)
+    _land(pieces[1], root, "perf_runs", 1)
+    os.rename(f"{work}/checkpoint", f"{work}/lost")
+    got = jobs.stream_scaling_metrics(spark, root, work, max_files_per_trigger=1)
+    _same(got, scaling.scaling_metrics(runs).select(*scaling.METRIC_COLUMNS), "runs")
+    assert spark.read.parquet(f"{work}/runs").count() == runs.select("run_id").distinct().count()
+
+
+def test_dataset_quality_resumes(spark, sf001, scratch):
+    root, work = f"{scratch}/land", f"{scratch}/work"
+    obs, datasets = read_table(spark, sf001, "observations"), read_table(spark, sf001, "datasets")
+    datasets.write.parquet(table_path(root, "datasets"))
+    repeats = obs.where("obs_id % 7 = 0")
+    _land(obs, root, "observations", 0)
+    jobs.stream_dataset_quality(spark, root, work)
+    _land(repeats, root, "observations", "repeats")
+    got = jobs.stream_dataset_quality(spark, root, work)
+    _same(got, quality.dataset_quality(obs.unionByName(repeats), datasets), "quality")
