@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.stats import col
 from tablelens.operators.features import feature_stddevs, scale_by, usable
-from tablelens.session import spread
 
 KMEANS_PARAMS = {"seed": 42, "maxIter": 20, "tol": 1e-4}
 RESTARTS = 4
@@ -92,8 +91,8 @@ def fit_kmeans(
     if not 2 <= k:
         raise ValueError("k must be at least 2")
     rows, stddevs = scaled_rows(df, features, keep)
-    # The fit reads the rows many times, and results are computed from them afterwards.
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    # The fit reads the rows many times, and results are computed from them afterwards: spread them evenly.
+    rows = rows.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = best_of_restarts(rows.withColumn("_vec", array_to_vector("scaled")), k, restarts, **params)
     except Exception:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import patterns
 from tablelens.session import results_root, shared_dir
-from tablelens.sources.sinks import sink_json
+from tablelens.sources.sinks import free_moment, sink_json
 from tablelens.sources.tables import read_table
 
 MIN_DATASET_TRANSACTIONS = 100
@@ -75,9 +75,10 @@ def basket_rules_job(spark: SparkSession, root: str, results: str | None = None)
     baskets, itemsets, rules = _mine(spark, root)
     summary = patterns.pattern_summary(itemsets, rules, baskets)
     out = results or results_root(spark)
-    sink_json(itemsets, out, "frequent_itemsets")
-    sink_json(rules, out, "association_rules")
-    sink_json(summary, out, "pattern_summary")
+    at = free_moment(spark, out, "frequent_itemsets", "association_rules", "pattern_summary")
+    sink_json(itemsets, out, "frequent_itemsets", at)
+    sink_json(rules, out, "association_rules", at)
+    sink_json(summary, out, "pattern_summary", at)
     totals = summary.first()
     top = patterns.strongest_rules(rules, 10)
     return top.select(

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import clustering, features, models
-from tablelens.session import job_dir, results_root, spread
-from tablelens.sources.sinks import sink_json
+from tablelens.session import job_dir, results_root
+from tablelens.sources.sinks import free_moment, sink_json
 from tablelens.sources.tables import read_table
 
 LABEL = "y"
@@ -31,11 +31,6 @@ def _obs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "observations")
 
 
-def _fit_input(spark: SparkSession, root: str) -> DataFrame:
-    # Fits scan their input many times; spread a few large splits over the cluster's cores first.
-    return spread(_obs(spark, root))
-
-
 def index_strings(spark: SparkSession, root: str) -> DataFrame:
     """Index of every distinct value of ``site``, ``region`` and ``grade``, most frequent first."""
     return features.string_index_table(_obs(spark, root), INDEXED_TEXT)
@@ -104,13 +99,14 @@ def linear_regression_job(spark: SparkSession, root: str, results: str | None =
     terms = models.linear_terms(model, NUMERIC, LINEAR_TEXT)
     model.write().save(f"{models_dir or job_dir(spark, 'linear_regression')}/model")
     out = results or results_root(spark)
-    sink_json(spark.createDataFrame(terms, "term string, coefficient double"), out, "linear_regression_coefficients")
+    at = free_moment(spark, out, "linear_regression_coefficients", "linear_regression")
+    sink_json(spark.createDataFrame(terms, "term string, coefficient double"), out, "linear_regression_coefficients", at)
     summary = spark.createDataFrame(
         [(dropped, train, test, len(terms) - 1, terms[0][1], metrics["rmse"], metrics["r2"], metrics["mae"])],
         "rows_dropped bigint, train_rows bigint, test_rows bigint, num_features int, intercept double, "
         "rmse double, r2 double, mae double",
     )
-    sink_json(summary, out, "linear_regression")
+    sink_json(summary, out, "linear_regression", at)
     return summary
 
 
@@ -141,14 +137,15 @@ def random_forest_job(spark: SparkSession, root: str, results: str | None = None
     importances = models.forest_importances(model, NUMERIC, FOREST_TEXT)
     model.write().save(f"{models_dir or job_dir(spark, 'random_forest')}/model")
     out = results or results_root(spark)
-    sink_json(spark.createDataFrame(importances, "feature string, importance double"), out, "random_forest_importances")
+    at = free_moment(spark, out, "random_forest_importances", "random_forest")
+    sink_json(spark.createDataFrame(importances, "feature string, importance double"), out, "random_forest_importances", at)
     top = max(importances, key=lambda kv: kv[1])[0]
     summary = spark.createDataFrame(
         [(dropped, train, test, models.FOREST_PARAMS["numTrees"], bins, metrics["rmse"], metrics["r2"], top)],
         "rows_dropped bigint, train_rows bigint, test_rows bigint, num_trees int, max_bins_used int, "
         "rmse double, r2 double, top_feature string",
     )
-    sink_json(summary, out, "random_forest")
+    sink_json(summary, out, "random_forest", at)
     return summary
 
 
@@ -178,7 +175,7 @@ def regression_by_dataset(spark: SparkSession, root: str) -> DataFrame:
 def _clustering(spark: SparkSession, root: str, k: int = 5) -> clustering.Clustering:
     if not 2 <= k <= 10:
         raise ValueError(f"k must be from 2 to 10, not {k}")
-    return clustering.fit_kmeans(_fit_input(spark, root), CLUSTER_FEATURES, k, keep=["obs_id"])
+    return clustering.fit_kmeans(_obs(spark, root), CLUSTER_FEATURES, k, keep=["obs_id"])
 
 
 def _small_result(c: clustering.Clustering, df: DataFrame) -> DataFrame:
@@ -219,7 +216,7 @@ def assign_clusters(spark: SparkSession, root: str) -> DataFrame:
 def kmeans_job(spark: SparkSession, root: str, results: str | None = None, labelled_dir: str | None = None) -> DataFrame:
     """Cluster, evaluate, write every labelled row and save centers, sizes and silhouette; one summary row."""
     obs = _obs(spark, root)
-    c = clustering.fit_kmeans(spread(obs), CLUSTER_FEATURES, 5, keep=["obs_id"])
+    c = clustering.fit_kmeans(obs, CLUSTER_FEATURES, 5, keep=["obs_id"])
     labelled_path = f"{labelled_dir or job_dir(spark, 'kmeans')}/labelled"
     try:
         clustering.assign(c, keep=["obs_id"]).select("obs_id", "cluster", "distance", "scaled").write.parquet(labelled_path)
@@ -229,9 +226,10 @@ def kmeans_job(spark: SparkSession, root: str, results: str | None = None, label
     sizes = clustering.cluster_sizes(labelled)
     sil = clustering.silhouette(labelled, c.k, len(c.features))
     out = results or results_root(spark)
-    sink_json(clustering.centers(c), out, "kmeans_centers")
-    sink_json(sizes, out, "kmeans_sizes")
-    sink_json(sil, out, "kmeans_silhouette")
+    at = free_moment(spark, out, "kmeans_centers", "kmeans_sizes", "kmeans_silhouette")
+    sink_json(clustering.centers(c), out, "kmeans_centers", at)
+    sink_json(sizes, out, "kmeans_sizes", at)
+    sink_json(sil, out, "kmeans_silhouette", at)
     counts = sizes.agg(F.sum("size").alias("total"), F.min("size").alias("smallest"), F.max("size").alias("largest")).first()
     score = sil.first()
     all_rows = obs.count()
@@ -244,8 +242,8 @@ def kmeans_job(spark: SparkSession, root: str, results: str | None = None, label
 
 def kmeans_k_sweep(spark: SparkSession, root: str, ks: range = range(2, 11)) -> DataFrame:
     """Silhouette and cost for every k from 2 to 10, to choose k."""
-    rows, stddevs = clustering.scaled_rows(_fit_input(spark, root), CLUSTER_FEATURES, keep=["obs_id"])
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, stddevs = clustering.scaled_rows(_obs(spark, root), CLUSTER_FEATURES, keep=["obs_id"])
+    rows = rows.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = []
         for k in ks:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import profile, quality, timeseries
-from tablelens.session import job_dir, results_root, reusable, spread
+from tablelens.session import job_dir, results_root
 from tablelens.sources import sinks
 from tablelens.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def numeric_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct values per column of observations, missing counted as one value."""
-    return profile.distinct_exact(spread(_obs(spark, root)))
+    return profile.distinct_exact(_obs(spark, root))
 
 
 def distinct_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def distinct_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every pair of numeric columns of observations."""
-    return profile.correlations(spread(_obs(spark, root)))
+    return profile.correlations(_obs(spark, root))
 
 
 def correlations_by_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -86,11 +86,7 @@ def profile_report(spark: SparkSession, root: str, results: str | None = None) -
 
     The saved records carry ``generated_at``, the time the report was made.
     """
-    source, release = reusable(_obs(spark, root))
-    try:
-        report = profile.profile_report(source, method="exact")
-    finally:
-        release()
+    report = profile.profile_report(_obs(spark, root), method="exact")
     stamped = report.withColumn("generated_at", F.lit(_dt.datetime.now()).cast("timestamp_ntz"))
     sinks.sink_json(stamped, results or results_root(spark), "profile")
     return report
@@ -98,11 +94,7 @@ def profile_report(spark: SparkSession, root: str, results: str | None = None) -
 
 def profile_report_approx(spark: SparkSession, root: str) -> DataFrame:
     """The full profile of observations, estimating distinct counts above 10,000 rows."""
-    source, release = reusable(_obs(spark, root))
-    try:
-        return profile.profile_report(source, method="auto", with_method=True)
-    finally:
-        release()
+    return profile.profile_report(_obs(spark, root), method="auto", with_method=True)
 
 
 def profile_by_dataset(spark: SparkSession, root: str) -> DataFrame:

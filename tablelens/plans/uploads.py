@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablelens.operators import landing, uploads
 from tablelens.session import job_dir, results_root, shared_dir
 from tablelens.sources import delimited, json_bodies, workbooks
-from tablelens.sources.sinks import read_json_results, sink_json
+from tablelens.sources.sinks import free_moment, read_json_results, sink_json
 from tablelens.sources.tables import read_table
 
 
@@ -107,13 +107,14 @@ def profile_uploads(spark: SparkSession, root: str, results: str | None = None)
     info = uploads.table_info(headers, records, types)
     checked = uploads.validate(info.join(admitted, "file_id", "left_semi").withColumn("status", F.lit("loaded")))
     out = results or results_root(spark)
+    at = free_moment(spark, out, "upload_validation", "upload_profile")
     # Files that fail validation are reported with their reason and not profiled.
-    sink_json(checked.where(~F.col("is_valid")), out, "upload_validation")
+    sink_json(checked.where(~F.col("is_valid")), out, "upload_validation", at)
     valid = checked.where("is_valid").select("file_id")
     profile = uploads.profile_cells(
         cells.join(valid, "file_id", "left_semi"), types.join(valid, "file_id", "left_semi"), info
     )
-    path = sink_json(profile, out, "upload_profile", per="file_id")
+    path = sink_json(profile, out, "upload_profile", at, per="file_id")
     return read_json_results(spark, path, profile.schema).select(*profile.columns)
 
 
@@ -143,10 +144,11 @@ def upload_bytes_profile(spark: SparkSession, root: str, results: str | None = N
     reason = F.when(~F.col("readable"), F.lit("Not a readable workbook")).otherwise(uploads.failed_check())
     checked = info.withColumn("reason", reason)
     out = results or results_root(spark)
-    sink_json(checked.where("reason IS NOT NULL").select("file_id", "reason"), out, "workbook_validation")
+    at = free_moment(spark, out, "workbook_validation", "workbook_profile")
+    sink_json(checked.where("reason IS NOT NULL").select("file_id", "reason"), out, "workbook_validation", at)
     valid = records.join(checked.where("reason IS NULL").select("file_id"), "file_id", "left_semi")
     cells = workbooks.workbook_cells(valid)
     types = uploads.column_types(valid.where("record_no = 0").select("file_id", "columns"), cells)
     profile = uploads.profile_cells(cells, types, info)
-    path = sink_json(profile, out, "workbook_profile", per="file_id")
+    path = sink_json(profile, out, "workbook_profile", at, per="file_id")
     return read_json_results(spark, path, profile.schema).select(*profile.columns)

@@ -60,33 +60,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
-
-
-def spread(df):
-    """Repartition to the session's parallelism when the input has fewer partitions than that.
-
-    Inputs that arrive in a few large splits (for example a file written as one row group) would
-    otherwise run every following task-heavy step, or every iteration of a fit, on a few cores.
-    Inputs that are already split are returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def reusable(df):
-    """``(frame, release)`` for an input that several actions will read.
-
-    An input in fewer partitions than the session's parallelism is spread and persisted (spilling to
-    disk), since it is small enough to hold and would otherwise be re-read and re-shuffled by every
-    action. A well-split input is returned as it is, and every action scans it again, which at scale
-    is cheaper than holding it. Call ``release()`` once the actions are done.
-    """
-    from pyspark import StorageLevel
-
-    spread_out = spread(df)
-    if spread_out is df:
-        return df, lambda: None
-    kept = spread_out.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.unpersist

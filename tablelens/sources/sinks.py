@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.session import path_exists, run_stamp
 
@@ -15,24 +15,28 @@ def stamped_folder(results_root: str, name: str, at: _dt.datetime | None = None)
     return f"{results_root.rstrip('/')}/{run_stamp(at)}_{name}_results"
 
 
+def free_moment(spark: SparkSession, results_root: str, *names: str) -> _dt.datetime:
+    """A time whose stamp none of the named results has yet, so that all results of one run can share it."""
+    moment = _dt.datetime.now()
+    while any(path_exists(spark, stamped_folder(results_root, name, moment)) for name in names):
+        time.sleep(1.0 - moment.microsecond / 1e6)
+        moment = _dt.datetime.now()
+    return moment
+
+
 def sink_json(
     df: DataFrame, results_root: str, name: str, at: _dt.datetime | None = None, per: str | None = None
 ) -> str:
     """Write ``df`` as JSON records into a new run-stamped folder and return its path.
 
     Every record holds every field, nulls written explicitly. An existing folder is never
-    overwritten: when the stamp is taken, the next second's stamp is used. With ``per``, the folder
+    overwritten: without ``at``, the next free second is taken. With ``per``, the folder
     holds one sub-folder (one report) per value of that column; records keep the column.
     """
     spark = df.sparkSession
-    moment = at or _dt.datetime.now()
-    path = stamped_folder(results_root, name, moment)
-    while path_exists(spark, path):
-        if at is not None:
-            raise FileExistsError(path)
-        time.sleep(max(0.0, 1.0 - (_dt.datetime.now().microsecond / 1e6)))
-        moment = _dt.datetime.now()
-        path = stamped_folder(results_root, name, moment)
+    path = stamped_folder(results_root, name, at or free_moment(spark, results_root, name))
+    if path_exists(spark, path):
+        raise FileExistsError(path)
     writer = df.write.mode("errorifexists").option("ignoreNullFields", False)
     if per is not None:
         writer = df.withColumn("report", df[per]).write.mode("errorifexists").option(
