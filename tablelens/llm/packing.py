@@ -89,61 +89,76 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024) -> Dat
     return texts.mapInPandas(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def _fillings(counts: np.ndarray, room: int, most: int = 3) -> Iterator[tuple[int, ...]]:
-    """Undominated fillings of ``room`` with up to ``most`` pieces, those that waste least first.
-
-    Exchanging pieces for one longer piece that fits never hurts, so fewer and longer pieces come first.
+def best_fit(counts: np.ndarray, length: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Fillings and how many sequences use each, when every piece, longest first, goes where it leaves least room."""
+    room: dict[int, list[tuple[int, tuple[int, ...]]]] = {length: [(int(counts.sum()), ())]}
+    for n in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[n])
+        for free in sorted(free for free in room if free >= n):
+            # A sequence that takes one piece has less room than before, so it takes as many as fit.
+            most = free // n
+            while left and room[free]:
+                times, filling = room[free].pop()
+                full = min(times, left // most)
+                used, rest = full, 0
+                if full:
+                    room.setdefault(free - most * n, []).append((full, filling + (n,) * most))
+                if full < times and (rest := left - full * most):
+                    room.setdefault(free - rest * n, []).append((1, filling + (n,) * rest))
+                    used += 1
+                if used < times:
+                    room[free].append((times - used, filling))
+                left -= full * most + rest
+            if not left:
+                break
+    return [group for groups in room.values() for group in groups if group[1]]
+
+
+def _fillings(counts: np.ndarray, room: int) -> list[tuple[int, ...]]:
+    """Undominated fillings of ``room``, those that waste least first.
+
+    Exchanging pieces for one longer piece that fits never hurts. So each filling begins with another
+    length and goes on with the longest piece that fits, and of equal ones that with fewer pieces leads.
     """
-    lengths = np.flatnonzero(counts[: room + 1])[::-1]
-    if not lengths.size or not room:
-        yield ()
-        return
-    found: list[tuple[int, int, tuple[int, ...]]] = []
-    for first in lengths[:64]:
-        left = room - first
-        if not left:
-            yield (int(first),)
-            continue
-        counts[first] -= 1
-        under = np.flatnonzero(counts[: min(first, left) + 1])
-        if under.size and most > 1:
-            second = int(under[-1])
-            rest = next(_fillings(counts, left - second, most - 2)) if most > 2 and left > second else ()
-            if second in rest and counts[second] <= rest.count(second):
-                rest = ()
-            found.append((left - second - sum(rest), len(rest) + 2, (int(first), second, *rest)))
-        else:
-            found.append((int(left), 1, (int(first),)))
-        counts[first] += 1
-    yield from (filling for _, _, filling in sorted(found))
+    found = []
+    for first in np.flatnonzero(counts[: room + 1])[::-1][:64].tolist():
+        filling, left = [first], room - first
+        while left:
+            fits = np.flatnonzero(counts[: min(filling[-1], left) + 1])[::-1]
+            n = next((n for n in fits.tolist() if counts[n] > filling.count(n)), 0)
+            if not n:
+                break
+            filling.append(n)
+            left -= n
+        found.append((left, len(filling), tuple(filling)))
+    return [filling for _, _, filling in sorted(found)] or [()]
 
 
 def plan(counts: np.ndarray, length: int, nodes: int = 3_000) -> list[tuple[int, tuple[int, ...]]]:
-    """Fillings and how many sequences use each, for ``counts[n]`` pieces of ``n`` tokens."""
+    """Fillings and how many sequences use each, for ``counts[n]`` pieces of ``n`` tokens.
+
+    The best-fit packing is the first solution; the search tries ``nodes`` steps to find a better one.
+    """
     counts = counts.astype(np.int64).copy()
     tokens = int(counts @ np.arange(counts.size))
     least = -(-tokens // length)
-    best: list[tuple[int, tuple[int, ...]]] = []
-    fewest = np.inf
+    best = best_fit(counts, length)
+    fewest = sum(times for times, _ in best)
     path: list[tuple[int, tuple[int, ...]]] = []
     choices: list[Iterator[tuple[int, ...]]] = []
     used = waste = 0
-    while True:
+    while fewest > least and nodes > 0:
+        nodes -= 1
         remaining = np.flatnonzero(counts)
-        bound = -(-(tokens + waste) // length)
         if not remaining.size and used < fewest:
             best, fewest = list(path), used
-        if remaining.size and bound < fewest:
+        options: list[tuple[int, ...]] = []
+        if remaining.size and -(-(tokens + waste) // length) < fewest:
             longest = int(remaining[-1])
             counts[longest] -= 1
-            options = [(longest, *f) for _, f in zip(range(3), _fillings(counts, length - longest))]
+            options = [(longest, *filling) for filling in _fillings(counts, length - longest)[:3]]
             counts[longest] += 1
-            choices.append(iter(options))
-        else:
-            choices.append(iter(()))
-        nodes -= 1
-        if fewest <= least or nodes <= 0 and best:
-            return best
+        choices.append(iter(options))
         while choices and (filling := next(choices[-1], None)) is None:
             choices.pop()
             if path:
@@ -152,12 +167,13 @@ def plan(counts: np.ndarray, length: int, nodes: int = 3_000) -> list[tuple[int,
                 waste -= times * (length - sum(undone))
                 np.add.at(counts, list(undone), times)
         if not choices:
-            return best
+            break
         times = min(int(counts[n]) // filling.count(n) for n in filling)
         np.subtract.at(counts, list(filling), times)
         path.append((times, filling))
         used += times
         waste += times * (length - sum(filling))
+    return best
 
 
 def pack(docs: DataFrame, tokenizer_dir: str, length: int = 1024) -> DataFrame:

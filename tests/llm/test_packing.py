@@ -22,6 +22,26 @@ def test_plan_uses_every_piece_once_and_finds_perfect_packings():
     assert packing.plan(np.zeros(101, dtype=int), 100) == []
 
 
+def test_best_fit_places_like_one_piece_at_a_time():
+    random = np.random.default_rng(8)
+    for _ in range(20):
+        lengths = sorted(random.integers(1, random.integers(3, 60), 300).tolist(), reverse=True)
+        rooms: list[int] = []
+        for n in lengths:
+            fits = [room for room in rooms if room >= n]
+            if fits:
+                rooms.remove(min(fits))
+            rooms.append((min(fits) if fits else 60) - n)
+        counts = np.bincount(lengths, minlength=61)
+        found = packing.best_fit(counts, 60)
+        assert sorted(60 - sum(f) for times, f in found for _ in range(times)) == sorted(rooms)
+        planned = packing.plan(counts, 60)
+        used = np.zeros(61, dtype=int)
+        for times, filling in planned:
+            np.add.at(used, list(filling), times)
+        assert (used == counts).all() and sum(times for times, _ in planned) <= len(rooms)
+
+
 def test_pieces_hold_the_tokens_and_fill_sequences(spark, odd_docs, no_docs):
     texts = ["It's  two spaces, \n a line\nand more.\n\n", " leading", "trailing ", "a.b,c.. d.", "\u00a0x \u00a0 y", "naïve 漢字, ok."]
     docs = odd_docs.select("doc_id", "text").dropDuplicates().union(
