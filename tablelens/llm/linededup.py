@@ -71,50 +71,44 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _templates(words: np.ndarray) -> np.ndarray:
-    """For each line of a leaf, the place of the first line of its template."""
-    template, left = np.zeros(len(words), dtype=np.int64), np.arange(len(words))
+def _templates(words: np.ndarray, known: int = 0) -> np.ndarray:
+    """For each line of a leaf, the place of the first line of its template; the first ``known`` lines begin one each."""
+    template, left, tried = np.arange(len(words)), np.arange(known, len(words)), 0
     while left.size:
-        same = (words[left] == words[left[0]]).mean(axis=1) >= SIMILAR
-        template[left[same]] = left[0]
-        left = left[~same]
+        start = tried if tried < known else left[0]
+        same = (words[left] == words[start]).mean(axis=1) >= SIMILAR
+        template[left[same]] = start
+        left, tried = left[~same], tried + 1
     return template
 
 
 def _recurring(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Lines whose template occurs in more than one document, and the first of these, from lines sorted by leaf."""
+    """Lines that a later document than their template's first has, and this first document.
 
-    def close(rows: pd.DataFrame) -> pd.DataFrame:
-        leaf, words = rows["leaf"].to_numpy(), rows["words"].to_numpy()
-        low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
+    Lines come sorted by leaf and first document. Of a leaf that goes on in the next batch, only the
+    first line of each template is held, however many lines follow the template.
+    """
+    held = pd.DataFrame({"leaf": []})
+    for batch in batches:
+        known = len(held) if len(held) and held["leaf"].iloc[0] == batch["leaf"].iloc[0] else 0
+        rows = pd.concat([held, batch], ignore_index=True) if known else batch
+        leaf, words, low = rows["leaf"].to_numpy(), rows["words"].to_numpy(), rows["low"].to_numpy()
         template = np.arange(len(rows))
         bounds = np.flatnonzero(np.append(np.diff(leaf, prepend=leaf[:1] - 1) != 0, True))
         for i in np.flatnonzero(np.diff(bounds) > 1):
             start, end = bounds[i], bounds[i + 1]
             signs = np.frombuffer(b"".join(words[start:end]), np.uint8).reshape(end - start, -1)
-            template[start:end] = start + _templates(signs)
-        last = high.copy()
-        np.maximum.at(last, template, high)
-        # Lines come in the order of their first documents, so a template's first line has its first document.
-        first, last = low[template], last[template]
-        return pd.DataFrame({"line": rows["line"], "low": first})[first < last]
-
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        last = batch["leaf"].iloc[-1]
-        if held and held[-1]["leaf"].iloc[-1] != last or batch["leaf"].iloc[0] != last:
-            done = batch["leaf"] != last
-            yield close(pd.concat([*held, batch[done]]))
-            held, batch = [], batch[~done]
-        held.append(batch)
-    if held:
-        yield close(pd.concat(held))
+            template[start:end] = start + _templates(signs, 0 if i else known)
+        recurs = rows["high"].to_numpy() > low[template]
+        recurs[:known] = False
+        yield pd.DataFrame({"line": rows["line"], "low": low[template]})[recurs]
+        held = rows[(template == np.arange(len(rows))) & (leaf == leaf[-1])]
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no)`` of every line that an earlier document has too, lines counted from 0."""
     shared_dir(docs.sparkSession)
-    lines = docs.select("doc_id", "text").mapInPandas(
+    lines = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
         _lines, "doc_id long, line_no int, leaf long, line long, words binary"
     )
     lines = lines.checkpoint()
@@ -129,7 +123,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, other columns and all rows unchanged.
 
-    Documents are ordered by doc_id. A null or empty text stays as it is; a document of which every
+    Documents are ordered by doc_id, and rows that share one should be equal. Rows with a null doc_id
+    are left as they are. A null or empty text stays as it is; a document of which every
     line is repeated keeps an empty text.
     """
     dropped = repeated_lines(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_lines"))

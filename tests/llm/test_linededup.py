@@ -1,3 +1,6 @@
+import numpy as np
+import pandas as pd
+
 from tablelens.llm import linededup
 
 
@@ -19,6 +22,18 @@ def test_templates_are_kept_in_their_first_document_only(spark):
     assert all(found[i] == given[i][2:] for i in range(6, 11))
 
 
+def test_templates_do_not_depend_on_batches():
+    random = np.random.default_rng(3)
+    signs = random.integers(0, 3, (200, 5), dtype=np.uint8)
+    rows = pd.DataFrame({"leaf": np.sort(random.integers(0, 6, 200)), "line": np.arange(200), "low": np.arange(200) // 2})
+    rows["high"], rows["words"] = rows["low"] + random.integers(0, 2, 200), [s.tobytes() for s in signs]
+    whole = pd.concat(linededup._recurring(iter([rows])))
+    for size in (1, 7, 64):
+        parts = (rows[i : i + size] for i in range(0, 200, size))
+        assert pd.concat(linededup._recurring(parts)).values.tolist() == whole.values.tolist()
+    assert 50 < len(whole) < 200
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = linededup.drop_repeated_lines(odd_docs)
     assert found.columns == odd_docs.columns and found.count() == odd_docs.count()
