@@ -101,9 +101,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3,
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, in whole documents, columns unchanged."""
+    """The rows of ``docs`` as often as the mix takes them, in whole documents, columns unchanged.
+
+    Rows that share a doc_id, null included, are taken equally often.
+    """
     times = F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")
     plan = mix(docs, weights, most).where("size > 0").select(F.col("doc_id").alias("_doc"), times)
     plan = plan.groupBy("_doc").agg(F.max("_times").alias("_times")).where("_times > 0")
-    repeated = docs.join(plan, F.col("doc_id") == F.col("_doc"))
+    repeated = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_doc")))
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)

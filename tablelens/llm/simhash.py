@@ -188,7 +188,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, group:
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of their near-duplicate component, columns unchanged."""
+    """The rows of ``docs`` whose doc_id is the smallest of their near-duplicate component, columns unchanged.
+
+    Rows with a null doc_id are kept.
+    """
     found = near_duplicates(docs, shingle, max_bits)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")

@@ -21,9 +21,12 @@ _ROWS = 1024
 
 
 def quantise(vectors: DataFrame, id_column: str, vector_column: str, scale: int = 1024) -> DataFrame:
-    """``(id, vector)`` with components ``floor(scale * x)``, without vectors that are null or hold null, NaN or infinity."""
+    """``(id, vector)`` with components ``floor(scale * x)``.
+
+    Vectors that are null or hold null, NaN or infinity are left out, and so are rows without an id.
+    """
     whole = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col(vector_column).isNotNull() & whole).select(
+    return vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & whole).select(
         F.col(id_column).cast("long").alias("id"),
         F.transform(vector_column, lambda x: F.floor(F.lit(float(scale)) * x.cast("double"))).alias("vector"),
     )
