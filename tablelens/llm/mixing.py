@@ -1,9 +1,10 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of equal slots of words. The golden-ratio point of each slot falls into one source's
-share of the unit interval, so every stretch of the mix has the sources in nearly their target
-proportions. Each source's documents are laid end to end in shuffled order and cut into blocks of the
-same number of words. A source's slots take its blocks in turn, starting again when all are used.
+Each source's documents are laid end to end in shuffled order and cut into equal blocks, as many for a
+small source as for a large one. The mix is a row of slots of one block each. The golden-ratio point of
+each slot falls into one source's share of the unit interval, so every stretch of the mix has the
+sources in nearly their target proportions. A source's slots take its blocks in turn, starting again
+when all are used, until its target is reached.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from tablelens.llm.prefix import hash_bucket, running_total
 from tablelens.session import shared_dir
 
 GOLDEN = 0.6180339887498949
-#: Slots that a mix is planned in; blocks grow with the corpus, so planning costs the same for any size.
-SLOTS = 1 << 19
+#: Blocks that a source is cut into; one with fewer words has a block per word.
+BLOCKS = 1 << 12
+#: The points fall into a share of length s at least once in any 4 / s slots, so a schedule this many
+#: times as long as the slots needed gives every source all of its own.
+_LONGER = 4
 _CELLS = 1024
 
 
@@ -49,19 +53,23 @@ def targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFr
     )
 
 
-def schedule(sources: DataFrame, block: int, total: int) -> DataFrame:
-    """``(slot, number, turn)``: the source of each slot of the mix, and how many slots it had before."""
+def schedule(sources: DataFrame, total: int) -> DataFrame:
+    """``(slot, number, turn)``: the source of each slot of the mix, and how many slots it had before.
+
+    ``sources(number, slots)`` says how many slots each source needs, ``total`` in all.
+    """
     upto = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    shares = sources.withColumn("high", F.sum("target").over(upto) / F.lit(float(max(total, 1))))
-    shares = shares.select("number", (F.col("high") - F.col("target") / float(max(total, 1))).alias("low"), "high")
-    last = F.when(F.col("number") == F.max("number").over(Window.partitionBy()), 2.0).otherwise(F.col("high"))
-    shares = shares.withColumn("high", last)
-    cells = F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.least("high", F.lit(1.0)) * _CELLS))
-    shares = shares.where("high > low").select("*", F.explode(cells).alias("cell"))
-    slots = sources.sparkSession.range(-(-total // block)).withColumnRenamed("id", "slot")
+    high, size = F.sum("slots").over(upto), F.lit(float(max(total, 1)))
+    shares = sources.where("slots > 0").select(
+        "number", "slots", ((high - F.col("slots")) / size).alias("low"), (high / size).alias("high")
+    )
+    cells = F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.col("high") * _CELLS))
+    shares = shares.withColumn("cell", F.explode(cells))
+    slots = sources.sparkSession.range(_LONGER * total).withColumnRenamed("id", "slot")
     slots = slots.withColumn("point", (F.col("slot") + 0.5) * GOLDEN % 1).withColumn("cell", F.floor(F.col("point") * _CELLS))
-    placed = slots.join(shares, "cell").where("point >= low and point < high").select("slot", "number", F.lit(1).alias("one"))
-    return running_total(placed, ["number"], F.shiftright("slot", 12), ["slot"], "one", "turn").drop("one")
+    placed = slots.join(shares, "cell").where("point >= low and point < high").select("slot", "number", "slots", F.lit(1).alias("one"))
+    turns = running_total(placed, ["number"], F.shiftright("slot", 12), ["slot"], "one", "turn")
+    return turns.where("turn < slots").select("slot", "number", "turn")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 11) -> DataFrame:
@@ -74,26 +82,33 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3,
     shared_dir(spark)
     row = F.monotonically_increasing_id().alias("row")
     sizes = docs.select(row, "doc_id", "source", word_count("text").alias("size")).checkpoint()
-    sources = targets(sizes, weights, most).checkpoint()
-    total = int((sources.agg(F.max("total")).first() or [0])[0] or 0)
-    block = max(1, -(-total // SLOTS))
-    blocks = F.ceil(F.col("source_size") / F.lit(block))
+    sources = targets(sizes, weights, most).withColumn("blocks", F.least("source_size", F.lit(BLOCKS)))
+    slots = F.col("target") * F.col("blocks") / F.greatest("source_size", F.lit(1))
+    slots = F.when(F.col("target") > 0, F.greatest(F.round(slots), F.lit(1))).otherwise(0)
+    sources = sources.withColumn("slots", slots.cast("long"))
+    sources = sources.checkpoint()
+    total = int(sources.agg(F.sum("slots")).first()[0] or 0)
     taken = (
-        schedule(sources, block, total)
-        .join(sources.select("number", blocks.alias("blocks")), "number")
-        .where(F.col("turn") < F.col("blocks") * most)
+        schedule(sources, total)
+        .join(sources.select("number", "blocks"), "number")
         .groupBy("number", (F.col("turn") % F.col("blocks")).alias("block"))
         .agg(F.count(F.lit(1)).alias("times"))
     )
     order = F.xxhash64("doc_id", F.lit(seed))
     named = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
         "row",
-        "doc_id", "number", "size", "source_size", "target", order.alias("order")
+        "doc_id", "number", "size", "source_size", "target", "blocks", order.alias("order")
     )
     placed = running_total(named, ["number"], hash_bucket(F.col("order")), ["order", "doc_id", "size", "row"], "size", "start")
-    end = F.col("start") + F.greatest(F.col("size"), F.lit(1)) - 1
-    pieces = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor(end / block))))
-    inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
+    # Word w of a source is in block w * blocks div source_size.
+    first, last = (
+        F.expr(f"({word}) * blocks div greatest(source_size, 1)") for word in ("start", "start + greatest(size, 1) - 1")
+    )
+    pieces = placed.withColumn("block", F.explode(F.sequence(first, last)))
+    low, high = (
+        F.expr(f"(({block}) * source_size + blocks - 1) div greatest(blocks, 1)") for block in ("block", "block + 1")
+    )
+    inside = F.least(F.col("start") + F.col("size"), high) - F.greatest("start", low)
     words = F.sum(F.greatest(inside, F.lit(0)) * F.coalesce("times", F.lit(0))).cast("long")
     per_row = ["row", "doc_id", "number", "start", "size", "source_size", "target"]
     found = pieces.join(taken, ["number", "block"], "left").groupBy(*per_row).agg(words.alias("taken"))

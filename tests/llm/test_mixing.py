@@ -26,6 +26,18 @@ def test_taken_words_meet_targets_and_runs_agree(spark):
     assert sorted(map(tuple, found)) == sorted(map(tuple, again))
 
 
+def test_small_sources_meet_their_targets_beside_large_ones(spark):
+    small = {"a": 3, "b": 5, "c": 17, "d": 400}
+    rows = [(i, name, size) for i, (name, size) in enumerate(small.items())] + [(i, "z", 60_000) for i in range(10, 110)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n int").selectExpr("doc_id", "source", "repeat('w ', n) as text")
+    found = {r.doc_id: r for r in mixing.mix(docs).collect()}
+    assert [found[i].taken for i in range(4)] == [3 * size for size in small.values()]
+    large = sum(found[i].taken for i in range(10, 110))
+    assert abs(large - found[10].target) <= found[10].source_size / mixing.BLOCKS
+    counts = {r.source: r["count"] for r in mixing.mixed_documents(docs).groupBy("source").count().collect()}
+    assert all(counts[name] == 3 for name in small)
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = mixing.mix(odd_docs)
     assert found.count() == odd_docs.count()
