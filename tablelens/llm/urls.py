@@ -4,6 +4,9 @@ The URLs that rules accept and reject train one variable-order Markov model each
 probability after the characters before it mixes the counts of all shorter contexts. A URL's value is
 the difference of the two log-likelihoods per character, cut where a held-out part of the labelled
 URLs is told apart best.
+
+Runs of characters are counted exactly, in a table keyed by the run. URLs are scored in blocks of rows,
+each with the counts of its own runs, so the models may outgrow any single machine.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.session import shared_dir
+
 ALLOW, BLOCK = "allow", "block"
 #: Longest run of characters that is counted: five of context and the next one.
 ORDER = 6
-#: Slots for the counts of each run length, which bound the models' size.
-SLOTS = 1 << 17
 #: Weight of the shorter contexts' prediction, in observations.
 PRIOR = 2.0
+#: Rows scored together are at most two to this power.
+_BLOCK_BITS = 12
 _BINS = 2000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,40 +57,62 @@ def rule_for(rules: dict[str, str]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("string"))
 
 
-def _slots(text: str) -> list[np.ndarray]:
-    """For each run length, the slot of the run that ends at each character; the end of the text is one too."""
+def _runs(text: str) -> np.ndarray:
+    """For each length, the run that ends at each character, as a number of its own; the end of the text is one too."""
     codes = np.frombuffer(b"\x02" * (ORDER - 1) + text.encode("utf-8", "surrogatepass") + b"\x03", dtype=np.uint8)
     n = codes.size - ORDER + 1
-    runs, found = np.zeros(n, dtype=np.uint64), []
+    runs = np.zeros((ORDER + 1, n), dtype=np.int64)
     for length in range(ORDER):
-        runs = runs * np.uint64(257) + codes[ORDER - 1 - length : ORDER - 1 - length + n] + np.uint64(1)
-        mixed = (runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(47)
-        found.append(mixed.astype(np.int64) % SLOTS + length * SLOTS)
-    return found
+        runs[length + 1] = runs[length] * 257 + codes[ORDER - 1 - length : ORDER - 1 - length + n] + 1
+    return runs[1:]
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros((2, ORDER * SLOTS), dtype=np.int64)
     for batch in batches:
-        for text, accepted in zip(batch["text"], batch["accepted"]):
-            np.add.at(counts[int(accepted)], np.concatenate(_slots(text)), 1)
-    model, slot = np.nonzero(counts)
-    yield pd.DataFrame({"model": model, "slot": slot, "n": counts[model, slot]})
+        for accepted, texts in batch.groupby("accepted")["text"]:
+            run, n = np.unique(np.concatenate([_runs(t).ravel() for t in texts]), return_counts=True)
+            yield pd.DataFrame({"run": run, "allowed": n * int(accepted), "blocked": n * int(not accepted)})
+
+
+def _runs_by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for block, texts in batch.groupby("block")["text"]:
+            yield pd.DataFrame({"block": block, "run": np.unique(np.concatenate([_runs(t).ravel() for t in texts]))})
+
 
+def _difference(text: str, known: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> float:
+    """Log-likelihood per character as an accepted URL, less that as a rejected one.
 
-def _difference(text: str, counts: np.ndarray, totals: np.ndarray) -> float:
-    """Log-likelihood per character as an accepted URL, less that as a rejected one."""
-    slots = _slots(text)
-    chance = np.full((2, slots[0].size), 1 / 256)
-    context = np.repeat(totals[:, None].astype(float), slots[0].size, axis=1)
+    ``counts`` has a column for each of the sorted runs ``known`` and a last one of zeros for all others.
+    """
+    runs = _runs(text)
+    place = np.searchsorted(known, runs)
+    place[np.append(known, -1)[place] != runs] = known.size
+    chance = np.full((2, runs.shape[1]), 1 / 256)
+    context = np.repeat(totals[:, None], runs.shape[1], axis=1)
     for length in range(ORDER):
-        seen = counts[:, slots[length]]
+        seen = counts[:, place[length]]
         chance = (seen + PRIOR * chance) / (np.maximum(context, seen) + PRIOR)
         # The context of the next longer run is the run of this length that ends one character earlier.
         context = np.concatenate([np.zeros((2, 1)), seen[:, :-1]], axis=1)
     return float((np.log(chance[1]) - np.log(chance[0])).mean())
 
 
+def _scores(texts: DataFrame, counts: DataFrame, totals: np.ndarray) -> DataFrame:
+    """``(row, score)`` for every row of ``texts(row, block, text)``, from ``counts(run, blocked, allowed)``."""
+
+    def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        found = found.drop_duplicates("run").sort_values("run")
+        seen = np.append(found[["blocked", "allowed"]].to_numpy(dtype=float), np.zeros((1, 2)), axis=0).T
+        known = found["run"].to_numpy(dtype=np.int64)
+        values = [_difference(text, known, seen, totals) for text in rows["text"]]
+        return pd.DataFrame({"row": rows["row"], "score": values})
+
+    needed = texts.select("block", "text").mapInPandas(_runs_by_block, "block long, run long")
+    found = needed.join(counts, "run").groupBy("block")
+    return texts.groupBy("block").cogroup(found).applyInPandas(score, "row long, score double")
+
+
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``(page_id, host, path, rule, verdict, score)`` for every row of ``pages(page_id, url)``.
 
@@ -95,26 +122,26 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """
     verdict = reduce(lambda c, r: c.when(F.col("rule") == r, F.lit(rules[r])), rules, F.when(F.lit(False), F.lit("")))
     text = F.concat("host", "path").alias("text")
+    shared_dir(pages.sparkSession)
     judged = (
         pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
         .withColumn("rule", rule_for(rules))
         .withColumn("given", verdict)
+        .withColumn("row", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    labelled = judged.where("given is not null").select(text, (F.col("given") == ALLOW).alias("accepted"))
+    labelled = judged.where("given is not null").select("row", text, (F.col("given") == ALLOW).alias("accepted"))
     held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    found = labelled.where(~held_out).mapInPandas(_count, "model int, slot int, n long")
-    found = found.groupBy("model", "slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((2, ORDER * SLOTS), dtype=np.float32)
-    counts[found["model"], found["slot"]] = found["n"]
-    totals = counts[:, :SLOTS].sum(axis=1)
-    shared = pages.sparkSession.sparkContext.broadcast(counts)
-
-    @F.pandas_udf("double")
-    def value(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _difference(t, shared.value, totals)).astype(float)
-
-    bin_ = F.greatest(F.lit(0), F.least(F.lit(_BINS), F.floor((value("text") + 10) * (_BINS / 20)))).cast("int")
-    bins = labelled.where(held_out).select("accepted", bin_.alias("bin")).groupBy("accepted", "bin").count().toPandas()
+    counts = labelled.where(~held_out).select("text", "accepted").mapInPandas(_count, "run long, allowed long, blocked long")
+    counts = counts.groupBy("run").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")).checkpoint()
+    # Runs of one character have the numbers up to 256.
+    single = counts.where("run <= 256").agg(F.sum("blocked"), F.sum("allowed")).first()
+    totals = np.array([n or 0 for n in single], dtype=float)
+    block = F.shiftright("row", _BLOCK_BITS).alias("block")
+    scores = _scores(judged.select("row", block, text), counts, totals).checkpoint()
+    bin_ = F.greatest(F.lit(0), F.least(F.lit(_BINS), F.floor((F.col("score") + 10) * (_BINS / 20)))).cast("int")
+    bins = labelled.where(held_out).join(scores, "row").select("accepted", bin_.alias("bin"))
+    bins = bins.groupBy("accepted", "bin").count().toPandas()
     curve = np.zeros((2, _BINS + 2))
     curve[bins["accepted"].astype(int), bins["bin"]] = bins["count"]
     if totals.all() and curve.any(axis=1).all():
@@ -124,6 +151,6 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         cut = float(best[[0, -1]].mean()) * 20 / _BINS - 10
     else:
         cut = -np.inf
-    scored = judged.withColumn("score", value(F.concat("host", "path")))
+    scored = judged.join(scores, "row")
     by_model = F.when(F.col("score") >= F.lit(cut), F.lit(ALLOW)).otherwise(F.lit(BLOCK))
     return scored.select("page_id", "host", "path", "rule", F.coalesce("given", by_model).alias("verdict"), "score")
