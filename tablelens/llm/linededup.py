@@ -23,14 +23,12 @@ DEPTH = 4
 #: Shorter lines recur by chance and are kept.
 SHORTEST = 5
 SIMILAR = 0.8
-#: A line is compared at this many places at most, spread evenly over all its words.
-PLACES = 48
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 _ORDER = np.random.default_rng(9).integers(1, 2**63, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def parse(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """Number, leaf, hash and compared words (a byte each) of the lines of a text with enough words."""
+    """Number, leaf, hash and words (a byte each) of the lines of a text with enough words."""
     data = np.frombuffer(utf8(text), dtype=np.uint8)
     starts, ends = word_spans(data)
     if starts.size < SHORTEST:
@@ -49,10 +47,7 @@ def parse(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[by
     for i in range(DEPTH):
         leaf = mix(leaf + words[first + i])
     low = words.astype(np.uint8)
-    compared = [
-        low[a : a + n].tobytes() if n <= PLACES else low[a + np.arange(PLACES) * n // PLACES].tobytes()
-        for a, n in zip(first.tolist(), sizes.tolist())
-    ]
+    compared = [low[a : a + n].tobytes() for a, n in zip(first.tolist(), sizes.tolist())]
     return line[first].astype(np.int32), leaf.view(np.int64), whole[kept].view(np.int64), compared
 
 

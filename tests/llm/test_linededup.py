@@ -22,6 +22,16 @@ def test_templates_are_kept_in_their_first_document_only(spark):
     assert all(found[i] == given[i][2:] for i in range(6, 11))
 
 
+def test_long_lines_are_compared_in_all_words(spark):
+    line = [chr(97 + i % 26) + chr(97 + i // 26) for i in range(200)]
+    spread = [i * 200 // 48 for i in range(48)]
+    few, many = set(spread[4:40:3]), set(sorted(set(range(4, 200)) - set(spread))[::2])
+    texts = [" ".join("new" if i in changed else word for i, word in enumerate(line)) for changed in ((), few, many)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in linededup.drop_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "", 2: texts[2]}
+
+
 def test_templates_do_not_depend_on_batches():
     random = np.random.default_rng(3)
     signs = random.integers(0, 3, (200, 5), dtype=np.uint8)
