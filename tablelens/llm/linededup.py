@@ -1,9 +1,10 @@
 """Drop lines that repeat across documents, found with a log-template tree of fixed depth.
 
 The tree's first level is a line's number of words and the next are its leading words, where words
-with digits count as variable fields. Lines in the same leaf that agree in at least four fifths of
-their words share a template, whose other words are variable fields too. Of a template that recurs in
-several documents, only the first document keeps its lines.
+with digits count as variable fields. Lines in the same leaf share a template when at least four fifths
+of their words are fixed words that agree, some of them after the leading ones. Lines with too few fixed
+words for that, such as rows of numbers, are repeated only when all their words are equal. Of a template
+that recurs in several documents, only the first document keeps its lines.
 """
 
 from __future__ import annotations
@@ -23,31 +24,42 @@ DEPTH = 4
 #: Shorter lines recur by chance and are kept.
 SHORTEST = 5
 SIMILAR = 0.8
+#: Fixed words that lines of a template share after the leading ones, which the leaf has in common anyway.
+BEYOND = 4
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 _ORDER = np.random.default_rng(9).integers(1, 2**63, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def parse(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """Number, leaf, hash and words (a byte each) of the lines of a text with enough words."""
+def parse(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes | None]]:
+    """Number, leaf, hash and words of the lines of a text with enough words.
+
+    Words are a byte each, 0 for variable fields. Lines that can only be compared as a whole have None.
+    """
     data = np.frombuffer(utf8(text), dtype=np.uint8)
     starts, ends = word_spans(data)
     if starts.size < SHORTEST:
         return np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64), []
     words = word_hashes(data, starts, ends)
     digits = np.append(0, np.cumsum(_DIGIT[data]))
-    words[digits[ends] > digits[starts]] = 0
+    fixed = digits[ends] == digits[starts]
     line = np.searchsorted(np.flatnonzero(data == 10), starts)
     first = np.flatnonzero(np.diff(line, prepend=-1))
     sizes = np.diff(first, append=line.size)
     place = np.arange(line.size) - np.repeat(first, sizes)
     whole = mix(np.add.reduceat(words * _ORDER[place & 1023], first) + sizes.astype(np.uint64))
+    enough = np.add.reduceat(fixed.astype(int), first) / sizes >= SIMILAR
+    enough &= np.add.reduceat((fixed & (place >= DEPTH)).astype(int), first) >= BEYOND
     kept = sizes >= SHORTEST
-    first, sizes = first[kept], sizes[kept]
+    first, sizes, enough = first[kept], sizes[kept], enough[kept]
     leaf = sizes.astype(np.uint64)
     for i in range(DEPTH):
-        leaf = mix(leaf + words[first + i])
-    low = words.astype(np.uint8)
-    compared = [low[a : a + n].tobytes() for a, n in zip(first.tolist(), sizes.tolist())]
+        at = np.minimum(first + i, words.size - 1)
+        leaf = mix(leaf + np.where(fixed[at], words[at], np.uint64(0)))
+    low = np.where(fixed, words % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8)
+    compared = [
+        low[a : a + n].tobytes() if several else None
+        for a, n, several in zip(first.tolist(), sizes.tolist(), enough.tolist())
+    ]
     return line[first].astype(np.int32), leaf.view(np.int64), whole[kept].view(np.int64), compared
 
 
@@ -71,7 +83,8 @@ def _templates(words: np.ndarray, known: int = 0) -> np.ndarray:
     template, left, tried = np.arange(len(words)), np.arange(known, len(words)), 0
     while left.size:
         start = tried if tried < known else left[0]
-        same = (words[left] == words[start]).mean(axis=1) >= SIMILAR
+        agree = (words[left] == words[start]) & (words[start] != 0)
+        same = (agree.mean(axis=1) >= SIMILAR) & (agree[:, DEPTH:].sum(axis=1) >= BEYOND) | (left == start)
         template[left[same]] = start
         left, tried = left[~same], tried + 1
     return template
@@ -107,11 +120,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         _lines, "doc_id long, line_no int, leaf long, line long, words binary"
     )
     lines = lines.checkpoint()
-    distinct = lines.groupBy("leaf", "line").agg(
+    distinct = lines.where("words is not null").groupBy("leaf", "line").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("words").alias("words")
     )
     by_leaf = distinct.repartition("leaf").sortWithinPartitions("leaf", "low", "line")
     recurring = by_leaf.mapInPandas(_recurring, "line long, low long")
+    equal = lines.where("words is null").groupBy("line").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    recurring = recurring.union(equal.where("high > low").select("line", "low"))
     return lines.select("doc_id", "line_no", "line").join(recurring, "line").where("doc_id > low").select("doc_id", "line_no")
 
 

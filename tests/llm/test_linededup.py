@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 
 from tablelens.llm import linededup
 
@@ -32,9 +33,22 @@ def test_long_lines_are_compared_in_all_words(spark):
     assert found == {0: texts[0], 1: "", 2: texts[2]}
 
 
-def test_templates_do_not_depend_on_batches():
+def test_lines_with_few_fixed_words_are_repeated_only_when_equal(spark):
+    texts = [
+        "2021 14.2 15.1 13.9 16.0\nHe was born in Paris.\nTotal of 7 and 12 in May",
+        "2022 11.8 15.1 12.4 17.3\nHe was born in London.\nTotal of 9 and 31 in May",
+        "2021 14.2 15.1 13.9 16.0\nHe was born in Paris.\nTotal of 9 and 12 in May",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in linededup.drop_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: "Total of 9 and 12 in May"}
+
+
+@pytest.mark.parametrize("width, most", [(5, 1.0), (12, 0.15)])
+def test_templates_do_not_depend_on_batches(width, most):
     random = np.random.default_rng(3)
-    signs = random.integers(0, 3, (200, 5), dtype=np.uint8)
+    signs = random.integers(0, 3, (200, width), dtype=np.uint8)
+    signs[random.random(signs.shape) >= most] = 1
     rows = pd.DataFrame({"leaf": np.sort(random.integers(0, 6, 200)), "line": np.arange(200), "low": np.arange(200) // 2})
     rows["high"], rows["words"] = rows["low"] + random.integers(0, 2, 200), [s.tobytes() for s in signs]
     whole = pd.concat(linededup._recurring(iter([rows])))
@@ -42,6 +56,7 @@ def test_templates_do_not_depend_on_batches():
         parts = (rows[i : i + size] for i in range(0, 200, size))
         assert pd.concat(linededup._recurring(parts)).values.tolist() == whole.values.tolist()
     assert 50 < len(whole) < 200
+    assert width == 5 or len(whole) > (rows['high'] > rows['low']).sum()
 
 
 def test_odd_rows(odd_docs, no_docs):
