@@ -4,7 +4,8 @@ The tree's first level is a line's number of words and the next are its leading
 with digits count as variable fields. Lines in the same leaf share a template when at least four fifths
 of their words are fixed words that agree, some of them after the leading ones. Lines with too few fixed
 words for that, such as rows of numbers, are repeated only when all their words are equal. Of a template
-that recurs in several documents, only the first document keeps its lines.
+that recurs in several documents, only the first document keeps its lines. Lines of a few words recur by
+chance too, so they count as repeated only when many documents have them.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from tablelens.session import shared_dir
 
 #: Leading words that lead to a leaf.
 DEPTH = 4
-#: Shorter lines recur by chance and are kept.
-SHORTEST = 5
+#: Lines of fewer words than ``SHORT`` are repeated when at least ``MANY`` documents have them.
+SHORT, MANY = 5, 10
 SIMILAR = 0.8
 #: Fixed words that lines of a template share after the leading ones, which the leaf has in common anyway.
 BEYOND = 4
@@ -30,15 +31,15 @@ _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 _ORDER = np.random.default_rng(9).integers(1, 2**63, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def parse(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes | None]]:
-    """Number, leaf, hash and words of the lines of a text with enough words.
+def parse(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes | None]]:
+    """Number, size, leaf, hash and words of the lines of a text that have words.
 
     Words are a byte each, 0 for variable fields. Lines that can only be compared as a whole have None.
     """
     data = np.frombuffer(utf8(text), dtype=np.uint8)
     starts, ends = word_spans(data)
-    if starts.size < SHORTEST:
-        return np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64), []
+    if not starts.size:
+        return np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64), []
     words = word_hashes(data, starts, ends)
     digits = np.append(0, np.cumsum(_DIGIT[data]))
     fixed = digits[ends] == digits[starts]
@@ -49,8 +50,6 @@ def parse(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[by
     whole = mix(np.add.reduceat(words * _ORDER[place & 1023], first) + sizes.astype(np.uint64))
     enough = np.add.reduceat(fixed.astype(int), first) / sizes >= SIMILAR
     enough &= np.add.reduceat((fixed & (place >= DEPTH)).astype(int), first) >= BEYOND
-    kept = sizes >= SHORTEST
-    first, sizes, enough = first[kept], sizes[kept], enough[kept]
     leaf = sizes.astype(np.uint64)
     for i in range(DEPTH):
         at = np.minimum(first + i, words.size - 1)
@@ -60,20 +59,21 @@ def parse(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[by
         low[a : a + n].tobytes() if several else None
         for a, n, several in zip(first.tolist(), sizes.tolist(), enough.tolist())
     ]
-    return line[first].astype(np.int32), leaf.view(np.int64), whole[kept].view(np.int64), compared
+    return line[first].astype(np.int32), sizes.astype(np.int32), leaf.view(np.int64), whole.view(np.int64), compared
 
 
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         parsed = [parse(text) for text in batch["text"]]
-        sizes = [len(p[3]) for p in parsed]
+        sizes = [len(p[4]) for p in parsed]
         yield pd.DataFrame(
             {
                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
                 "line_no": np.concatenate([p[0] for p in parsed]),
-                "leaf": np.concatenate([p[1] for p in parsed]),
-                "line": np.concatenate([p[2] for p in parsed]),
-                "words": [w for p in parsed for w in p[3]],
+                "size": np.concatenate([p[1] for p in parsed]),
+                "leaf": np.concatenate([p[2] for p in parsed]),
+                "line": np.concatenate([p[3] for p in parsed]),
+                "words": [w for p in parsed for w in p[4]],
             }
         )
 
@@ -114,10 +114,10 @@ def _recurring(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no)`` of every line that an earlier document has too, lines counted from 0."""
+    """``(doc_id, line_no)`` of every repeated line that an earlier document has too, lines counted from 0."""
     shared_dir(docs.sparkSession)
     lines = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
-        _lines, "doc_id long, line_no int, leaf long, line long, words binary"
+        _lines, "doc_id long, line_no int, size int, leaf long, line long, words binary"
     )
     lines = lines.checkpoint()
     distinct = lines.where("words is not null").groupBy("leaf", "line").agg(
@@ -125,8 +125,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     by_leaf = distinct.repartition("leaf").sortWithinPartitions("leaf", "low", "line")
     recurring = by_leaf.mapInPandas(_recurring, "line long, low long")
-    equal = lines.where("words is null").groupBy("line").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    recurring = recurring.union(equal.where("high > low").select("line", "low"))
+    equal = lines.where("words is null").select("line", "size", "doc_id").distinct()
+    equal = equal.groupBy("line", "size").agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("documents"))
+    repeated = F.col("documents") >= F.when(F.col("size") < SHORT, MANY).otherwise(2)
+    recurring = recurring.union(equal.where(repeated).select("line", "low"))
     return lines.select("doc_id", "line_no", "line").join(recurring, "line").where("doc_id > low").select("doc_id", "line_no")
 
 

@@ -44,6 +44,14 @@ def test_lines_with_few_fixed_words_are_repeated_only_when_equal(spark):
     assert found == {0: texts[0], 1: texts[1], 2: "Total of 9 and 12 in May"}
 
 
+def test_short_lines_are_repeated_when_many_documents_have_them(spark):
+    rows = [(i, "All rights reserved.\nYes.\nYes.") for i in range(9)]
+    rows += [(i, "All rights reserved.\nWhy?") for i in range(9, 14)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in linededup.drop_repeated_lines(docs).collect()}
+    assert found == {i: text if i == 0 else text.partition("\n")[2] for i, text in rows}
+
+
 @pytest.mark.parametrize("width, most", [(5, 1.0), (12, 0.15)])
 def test_templates_do_not_depend_on_batches(width, most):
     random = np.random.default_rng(3)
