@@ -2,7 +2,7 @@
 
 The chance that one document is preferred over another is the logistic function of the difference of
 their scores, and a score is a weighted sum of the text's features. The cut between good and poor is
-a quantile of the scores.
+a quantile of the scores of all documents.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.sampling import per_class
 from tablelens.llm.text import utf8, word_hashes, word_spans
+from tablelens.session import shared_dir
 
 #: Score of a document that lies exactly at the cut.
 CUT_SCORE = 0.3
@@ -69,8 +70,8 @@ def fit(
     """Fit on pairs drawn from about ``rows_per_class`` documents of each label.
 
     ``labels(doc_id, quality)`` marks preferred documents 1 and others 0; null labels are left out.
-    ``poor`` is the quantile of scores below which a document counts as poor; without it, the share of
-    label 0 among all given labels.
+    ``poor`` is the quantile of the scores of all ``docs`` below which a document counts as poor; without
+    it, the share of label 0 among all given labels.
     """
     labels = labels.where("quality in (0, 1)").select("doc_id", "quality")
     share = labels.agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
@@ -102,15 +103,29 @@ def fit(
         slope = 1e-3 * model.weights - doubt @ difference / doubt.size
         speed += slope**2
         model.weights -= 0.1 * slope / np.sqrt(speed)
-    # Each label stands for its share of all documents, however many the sample has of it.
-    weight = np.where(quality == 1, (1 - share) / good.size, share / bad.size)
-    raw = model.raw(rows)
-    up = np.argsort(raw, kind="stable")
-    place = int(np.searchsorted(weight[up].cumsum(), (share if poor is None else poor) + 1e-9, side="right"))
-    model.cut = float(raw[up][max(0, place - 1) : place + 1].mean())
+    model.cut = _cut(docs, model, share if poor is None else poor)
     return model
 
 
+def _cut(docs: DataFrame, model: QualityModel, poor: float) -> float:
+    """The middle between the last of the ``poor`` share of documents, in order of raw score, and the next score."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = np.array([features(text) for text in batch["text"]]).reshape(len(batch), -1)
+            yield pd.DataFrame({"raw": model.raw(rows)})
+
+    shared_dir(docs.sparkSession)
+    raw = docs.select("text").mapInPandas(run, "raw double").checkpoint()
+    near = raw.agg(F.percentile_approx("raw", float(poor), 10_000)).first()[0]
+    value = F.col("raw")
+    upto, below, above = raw.agg(
+        F.avg((value <= near).cast("int")), F.max(F.when(value < near, value)), F.min(F.when(value > near, value))
+    ).first()
+    other = above if upto <= poor + 1e-9 else below
+    return near if other is None else (near + other) / 2
+
+
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score)`` for every row of ``docs(doc_id, text)``; a null text counts as empty."""
 

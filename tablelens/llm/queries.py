@@ -58,7 +58,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from four of five folds of the labels; ``held_out`` marks the fifth."""
     docs, held_out = _table(spark, root, "documents"), _fold(5) == 0
-    model = quality.fit(docs, _table(spark, root, "labels").where(~held_out))
+    model = quality.fit(docs.where(~held_out), _table(spark, root, "labels").where(~held_out))
     predicted = (F.col("score") >= quality.CUT_SCORE).cast("int")
     return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 

@@ -38,6 +38,13 @@ def test_held_out_quality(spark, sf001, documents):
     assert found.agg(F.avg(right.cast("int"))).first()[0] > 0.93
 
 
+def test_quality_cut_covers_all_documents(spark, sf001, documents):
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
+    model = quality.fit(documents, labels, rows_per_class=40, pairs=20_000, poor=0.3)
+    poor = quality.score(documents, model).agg(F.avg((F.col("score") < quality.CUT_SCORE).cast("int"))).first()[0]
+    assert abs(poor - 0.3) <= 0.002
+
+
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1), (2, 1), (5, 0), (7, 0), (6, None)], "doc_id long, quality int")
     model = quality.fit(odd_docs, labels, pairs=2000)
