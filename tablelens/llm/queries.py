@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import language, licences, linededup, mixing, packing, quality, simhash, topk, urls
+from tablelens.llm import language, licences, linededup, mixing, packing, quality, simhash, topk, urls, whitening
 
 #: Hosts and paths whose pages are known to be wanted or not.
 URL_RULES = {
@@ -83,3 +83,14 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, root, "documents"), shingle=3, max_bits=3)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first eight whitened components of every embedding, on components times 1024 moved up by 100,000."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    moved = F.transform("embedding", lambda x: F.try_add(F.floor(F.lit(1024.0) * x.cast("double")), F.lit(100_000)))
+    vectors = _table(spark, root, "embeddings").where(finite).select(F.col("vec_id").alias("id"), moved.alias("vector"))
+    deviation = F.col("deviation").try_cast("long").alias("deviation")
+    return whitening.whiten(vectors, k=8).select(
+        F.col("id").alias("vec_id"), "component", "n", deviation, "whitened", "explained", "identity_error"
+    )
