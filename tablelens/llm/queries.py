@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import language, licences, linededup, mixing, packing, quality, simhash, topk, urls, whitening
+from tablelens.llm import language, licences, linededup, mixing, packing, quality, repeats, simhash, topk, urls, whitening
 
 #: Hosts and paths whose pages are known to be wanted or not.
 URL_RULES = {
@@ -94,3 +94,16 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return whitening.whiten(vectors, k=8).select(
         F.col("id").alias("vec_id"), "component", "n", deviation, "whitened", "explained", "identity_error"
     )
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses when strings of 50 bytes that an earlier one has are cut out."""
+    found = repeats.cut_repeats(_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
