@@ -21,18 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.text import mix, utf8
-from tablelens.session import shared_dir
 
 LENGTH = 50
 _GRAM = 16
-#: Windows per piece at most, a bit of a mask each.
-_MOST = 32
+#: Windows per piece at most, a bit of a mask each. Only text that repeats itself has more with the same smallest hash.
+_MOST = 60
 #: Bytes cut into pieces at a time, so that the working arrays stay small for a very long text.
 _BLOCK = 1 << 20
 #: Buckets with more different pieces are divided by the hash of each window.
 GROUP = 100_000
-#: Pieces per task.
-_SHARD = 100_000
+#: A task divides its buckets among so many families, a power of two, one after another, which bounds its memory.
+_FAMILIES = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,11 +84,11 @@ def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         bucket, piece, doc = (batch[c].to_numpy() for c in ("bucket", "piece", "doc_id"))
         begins = np.append(True, (bucket[1:] != bucket[:-1]) | (piece[1:] != piece[:-1]))
-        first = np.flatnonzero(begins)
+        first, shared = np.flatnonzero(begins), np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
         whole = doc > np.repeat(doc[first], np.diff(first, append=doc.size))
-        near = bucket[first][1:] == bucket[first][:-1]
-        kept = whole.copy()
-        kept[first] = np.append(True, near) | np.append(near, True)
+        several = np.minimum.reduceat(doc, shared) < np.maximum.reduceat(doc, shared)
+        several[[0, -1]] = True
+        kept = whole | begins & np.repeat(several, np.diff(shared, append=doc.size))
         yield pd.DataFrame({"doc_id": doc, "piece": piece, "bucket": bucket, "whole": whole})[kept]
 
 
@@ -98,11 +97,13 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+            if wanted is None:
+                continue
             data, divided = utf8(text), {w["piece"]: w["divided"] for w in wanted}
-            start, count, bucket, piece = pieces(data)
-            piece, first = np.unique(piece, return_index=True)
-            first = first[np.isin(piece, list(divided))]
-            for at, n, key, name in zip(start[first].tolist(), count[first].tolist(), bucket[first].tolist(), piece[np.isin(piece, list(divided))].tolist()):
+            columns = pieces(data)
+            first = np.unique(columns[-1], return_index=True)[1]
+            first = first[np.isin(columns[-1][first], np.fromiter(divided, np.int64, len(divided)))]
+            for at, n, key, name in zip(*(column[first].tolist() for column in columns)):
                 if divided[name]:
                     rows += [(None, doc, name, i, data[at + i : at + i + LENGTH]) for i in range(n)]
                 else:
@@ -140,9 +141,11 @@ class Family:
 
 
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A mask per piece of its windows that an earlier document has; pieces come in order of document."""
-    family = Family()
-    for batch in batches:
+    """A mask per piece of its windows that an earlier document has; pieces come in order of slice and document."""
+    family, current = Family(), None
+    for batch in (part for whole in batches for _, part in whole.groupby("slice")):
+        if current != batch["slice"].iloc[0]:
+            family, current = Family(), batch["slice"].iloc[0]
         sizes = batch["text"].str.len().to_numpy()
         counts = sizes - LENGTH + 1
         inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -191,21 +194,24 @@ def cut_repeats(docs: DataFrame, group: int = GROUP) -> DataFrame:
     by their whole texts, not by what is left of them. A null text is empty. Rows with the same doc_id don't
     repeat each other, and those without one neither repeat nor are repeated.
     """
-    shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    named = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     order = ["bucket", "piece", "doc_id"]
-    hashes = named.mapInPandas(_hashes, "bucket long, piece long, doc_id long")
+    hashes = docs.where("doc_id is not null").mapInPandas(_hashes, "bucket long, piece long, doc_id long")
     hashes = hashes.repartitionByRange(*order).sortWithinPartitions(*order)
-    alike = hashes.mapInPandas(_alike, "doc_id long, piece long, bucket long, whole boolean").checkpoint()
+    alike = hashes.mapInPandas(_alike, "doc_id long, piece long, bucket long, whole boolean")
 
-    first = alike.where("not whole")
+    # Both joins keep all documents, so that their texts are shuffled once for the two.
+    first = alike.where("not whole").select("doc_id", "piece", "bucket")
     large = first.groupBy("bucket").count().where(F.col("count") > group).select("bucket", F.lit(True).alias("divided"))
-    wanted = first.join(large, "bucket", "left").select("doc_id", F.struct("piece", F.coalesce("divided", F.lit(False)).alias("divided")).alias("want"))
+    wanted = first.join(large, "bucket", "left").select(
+        "doc_id", F.struct("piece", F.coalesce("divided", F.lit(False)).alias("divided")).alias("want")
+    )
     wanted = wanted.groupBy("doc_id").agg(F.collect_list("want").alias("wanted"))
-    texts = named.join(wanted, "doc_id").mapInPandas(_texts, "bucket long, doc_id long, piece long, first long, text binary")
-    shards = first.count() // _SHARD + 1
-    texts = texts.repartition(shards, F.coalesce("bucket", F.xxhash64("text"))).sortWithinPartitions("doc_id")
+    texts = docs.join(wanted, "doc_id", "left").mapInPandas(
+        _texts, "bucket long, doc_id long, piece long, first long, text binary"
+    )
+    texts = texts.withColumn("bucket", F.coalesce("bucket", F.xxhash64("text"))).repartition("bucket")
+    texts = texts.withColumn("slice", F.col("bucket").bitwiseAND(_FAMILIES - 1)).sortWithinPartitions("slice", "doc_id")
     masks = texts.mapInPandas(_repeated, "doc_id long, piece long, mask long")
 
     masks = masks.union(alike.where("whole").select("doc_id", "piece", F.lit(-1).cast("long")))

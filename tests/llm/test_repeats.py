@@ -50,7 +50,7 @@ def test_pieces_have_every_window_once_across_blocks(monkeypatch):
     monkeypatch.setattr(repeats, "_BLOCK", 700)
     for start, count, *_ in (whole, repeats.pieces(text)):
         assert np.array_equal(np.concatenate([np.arange(a, a + n) for a, n in zip(start, count)]), np.arange(4951))
-        assert count.max() <= 32
+        assert count.max() <= 60
 
 
 def test_levels_grow_geometrically():
