@@ -86,7 +86,7 @@ def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         begins = np.append(True, (bucket[1:] != bucket[:-1]) | (piece[1:] != piece[:-1]))
         first, shared = np.flatnonzero(begins), np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
         whole = doc > np.repeat(doc[first], np.diff(first, append=doc.size))
-        several = np.minimum.reduceat(doc, shared) < np.maximum.reduceat(doc, shared)
+        several = (np.minimum.reduceat(doc, shared) < np.maximum.reduceat(doc, shared)) & (np.add.reduceat(begins, shared, dtype=int) > 1)
         several[[0, -1]] = True
         kept = whole | begins & np.repeat(several, np.diff(shared, append=doc.size))
         yield pd.DataFrame({"doc_id": doc, "piece": piece, "bucket": bucket, "whole": whole})[kept]
