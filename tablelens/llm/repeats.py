@@ -14,6 +14,7 @@ are only as many levels as the logarithm of the number of batches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,52 +28,68 @@ _GRAM = 16
 #: Windows per piece at most, a bit of a mask each. Only text that repeats itself has more with the same smallest hash.
 _MOST = 60
 #: Bytes cut into pieces at a time, so that the working arrays stay small for a very long text.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 #: Buckets with more different pieces are divided by the hash of each window.
 GROUP = 100_000
 #: A task divides its buckets among so many families, a power of two, one after another, which bounds its memory.
 _FAMILIES = 16
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD = np.random.default_rng(50).integers(1, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _block_pieces(data: np.ndarray) -> tuple[np.ndarray, ...]:
+def _block_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, start, number of windows, bucket and hash of the pieces of texts that lie end to end."""
     words = np.ndarray((data.size - 7,), np.uint64, data, strides=(1,))
-    grams = mix(mix(words[:-8] * _ODD) + words[8:])
+    grams = mix(words[:-8] * _ODD[0] + words[8:] * _ODD[1])
     least, width = grams, 1
     while width < (span := LENGTH - _GRAM + 1):
         step = min(width, span - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    run = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    cuts = -(-np.diff(run, append=least.size) // _MOST)
+    ends = np.cumsum(sizes)
+    begins, stops = ends - sizes, ends - LENGTH + 1
+    change = np.flatnonzero(least[1:] != least[:-1]) + 1
+    run = np.unique(np.concatenate([change, begins, stops[stops < least.size]]))
+    length, text = np.diff(run, append=least.size), np.searchsorted(begins, run, "right") - 1
+    inside = run < stops[text]
+    run, length, text = run[inside], length[inside], text[inside]
+    cuts = -(-length // _MOST)
     part = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
     start = np.repeat(run, cuts) + part * _MOST
-    count = np.diff(start, append=least.size)
+    count = np.minimum(np.repeat(run + length, cuts) - start, _MOST)
     last, piece = start + count + LENGTH - 1 - _GRAM, count.astype(np.uint64)
-    for at in range(0, LENGTH + _MOST - 1, _GRAM):
-        piece = mix(piece * _ODD + grams[np.minimum(start + at, last)])
-    return start, count, least[start].view(np.int64), piece.view(np.int64)
+    for at, odd in zip(range(0, LENGTH + _MOST - 1, _GRAM), _ODD):
+        piece += grams[np.minimum(start + at, last)] * odd
+    text = np.repeat(text, cuts)
+    return text, start - begins[text], count, least[start].view(np.int64), mix(piece).view(np.int64)
 
 
-def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of windows, bucket and hash of the pieces that together have every window of a text once."""
-    data, found = np.frombuffer(text, dtype=np.uint8), [(np.empty(0, np.int64),) * 4]
-    for low in range(0, data.size - LENGTH + 1, _BLOCK):
-        start, *others = _block_pieces(data[low : low + _BLOCK + LENGTH - 1])
-        found.append((start + low, *others))
+def pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Place of the text, start, number of windows, bucket and hash of pieces, in order.
+
+    Together the pieces of a text have each of its windows once. They depend on the text alone.
+    """
+    found, held, room = [(np.empty(0, np.int64),) * 5], [], 0
+    blocks = (
+        (i, low, text[low : low + _BLOCK + LENGTH - 1])
+        for i, text in enumerate(texts)
+        for low in range(0, len(text) - LENGTH + 1, _BLOCK)
+    )
+    for block in chain(blocks, [None]):
+        if held and (block is None or room + len(block[2]) > 2 * _BLOCK):
+            place, low, data = zip(*held)
+            columns = _block_pieces(np.frombuffer(b"".join(data), np.uint8), np.array(list(map(len, data))))
+            found.append((np.array(place)[columns[0]], columns[1] + np.array(low)[columns[0]], *columns[2:]))
+            held, room = [], 0
+        if block:
+            held.append(block)
+            room += len(block[2])
     return tuple(map(np.concatenate, zip(*found)))
 
 
 def _hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Bucket and hash of the different pieces of every document."""
+    """Bucket and hash of the pieces of every document."""
     for batch in batches:
-        found = []
-        for text in batch["text"]:
-            _, _, bucket, piece = pieces(utf8(text))
-            piece, first = np.unique(piece, return_index=True)
-            found.append((bucket[first], piece))
-        sizes = [len(piece) for _, piece in found]
-        columns = {name: np.concatenate(values) for name, values in zip(("bucket", "piece"), zip(*found))}
-        yield pd.DataFrame(columns | {"doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes)})
+        place, _, _, bucket, piece = pieces([utf8(text) for text in batch["text"]])
+        yield pd.DataFrame({"bucket": bucket, "piece": piece, "doc_id": batch["doc_id"].to_numpy()[place]})
 
 
 def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,25 +103,34 @@ def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         begins = np.append(True, (bucket[1:] != bucket[:-1]) | (piece[1:] != piece[:-1]))
         first, shared = np.flatnonzero(begins), np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
         whole = doc > np.repeat(doc[first], np.diff(first, append=doc.size))
-        several = (np.minimum.reduceat(doc, shared) < np.maximum.reduceat(doc, shared)) & (np.add.reduceat(begins, shared, dtype=int) > 1)
+        several = np.minimum.reduceat(doc, shared) < np.maximum.reduceat(doc, shared)
+        several &= np.add.reduceat(begins, shared, dtype=int) > 1
         several[[0, -1]] = True
         kept = whole | begins & np.repeat(several, np.diff(shared, append=doc.size))
         yield pd.DataFrame({"doc_id": doc, "piece": piece, "bucket": bucket, "whole": whole})[kept]
 
 
+def _by_text(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Start, number of windows, bucket and hash of the pieces, for one text after another."""
+    place, *columns = pieces(texts)
+    bounds = np.searchsorted(place, np.arange(len(texts) + 1)).tolist()
+    for low, high in zip(bounds, bounds[1:]):
+        yield tuple(column[low:high] for column in columns)
+
+
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text of the wanted pieces of each document; those of divided buckets come as single windows."""
+    """The text of the pieces of each document to compare; those of divided buckets come as single windows."""
     for batch in batches:
-        rows = []
-        for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
-            if wanted is None:
-                continue
-            data, divided = utf8(text), {w["piece"]: w["divided"] for w in wanted}
-            columns = pieces(data)
-            first = np.unique(columns[-1], return_index=True)[1]
-            first = first[np.isin(columns[-1][first], np.fromiter(divided, np.int64, len(divided)))]
-            for at, n, key, name in zip(*(column[first].tolist() for column in columns)):
-                if divided[name]:
+        batch, rows = batch[batch["compare"].str.len() > 0], []
+        texts = [utf8(text) for text in batch["text"]]
+        for doc, data, compare, divided, columns in zip(
+            batch["doc_id"], texts, batch["compare"], batch["divided"], _by_text(texts)
+        ):
+            wanted = np.flatnonzero(np.isin(columns[-1], compare))
+            wanted = wanted[np.unique(columns[-1][wanted], return_index=True)[1]]
+            single = set(divided.tolist())
+            for at, n, key, name in zip(*(column[wanted].tolist() for column in columns)):
+                if name in single:
                     rows += [(None, doc, name, i, data[at + i : at + i + LENGTH]) for i in range(n)]
                 else:
                     rows.append((key, doc, name, 0, data[at : at + n + LENGTH - 1]))
@@ -158,12 +184,12 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "piece": batch["piece"], "mask": mask})[mask != 0]
 
 
-def _spans(text: bytes, marks: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the longest runs of bytes that repeated windows cover."""
-    start, count, _, piece = pieces(text)
-    hit = np.isin(piece, np.fromiter(marks, np.int64, len(marks)))
-    start, count = start[hit], count[hit]
-    mask = np.array([marks[name] for name in piece[hit].tolist()], dtype=np.int64)
+def _spans(pieces_of: tuple[np.ndarray, ...], names: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the longest runs of bytes that repeated windows cover, given masks for sorted piece names."""
+    start, count, _, piece = pieces_of
+    place = np.minimum(np.searchsorted(names, piece), names.size - 1)
+    hit = names[place] == piece
+    start, count, mask = start[hit], count[hit], masks[place[hit]]
     inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     window = (np.repeat(start, count) + inside)[np.repeat(mask, count) >> inside & 1 == 1]
     gap = np.flatnonzero(np.diff(window) > LENGTH)
@@ -172,18 +198,25 @@ def _spans(text: bytes, marks: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        texts, found = [utf8(text) for text in batch["text"]], {}
+        marks = [
+            [np.concatenate([np.empty(0, np.int64), *(v for v in values if v is not None)]) for values in ((whole, piece), (mask,))]
+            for whole, piece, mask in zip(batch["whole"], batch["piece"], batch["mask"])
+        ]
+        marked = [i for i, (names, _) in enumerate(marks) if names.size]
+        for i, columns in zip(marked, _by_text([texts[i] for i in marked])):
+            names, masks = marks[i]
+            masks = np.append(np.full(names.size - masks.size, -1), masks)
+            order = np.argsort(names, kind="stable")
+            first = np.flatnonzero(np.diff(names[order], prepend=~names[order[:1]]) != 0)
+            found[i] = _spans(columns, names[order][first], np.bitwise_or.reduceat(masks[order], first))
         rows = []
-        for doc, text, found in zip(batch["doc_id"], batch["text"], batch["marks"]):
-            data, marks = utf8(text), {}
-            for mark in found if found is not None else ():
-                marks[mark["piece"]] = marks.get(mark["piece"], 0) | mark["mask"]
-            starts, ends = _spans(data, marks) if marks else ([], [])
-            edges = [0, *(edge for span in zip(starts, ends) for edge in span), len(data)]
+        for i, (doc, data) in enumerate(zip(batch["doc_id"], texts)):
+            spans = list(zip(*(edge.tolist() for edge in found[i]))) if i in found else []
+            edges = [0, *chain(*spans), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            spans = [{"start": int(a), "end": int(b)} for a, b in zip(starts, ends)]
-            rows.append((doc, len(data), spans, kept))
-        frame = pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"])
-        yield frame.astype({"doc_id": "Int64"})
+            rows.append((doc, len(data), [{"start": a, "end": b} for a, b in spans], kept))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"]).astype({"doc_id": "Int64"})
 
 
 def cut_repeats(docs: DataFrame, group: int = GROUP) -> DataFrame:
@@ -200,21 +233,22 @@ def cut_repeats(docs: DataFrame, group: int = GROUP) -> DataFrame:
     hashes = hashes.repartitionByRange(*order).sortWithinPartitions(*order)
     alike = hashes.mapInPandas(_alike, "doc_id long, piece long, bucket long, whole boolean")
 
-    # Both joins keep all documents, so that their texts are shuffled once for the two.
-    first = alike.where("not whole").select("doc_id", "piece", "bucket")
-    large = first.groupBy("bucket").count().where(F.col("count") > group).select("bucket", F.lit(True).alias("divided"))
-    wanted = first.join(large, "bucket", "left").select(
-        "doc_id", F.struct("piece", F.coalesce("divided", F.lit(False)).alias("divided")).alias("want")
-    )
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list("want").alias("wanted"))
-    texts = docs.join(wanted, "doc_id", "left").mapInPandas(
-        _texts, "bucket long, doc_id long, piece long, first long, text binary"
+    # A row stands for over ``group`` different pieces of text, so the table is tiny beside the documents.
+    large = alike.where("not whole").groupBy("bucket").count().where(F.col("count") > group)
+    large = F.broadcast(large.select("bucket", F.lit(True).alias("large")))
+    # Texts, and the pieces known from their hashes, are shuffled once for both of the joins below.
+    known = alike.join(large, "bucket", "left").groupBy("doc_id").agg(
+        F.collect_list(F.when(~F.col("whole"), F.col("piece"))).alias("compare"),
+        F.collect_list(F.when(~F.col("whole") & F.col("large"), F.col("piece"))).alias("divided"),
+        F.collect_list(F.when(F.col("whole"), F.col("piece"))).alias("whole"),
     )
+    known = docs.join(known, "doc_id", "left")
+    texts = known.mapInPandas(_texts, "bucket long, doc_id long, piece long, first long, text binary")
     texts = texts.withColumn("bucket", F.coalesce("bucket", F.xxhash64("text"))).repartition("bucket")
     texts = texts.withColumn("slice", F.col("bucket").bitwiseAND(_FAMILIES - 1)).sortWithinPartitions("slice", "doc_id")
     masks = texts.mapInPandas(_repeated, "doc_id long, piece long, mask long")
-
-    masks = masks.union(alike.where("whole").select("doc_id", "piece", F.lit(-1).cast("long")))
-    marks = masks.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "mask")).alias("marks"))
-    found = docs.join(marks, "doc_id", "left")
+    masks = masks.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "mask")).alias("found"))
+    found = known.join(masks, "doc_id", "left").select(
+        "doc_id", "text", "compare", "divided", "whole", F.col("found.piece").alias("piece"), F.col("found.mask").alias("mask")
+    )
     return found.mapInPandas(_cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")

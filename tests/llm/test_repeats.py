@@ -46,9 +46,11 @@ def test_spans_match_brute_force(spark, group):
 
 def test_pieces_have_every_window_once_across_blocks(monkeypatch):
     text = np.random.default_rng(4).integers(97, 100, 5000, dtype=np.uint8).tobytes()
-    whole = repeats.pieces(text)
+    alone = repeats.pieces([text])
+    together = [column[repeats.pieces([b"short", text, b"x" * 60])[0] == 1] for column in repeats.pieces([b"short", text, b"x" * 60])]
+    assert all(np.array_equal(a, b) for a, b in zip(alone[1:], together[1:]))
     monkeypatch.setattr(repeats, "_BLOCK", 700)
-    for start, count, *_ in (whole, repeats.pieces(text)):
+    for _, start, count, *_ in (alone, repeats.pieces([text])):
         assert np.array_equal(np.concatenate([np.arange(a, a + n) for a, n in zip(start, count)]), np.arange(4951))
         assert count.max() <= 60
 
