@@ -11,8 +11,13 @@ NaN counts as missing, like null, in every statistic unless ``nan_as_null=False`
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +35,10 @@ from tablelens.functions.stats import (
 )
 
 CORRELATIONS_TYPE = "array<struct<other:string,corr:double>>"
+#: Per pair of columns: rows, sums, squares and product, and how often a value without a bound takes part.
+_SUMS = ["n", "sa", "sb", "saa", "sbb", "sab", "wild"]
+#: Share of the sum of squares below which a variance might be a rounding error.
+_CLOSE = 1e-9
 
 
 def _fields(df: DataFrame, columns: list[str] | None = None) -> list[T.StructField]:
@@ -239,16 +248,41 @@ def missing_values_by(df: DataFrame, key: str, *, nan_as_null: bool = True) -> D
     )
 
 
-def _value_pairs(df: DataFrame, fields: list[T.StructField], nan_as_null: bool) -> DataFrame:
-    """Every cell as ``(column_name, value)`` text, missing values as null."""
-    cells = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.when(~is_missing(col(f.name), f.dataType, nan_as_null), as_text(col(f.name), f.dataType)).alias("value"),
+def _countable(f: T.StructField, nan_as_null: bool) -> Column:
+    """A column's values in a type that it may share with others: whole numbers as long, fractions as double."""
+    value = present(col(f.name), f.dataType, nan_as_null)
+    if isinstance(f.dataType, T.IntegralType):
+        return value.cast("long")
+    if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+        return value.cast("double")
+    if isinstance(f.dataType, (T.AtomicType, T.NullType)) and f.dataType.typeName() != "variant":
+        return value
+    return as_text(value, f.dataType)
+
+
+def _distinct_counts(df: DataFrame, fields: list[T.StructField], nan_as_null: bool) -> DataFrame:
+    """``(column_name, values, missing, rows)`` per column.
+
+    Columns of one type are counted together as pairs of column and value, in their own type, so the
+    groups stay narrow. Each type reads only its own columns.
+    """
+    values = df.select(*(_countable(f, nan_as_null).alias(str(i)) for i, f in enumerate(fields)))
+    by_type: dict[T.DataType, list[int]] = {}
+    for i, f in enumerate(values.schema.fields):
+        by_type.setdefault(f.dataType, []).append(i)
+    counts = []
+    for places in by_type.values():
+        cells = [F.struct(F.lit(i).alias("place"), F.col(str(i)).alias("value")) for i in places]
+        groups = values.select(_inline(cells)).groupBy("place", "value").agg(F.count(F.lit(1)).alias("rows"))
+        counts.append(
+            groups.groupBy("place").agg(
+                F.count("value").alias("values"),
+                F.max(F.col("value").isNull().cast("int")).alias("missing"),
+                F.sum("rows").alias("rows"),
+            )
         )
-        for f in fields
-    ]
-    return df.select(_inline(cells))
+    names = F.array(*(F.lit(f.name) for f in fields))
+    return reduce(DataFrame.union, counts).select(F.get(names, F.col("place")).alias("column_name"), "values", "missing", "rows")
 
 
 def distinct_exact(
@@ -264,12 +298,10 @@ def distinct_exact(
     compared exactly. ``uniqueness_ratio`` is ``unique_values / rows`` to 4 decimals, 0 when empty.
     """
     fields = _fields(df, columns)
-    groups = _value_pairs(df, fields, nan_as_null).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    counted = groups.groupBy("column_name").agg(
-        (F.count("value") + (F.max(F.col("value").isNull().cast("int")) if count_null else F.lit(0)))
-        .cast("bigint")
-        .alias("unique_values"),
-        F.sum("_n").alias("_rows"),
+    counted = _distinct_counts(df, fields, nan_as_null).select(
+        "column_name",
+        (F.col("values") + (F.col("missing") if count_null else F.lit(0))).alias("unique_values"),
+        F.col("rows").alias("_rows"),
     )
     names = df.sparkSession.createDataFrame([(f.name, i) for i, f in enumerate(fields)], "column_name string, _pos int")
     return (
@@ -333,69 +365,81 @@ def distinct_approx(
     )
 
 
+def _pair_sums(df: DataFrame, means: list[float]) -> DataFrame:
+    """Sums over the rows where both columns of a pair are present, one row per pair of positions ``a < b``.
+
+    Tasks multiply blocks of rows with their masks of present values, which gives the sums of all pairs
+    at once for any number of columns. Values are taken from ``means``, which avoids cancellation.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b = np.triu_indices(len(means), 1)
+        total = None
+        for batch in batches:
+            x = np.stack([c.fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns], axis=1) - means
+            here = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns], axis=1).astype(float)
+            unbounded = ~np.isfinite(x)
+            x[unbounded | (here == 0)] = 0
+            squares, sums = (x * x).T @ here, x.T @ here
+            parts = (here.T @ here)[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], (x.T @ x)[a, b]
+            wild = unbounded.astype(float).T @ here if unbounded.any() else np.zeros_like(sums)
+            parts = np.stack([*parts, (wild + wild.T)[a, b]])
+            total = parts if total is None else total + parts
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a, b, *total)], ["a", "b", *_SUMS])
+
+    pairs = df.mapInArrow(run, "a long, b long, " + ", ".join(f"{name} double" for name in _SUMS))
+    return pairs.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
+def _close_pairs(df: DataFrame, pairs: list[tuple[int, int]]) -> dict[tuple[int, int], float | None]:
+    """Coefficients of single pairs from Spark's moment aggregates; None where a side has only one value."""
+    cells = [
+        F.struct(
+            F.lit(a).alias("a"), F.lit(b).alias("b"),
+            F.when(F.col(str(b)).isNotNull(), F.col(str(a))).alias("x"), F.when(F.col(str(a)).isNotNull(), F.col(str(b))).alias("y"),
+        )
+        for a, b in pairs
+    ]
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    corr = F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y"))
+    found = df.select(_inline(cells)).groupBy("a", "b").agg(F.when(varies, corr).alias("corr"))
+    return {(r["a"], r["b"]): r["corr"] for r in found.collect()}
+
+
 def _pair_correlations(
     df: DataFrame,
     fields: list[T.StructField],
     nan_as_null: bool,
     nulls: str,
     means: list[float | None] | None = None,
-) -> DataFrame:
-    """Per column pair index ``_pair``: the Pearson coefficient to 4 decimals as ``corr``.
-
-    Rows are grouped by their pattern of present values (a bitmask over the columns), collecting
-    count, sums, cross products, minimum and maximum of the values shifted by their column means.
-    A pair's statistics over the rows where both are present are the sums over the patterns that
-    contain both columns, computed on that small table. The scan is one narrow, code-generated
-    aggregate with as many groups as there are distinct patterns. The means (one small aggregate
-    first) keep the sums free of cancellation; minimum equal to maximum marks zero variance exactly.
+) -> dict[tuple[int, int], float | None]:
+    """The Pearson coefficient of each pair of positions in ``fields``, not rounded; ``means`` saves a scan.
+
+    A side whose values hardly differ where both are present might have one value only, which sums can't
+    tell; such pairs are looked at again.
     """
-    k = len(fields)
     values = [present(col(f.name), f.dataType, nan_as_null).cast("double") for f in fields]
     if nulls == "zero":
         values = [F.coalesce(v, F.lit(0.0)) for v in values]
+    rows = df.select(*(v.alias(str(i)) for i, v in enumerate(values)))
     if means is None or nulls == "zero":
-        row = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)]).first()
-        means = [row[f"m{i}"] for i in range(k)]
-    shifted = [v - F.lit(float(means[i] or 0.0)) for i, v in enumerate(values)]
-    mask = sum((F.when(v.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, v in enumerate(values)), F.lit(0)).cast("bigint")
-    rows = df.select(mask.alias("_mask"), *[x.alias(f"v{i}") for i, x in enumerate(shifted)])
-    v = [F.col(f"v{i}") for i in range(k)]
-    patterns = rows.groupBy("_mask").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(v[i]).alias(f"s{i}") for i in range(k)],
-        *[F.sum(v[i] * v[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)],
-        *[F.min(v[i]).alias(f"lo{i}") for i in range(k)],
-        *[F.max(v[i]).alias(f"hi{i}") for i in range(k)],
-    )
-    both = lambda i, j: (F.col("_mask").bitwiseAND(F.lit((1 << i) | (1 << j))) == F.lit((1 << i) | (1 << j)))
-    per_pair = patterns.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(p).alias("_pair"), both(i, j).alias("_both"), F.col("n").alias("n"),
-                        F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"), F.col(f"p{i}_{i}").alias("saa"),
-                        F.col(f"p{j}_{j}").alias("sbb"), F.col(f"p{i}_{j}").alias("sab"),
-                        F.col(f"lo{i}").alias("loa"), F.col(f"hi{i}").alias("hia"),
-                        F.col(f"lo{j}").alias("lob"), F.col(f"hi{j}").alias("hib"),
-                    )
-                    for p, (i, j) in enumerate(combinations(range(k), 2))
-                ]
-            )
-        )
-    ).where("_both")
-    t = per_pair.groupBy("_pair").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"), F.sum("saa").alias("saa"),
-        F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
-        (F.min("loa") == F.max("hia")).alias("const_a"), (F.min("lob") == F.max("hib")).alias("const_b"),
-    )
-    n = F.col("n").cast("double")
-    var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
-    var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    defined = (F.col("n") >= 2) & ~F.col("const_a") & ~F.col("const_b") & (var_a > 0) & (var_b > 0)
-    corr = F.least(F.greatest(cov / F.sqrt(var_a * var_b), F.lit(-1.0)), F.lit(1.0))
-    return t.select("_pair", F.when(defined, F.round(corr, 4)).alias("corr"))
+        means = list(rows.agg(*(F.avg(str(i)) for i in range(len(fields)))).first())
+    means = [m if m is not None and math.isfinite(m) else 0.0 for m in means]
+    t = _pair_sums(rows, means).where("n >= 2").toPandas()
+    n, pairs = t["n"].to_numpy(), list(zip(t["a"].tolist(), t["b"].tolist()))
+    var_a, var_b = t["saa"] - t["sa"] ** 2 / n, t["sbb"] - t["sb"] ** 2 / n
+    close = (var_a <= _CLOSE * t["saa"]) | (var_b <= _CLOSE * t["sbb"])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        corr = ((t["sab"] - t["sa"] * t["sb"] / n) / np.sqrt(var_a * var_b)).clip(-1, 1)
+    found = dict(zip(pairs, corr.where(t["wild"] == 0).tolist()))
+    again = [pair for pair, near, wild in zip(pairs, close, t["wild"]) if near and not wild]
+    # A side of zeros only, seen from its mean, has one value.
+    constant = dict(zip(pairs, (t["saa"] == 0) | (t["sbb"] == 0)))
+    found |= {pair: None for pair in again if constant[pair]}
+    if again := [pair for pair in again if not constant[pair]]:
+        found |= _close_pairs(rows, again)
+    return found
 
 
 def correlations(
@@ -409,20 +453,17 @@ def correlations(
 
     ``corr`` uses the rows where both values are present (``nulls='zero'`` reads missing as 0
     instead), is rounded to 4 decimals, and is null when fewer than 2 rows remain or either side has
-    zero variance.
+    zero variance. It is NaN where a value is infinite, or NaN without ``nan_as_null``.
     """
     names = columns if columns is not None else numeric_columns(df)
     fields = _fields(df, names)
     pairs = list(combinations(range(len(fields)), 2))
-    schema = "_pair int, col_a string, col_b string, pair string"
-    spark = df.sparkSession
-    if not pairs:
-        return spark.createDataFrame([], "col_a string, col_b string, pair string, corr double")
-    labels = spark.createDataFrame(
-        [(p, fields[i].name, fields[j].name, f"{fields[i].name}_vs_{fields[j].name}") for p, (i, j) in enumerate(pairs)], schema
-    )
-    corr = _pair_correlations(df, fields, nan_as_null, nulls)
-    return labels.join(F.broadcast(corr), "_pair", "left").orderBy("_pair").select("col_a", "col_b", "pair", "corr")
+    found = _pair_correlations(df, fields, nan_as_null, nulls) if pairs else {}
+    rows = [
+        (fields[i].name, fields[j].name, f"{fields[i].name}_vs_{fields[j].name}", found.get((i, j))) for i, j in pairs
+    ]
+    table = df.sparkSession.createDataFrame(rows, "col_a string, col_b string, pair string, corr double")
+    return table.withColumn("corr", F.round("corr", 4))
 
 
 def correlations_by(df: DataFrame, key: str, columns: list[str], *, nan_as_null: bool = True) -> DataFrame:
@@ -489,7 +530,7 @@ def profile_report(
     ``method`` picks exact distinct counts, HyperLogLog++ estimates (``'approx'``), or ``'auto'``,
     which estimates above ``approx_threshold`` rows. The work is three aggregates: one row of counts,
     missing values and numeric summaries (its row count decides ``auto`` and its means shift the
-    correlation sums), one narrow aggregate for all correlations, and the distinct counts. The
+    correlation sums), one pass of matrix products for all correlations, and the distinct counts. The
     report, one row per column, is assembled from those aggregated values.
     """
     if method not in ("exact", "approx", "auto"):
@@ -512,11 +553,8 @@ def profile_report(
     else:
         unique = {r.column_name: r.unique_values for r in distinct_exact(df, nan_as_null=nan_as_null).collect()}
     pairs = list(combinations(range(len(num_fields)), 2))
-    corr: dict[tuple[int, int], float | None] = {}
-    if pairs:
-        means = [stats[f"_n_mean_{n}"] for n in range(len(num_fields))]
-        found = {r["_pair"]: r["corr"] for r in _pair_correlations(df, num_fields, nan_as_null, "pairwise", means).collect()}
-        corr = {pair: found.get(p) for p, pair in enumerate(pairs)}
+    means = [stats[f"_n_mean_{n}"] for n in range(len(num_fields))]
+    corr = _pair_correlations(df, num_fields, nan_as_null, "pairwise", means) if pairs else {}
     out = []
     for i, f in enumerate(fields):
         nulls = stats[f"_null_{i}"]
@@ -526,7 +564,7 @@ def profile_report(
         if i in numeric:
             n = numeric.index(i)
             entry += [stats[f"_n_{s}_{n}"] for s in ("min", "max", "mean", "std")]
-            entry.append([(fields[numeric[m]].name, corr[(min(n, m), max(n, m))]) for m in range(len(numeric)) if m != n])
+            entry.append([(fields[numeric[m]].name, corr.get((min(n, m), max(n, m)))) for m in range(len(numeric)) if m != n])
         else:
             entry += [None, None, None, None, None]
         if with_method:
@@ -539,8 +577,13 @@ def profile_report(
     )
     report = spark.createDataFrame(out, schema)
     # Percentages and ratios are rounded by Spark, so every report rounds the same way.
-    return report.withColumn("null_percentage", percentage(F.col("null_count"), F.col("num_rows"))).withColumn(
-        "uniqueness_ratio", F.coalesce(ratio(F.col("unique_values"), F.col("num_rows"), 4), F.lit(0.0))
+    rounded = F.transform("correlations", lambda c: F.struct(c["other"].alias("other"), F.round(c["corr"], 4).alias("corr")))
+    return report.withColumns(
+        {
+            "null_percentage": percentage(F.col("null_count"), F.col("num_rows")),
+            "uniqueness_ratio": F.coalesce(ratio(F.col("unique_values"), F.col("num_rows"), 4), F.lit(0.0)),
+            "correlations": rounded,
+        }
     )
 
 

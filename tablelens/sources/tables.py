@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablelens.session import path_exists
-
 SCHEMAS: dict[str, str] = {
     "cluster_configs": "config_name string, num_cores int, memory string, executors int, suite string",
     "datasets": "dataset_id bigint, title string, kind string, owner_id bigint, file_id bigint, "
@@ -46,8 +44,11 @@ AS_STORED = {"observations"}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a landing-zone table, with its declared schema unless it is read as stored."""
-    reader = spark.read
+    """Read a landing-zone table, with its declared schema unless it is read as stored.
+
+    A table read as stored has the columns of all its files; a column that some files lack is null there.
+    """
+    reader = spark.read.option("mergeSchema", name in AS_STORED)
     if name in SCHEMAS and name not in AS_STORED:
         reader = reader.schema(schema_of(name))
     return reader.parquet(table_path(root, name))
@@ -60,8 +61,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     when it is a single file, the root folder is watched for files of that name.
     """
     path = table_path(root, name)
-    stored = name in AS_STORED and path_exists(spark, path)
-    reader = spark.readStream.schema(read_table(spark, root, name).schema if stored else schema_of(name))
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):

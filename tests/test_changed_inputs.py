@@ -10,6 +10,7 @@ from tablelens.functions.dates import parse_date_text
 from tablelens.operators import models, uploads
 from tablelens.plans import landing, models as fits, observations
 from tablelens.sources import delimited, json_bodies
+from tablelens.streaming import jobs as streaming
 
 
 def test_reports_show_added_columns_and_changed_types(spark, sf001, scratch):
@@ -26,6 +27,19 @@ def test_reports_show_added_columns_and_changed_types(spark, sf001, scratch):
         assert "added" in {r.column_name for r in report(spark, scratch).collect()}
 
 
+def test_reports_show_columns_that_only_some_files_have(spark, sf001, scratch):
+    rows = spark.read.parquet(os.path.join(sf001, "observations.parquet")).limit(40).coalesce(1)
+    path = f"{scratch}/observations.parquet"
+    rows.drop("note").write.parquet(path)
+    rows.withColumn("added", F.lit(1.5)).write.mode("append").parquet(path)
+    columns = {*rows.columns, "added"}
+    assert observations.dataset_size(spark, scratch).first().num_columns == len(columns)
+    missing = {r.column_name: r.null_count for r in observations.missing_values(spark, scratch).collect()}
+    assert set(missing) == columns and missing["added"] == 40 and missing["note"] >= 40
+    assert {r.column_name for r in observations.profile_report(spark, scratch).collect()} == columns
+    assert streaming.stream_observation_ingest(spark, scratch).columns == rows.columns
+
+
 def test_text_edges(spark):
     dates = spark.createDataFrame([("2024-01-02\n",), ("2024-01-02",), ("2024-01-02T\n",)], "s string")
     assert [r[0] for r in dates.select(parse_date_text(F.col("s"))).collect()] == [None, *[dt.date(2024, 1, 2)] * 2]

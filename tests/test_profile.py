@@ -2,6 +2,10 @@
 
 import math
 
+import numpy as np
+import pandas as pd
+import pytest
+
 from tablelens.operators import profile
 
 NAN = float("nan")
@@ -91,3 +95,34 @@ def test_sampled_missing_equals_exact_when_all_rows_sampled(spark):
     sampled = {r.column_name: (r.sampled, r.null_percentage) for r in profile.missing_values_sampled(df, 1000).collect()}
     assert all(sampled[c] == (5, p) for c, p in exact.items())
     assert not math.isnan(sum(exact.values()))
+
+
+def test_two_hundred_numeric_columns(spark):
+    random = np.random.default_rng(1)
+    table = pd.DataFrame(random.normal(size=(60, 200)) * 10.0 ** random.integers(-3, 9, 200) + 1e6, columns=[f"c{i}" for i in range(200)])
+    table = table.mask(random.random(table.shape) < 0.3)
+    df = spark.createDataFrame(table)
+    found = profile.correlations(df).toPandas()
+    want = table.corr(min_periods=2).to_numpy()[np.triu_indices(200, 1)]
+    assert len(found) == 19_900 and found["corr"].to_numpy(dtype=float) == pytest.approx(want, abs=1e-4)
+    report = {r.column_name: r for r in profile.profile_report(df).collect()}
+    assert [c.corr for c in report["c0"].correlations] == found["corr"][:199].tolist()
+    assert report["c7"].unique_values == table["c7"].nunique() + 1
+
+
+def test_a_side_with_one_value_where_both_are_present_has_no_correlation(spark):
+    rows = [(7.1, 1.0, 1e9), (7.1, 2.0, 1e9 + 1), (7.1, 5.0, 1e9 + 2), (9.3, None, 0.0), (None, 8.0, math.inf)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    found = {r.pair: r.corr for r in profile.correlations(df).collect()}
+    assert found["a_vs_b"] is None and found["a_vs_c"] == -1.0 and math.isnan(found["b_vs_c"])
+    finite = {r.pair: r.corr for r in profile.correlations(df.where("a is not null")).collect()}
+    assert finite["b_vs_c"] == pytest.approx(0.9608)
+
+
+def test_distinct_values_of_every_type(spark):
+    df = spark.sql(
+        "select * from values (1, 0.0D, 1.50, date'2024-01-01', array(1), map('a', 1), 'A'), (1, -0.0D, 1.5, null, array(1), map('a', 1), 'a'), "
+        "(2, double('NaN'), 2, date'2024-01-02', array(2), null, 'a ') as t(i, d, n, day, list, pairs, s)"
+    )
+    found = {r.column_name: r.unique_values for r in profile.distinct_exact(df).collect()}
+    assert found == {"i": 2, "d": 2, "n": 2, "day": 3, "list": 2, "pairs": 2, "s": 3}
