@@ -1,7 +1,8 @@
 """Parse uploaded JSON bodies, whatever their layout, into one row per record and field.
 
 Layouts: ``records`` (an array of objects), ``columns`` (an object whose values are all objects keyed
-by row index), ``lines`` (every non-empty line is an object), else ``invalid``. Values keep the
+by row index), ``lines`` (every non-empty line is an object), else ``invalid``, as is nesting too deep to
+decode. Keys beyond the range of an int, such as dates in milliseconds, are no row index. Values keep the
 literal text of numbers (``1.50`` stays ``1.50``), so the documents are decoded with the standard
 ``json`` module inside ``mapInPandas``; Spark's JSON functions rewrite number text and accept
 trailing garbage. One body is one row, so bodies are spread over tasks as the table is.
@@ -22,6 +23,9 @@ def _decoder():
     """The body decoder, built inside a function so that it ships to executors by value."""
     import json
 
+    longest = 4_300  # digits that Python turns into a number
+    plain_json = lambda body: json.loads(body, parse_int=lambda digits: int(digits) if len(digits) <= longest else digits)
+
     def text(value, plain):
         """Literal text of a scalar; a nested object or array is written as JSON from ``plain``."""
         if value is None:
@@ -46,7 +50,7 @@ def _decoder():
             doc = load(body)
         except ValueError:
             doc = ValueError
-        nested = lambda: json.loads(body)
+        nested = lambda: plain_json(body)
         if isinstance(doc, list) and all(isinstance(r, dict) for r in doc):
             plain = nested() if any(isinstance(v, (dict, list)) for r in doc for v in r.values()) else None
             return "records", [
@@ -55,7 +59,7 @@ def _decoder():
         if (
             isinstance(doc, dict)
             and all(isinstance(v, dict) for v in doc.values())
-            and all(k.isascii() and k.isdigit() for v in doc.values() for k in v)
+            and all(k.isascii() and k.isdigit() and len(k.lstrip("0")) < 11 and int(k) < 2**31 - 1 for v in doc.values() for k in v)
         ):
             plain = nested() if any(isinstance(x, (dict, list)) for v in doc.values() for x in v.values()) else None
             return "columns", [
@@ -72,13 +76,19 @@ def _decoder():
             if not isinstance(obj, dict):
                 return "invalid", []
             n += 1
-            plain = json.loads(line) if any(isinstance(v, (dict, list)) for v in obj.values()) else None
+            plain = plain_json(line) if any(isinstance(v, (dict, list)) for v in obj.values()) else None
             rows += [(n, k, text(v, plain[k] if plain else None)) for k, v in obj.items()]
         if n == 0:
             return "invalid", []
         return "lines", rows
 
-    return records
+    def guarded(body):
+        try:
+            return records(body) if body is not None else ("invalid", [])
+        except RecursionError:
+            return "invalid", []
+
+    return guarded
 
 
 def json_cells(bodies: DataFrame) -> DataFrame:

@@ -4,154 +4,161 @@ Row 1 is the header, up to its last filled cell; the rows below it, up to the la
 records. Values are text: numbers as plain decimals, formatted dates as ``yyyy-MM-dd``, with a time of
 day unless it is midnight. Empty cells, empty text and errors are null.
 
-Spark has no spreadsheet source, so workbooks are decoded inside ``mapInPandas``. A sheet is read
-twice, row by row: the first pass finds the header and proves the file whole, so a damaged file gives
-no half-read records; the second passes records on in batches. A workbook can't be split,
-and its table of shared texts is held in memory.
+Spark has no spreadsheet source, so tasks unpack the files and pass on the stored cells: row, type, number
+format and text. What these mean, and which records they make up, is worked out with Spark expressions. A
+sheet is read twice, row by row: the first pass proves the file whole, so a damaged file gives no half-read
+records. A workbook can't be split, and its table of shared texts is held in memory.
 """
 
 from __future__ import annotations
 
+import io
+import posixpath
+import xml.etree.ElementTree as ET
+import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
+from math import isfinite
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Number formats that show a date or time and that workbooks use without defining them.
 DATE_FORMATS = [*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)]
-
-BATCH_RECORDS = 5_000
-
-
-def _decoder():
-    """The workbook decoder, built inside a function so that it ships to executors by value."""
-    import datetime as dt
-    import io
-    import posixpath
-    import re
-    import xml.etree.ElementTree as ET
-    import zipfile
-    import zlib
-    from decimal import Decimal
-
-    date_formats = set(DATE_FORMATS)
-    damaged = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError, NotImplementedError, RuntimeError)
-
-    def shows_date(code):
-        """Whether a number format has date or time parts outside quoted, escaped and bracketed text."""
-        code = re.sub(r'"[^"]*"|[\\_*].', "", code)
-        code = re.sub(r"\[(?!h+\]|m+\]|s+\])[^\]]*\]", "", code, flags=re.IGNORECASE)
-        return re.search("[ymdhs]", code.split(";")[0], re.IGNORECASE) is not None
-
-    def text_of(node):
-        """Plain text, or the runs of text in mixed fonts; phonetic hints are left out."""
-        return "".join(t.text or "" for t in node.findall("{*}t") + node.findall("{*}r/{*}t"))
-
-    def plain(number):
-        text = format(Decimal(repr(number)), "f")
-        return text.removesuffix(".0")
-
-    def date_text(number, from_1904):
-        # Day 60 of the 1900 calendar is a 29 February that never was; days before it count one less.
-        first = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30 if number >= 60 else 31)
-        try:
-            moment = first + dt.timedelta(seconds=int(number * 86_400 + 0.5))
-        except OverflowError:
-            return plain(number)
-        day = f"{moment.year:04}-{moment.month:02}-{moment.day:02}"
-        return day if moment.time() == dt.time() else f"{day} {moment.time().isoformat()}"
-
-    class Workbook:
-        def __init__(self, content):
-            self.files = zipfile.ZipFile(io.BytesIO(content))
-            names = set(self.files.namelist())
-            book = ET.fromstring(self.files.read("xl/workbook.xml"))
-            properties = book.find("{*}workbookPr")
-            self.from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
-            sheet = book.find("{*}sheets/{*}sheet")
-            if sheet is None:
-                raise ValueError("no sheet")
-            link = next(v for k, v in sheet.attrib.items() if k.endswith("}id"))
-            links = ET.fromstring(self.files.read("xl/_rels/workbook.xml.rels"))
-            target = {r.get("Id"): r.get("Target") for r in links}[link]
-            self.sheet = posixpath.normpath(posixpath.join("xl", target)).lstrip("/")
-            self.texts = []
-            if "xl/sharedStrings.xml" in names:
-                self.texts = [text_of(t) for t in ET.fromstring(self.files.read("xl/sharedStrings.xml")).findall("{*}si")]
-            self.dates = []
-            if "xl/styles.xml" in names:
-                styles = ET.fromstring(self.files.read("xl/styles.xml"))
-                own = {f.get("numFmtId"): f.get("formatCode", "") for f in styles.findall("{*}numFmts/{*}numFmt")}
-                for style in styles.findall("{*}cellXfs/{*}xf"):
-                    number = style.get("numFmtId", "0")
-                    self.dates.append(shows_date(own[number]) if number in own else int(number) in date_formats)
-
-        def value(self, cell):
-            kind = cell.get("t", "n")
-            if kind == "inlineStr":
-                inline = cell.find("{*}is")
-                return (text_of(inline) or None) if inline is not None else None
-            stored = cell.find("{*}v")
-            if stored is None or not stored.text or kind == "e":
-                return None
-            if kind == "s":
-                return self.texts[int(stored.text)] or None
-            if kind == "b":
-                return "true" if stored.text.strip() in ("1", "true") else "false"
-            if kind == "d":
-                return stored.text.replace("T", " ").removesuffix(" 00:00:00")
-            if kind != "n":
-                return stored.text
-            number, style = float(stored.text), int(cell.get("s", "0"))
-            is_date = style < len(self.dates) and self.dates[style]
-            return date_text(number, self.from_1904) if is_date and number >= 0 else plain(number)
-
-        def rows(self):
-            """``(row number, {column number: value})`` of every row with a filled cell."""
-            row_no = 0
-            with self.files.open(self.sheet) as stream:
-                for _, node in ET.iterparse(stream):
-                    if node.tag.rpartition("}")[2] != "row":
-                        continue
-                    row_no = int(node.get("r", row_no + 1))
-                    filled, column = {}, 0
-                    for cell in node.findall("{*}c"):
-                        column += 1
-                        if cell.get("r"):
-                            column = 0
-                            for letter in cell.get("r").rstrip("0123456789"):
-                                column = column * 26 + ord(letter) - 64
-                        value = self.value(cell)
-                        if value is not None:
-                            filled[column] = value
-                    node.clear()
-                    if filled:
-                        yield row_no, filled
-
-    def records(content):
-        """``(record number, header, fields)``, the header being record 0; one row of nulls for other content."""
-        try:
-            book = Workbook(content)
-            header = {}
-            for row_no, filled in book.rows():
-                header = filled if row_no == 1 else header
-        except damaged:
-            yield None, None, None
-            return
-        width = range(1, max(header, default=0) + 1)
-        columns = [header.get(c) for c in width]
-        yield 0, columns, columns
-        expected = 2
-        for row_no, filled in book.rows():
-            if row_no == 1:
-                continue
-            for blank in range(expected, row_no):
-                yield blank - 1, columns, [None] * len(columns)
-            yield row_no - 1, columns, [filled.get(c) for c in width]
-            expected = row_no + 1
-
-    return records
+#: Size of the largest sheet that the format allows.
+MOST_ROWS, MOST_COLUMNS = 1_048_576, 16_384
+BATCH_ROWS = 5_000
+_CELL = "struct<kind:string,format:string,stored:string>"
+_MALFORMED = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError, TypeError, AttributeError, StopIteration,
+    OverflowError, RuntimeError,
+)
+
+
+def _text_of(node: ET.Element) -> str:
+    """Plain text, or the runs of text in mixed fonts; phonetic hints are left out."""
+    return "".join(t.text or "" for t in node.findall("{*}t") + node.findall("{*}r/{*}t"))
+
+
+class _Workbook:
+    """The parts of a workbook that its first sheet refers to."""
+
+    def __init__(self, content: bytes):
+        self.files = zipfile.ZipFile(io.BytesIO(content))
+        book = ET.fromstring(self.files.read("xl/workbook.xml"))
+        properties = book.find("{*}workbookPr")
+        self.from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+        link = next(v for k, v in book.find("{*}sheets/{*}sheet").attrib.items() if k.endswith("}id"))
+        links = ET.fromstring(self.files.read("xl/_rels/workbook.xml.rels"))
+        target = {r.get("Id"): r.get("Target") for r in links}[link]
+        self.sheet = posixpath.normpath(posixpath.join("xl", target)).lstrip("/")
+        self.texts = [_text_of(t) for t in self._part("sharedStrings", "{*}si")]
+        own = {f.get("numFmtId"): f.get("formatCode", "") for f in self._part("styles", "{*}numFmts/{*}numFmt")}
+        # A format of the workbook's own is its code; another is known by its number.
+        self.formats = [own.get(n := x.get("numFmtId", "0"), f"#{n}") for x in self._part("styles", "{*}cellXfs/{*}xf")]
+
+    def _part(self, name: str, path: str) -> list[ET.Element]:
+        name = f"xl/{name}.xml"
+        return ET.fromstring(self.files.read(name)).findall(path) if name in self.files.namelist() else []
+
+    def cell(self, node: ET.Element) -> tuple[str, str | None, str | None]:
+        kind, stored = node.get("t", "n"), node.findtext("{*}v")
+        if kind == "inlineStr":
+            inline = node.find("{*}is")
+            return kind, None, _text_of(inline) if inline is not None else None
+        if kind == "s" and stored:
+            return kind, None, self.texts[int(stored)]
+        if kind == "n" and stored:
+            style = int(node.get("s", "0"))
+            if not isfinite(float(stored)):
+                raise ValueError("not a number")
+            return kind, self.formats[style] if style < len(self.formats) else None, stored.strip()
+        return kind, None, stored
+
+    def rows(self) -> Iterator[tuple[int, list]]:
+        """Row numbers, ascending, with the cells of columns 1 up to the last one stored."""
+        row_no = 0
+        with self.files.open(self.sheet) as stream:
+            for _, node in ET.iterparse(stream):
+                if node.tag.rpartition("}")[2] != "row":
+                    continue
+                before, row_no = row_no, int(node.get("r", row_no + 1))
+                cells: list = []
+                for cell in node.findall("{*}c"):
+                    column = len(cells) + 1
+                    if cell.get("r"):
+                        column = 0
+                        for letter in cell.get("r").rstrip("0123456789"):
+                            column = column * 26 + ord(letter) - 64
+                    if not len(cells) < column <= MOST_COLUMNS:
+                        raise ValueError("columns out of order")
+                    cells += [None] * (column - len(cells) - 1) + [self.cell(cell)]
+                if not before < row_no <= MOST_ROWS:
+                    raise ValueError("rows out of order")
+                node.clear()
+                yield row_no, cells
+
+
+def _stored_rows(content: bytes | None) -> Iterator[tuple[int | None, bool, list]]:
+    """Row 0, which has no cells, and the rows of a workbook; for other content one row without a number."""
+    try:
+        book = _Workbook(content)
+        for _ in book.rows():
+            pass
+    except _MALFORMED:
+        yield None, False, []
+        return
+    yield 0, book.from_1904, []
+    for row_no, cells in book.rows():
+        yield row_no, book.from_1904, cells
+
+
+def plain_number(text: Column) -> Column:
+    """A number's shortest text that reads back as the same double, without an exponent; below 1e-307 it may be longer."""
+    number = text.try_cast("double")
+    exact = [F.format_string(f"%.{digits}e", number) for digits in (14, 15, 16)]
+    shortest = F.coalesce(*(F.when(e.cast("double") == number, e) for e in exact), exact[-1])
+    digits = F.regexp_replace(F.regexp_extract(shortest, r"^-?([0-9.]+)", 1), r"[.]|\.?0+$", "")
+    digits = F.when(digits == "", "0").otherwise(digits)
+    power = F.regexp_extract(shortest, r"e(.*)$", 1).cast("int")
+    plain = (
+        F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+        .when(F.length(digits) <= power + 1, F.rpad(digits, power + 1, "0"))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits))))
+    )
+    return F.concat(F.when(shortest.startswith("-"), "-").otherwise(""), plain)
+
+
+def shows_date(code: Column) -> Column:
+    """Whether a number format has date or time parts outside quoted, escaped and bracketed text."""
+    shown = F.regexp_replace(code, r'"[^"]*"|[\\_*].', "")
+    shown = F.regexp_replace(shown, r"(?i)\[(?!h+\]|m+\]|s+\])[^\]]*\]", "")
+    return code.isin([f"#{n}" for n in DATE_FORMATS]) | ~code.startswith("#") & F.substring_index(shown, ";", 1).rlike("(?i)[ymdhs]")
+
+
+def date_text(text: Column, from_1904: Column) -> Column:
+    """The day, and the time unless it is midnight, that a number of days stands for; null beyond the year 9999."""
+    number = text.try_cast("double")
+    seconds = F.floor(number * 86_400 + 0.5)
+    # Day 60 of the 1900 calendar is a 29 February that never was; days before it count one less.
+    first = F.when(from_1904, "1904-01-01").when(number >= 60, "1899-12-30").otherwise("1899-12-31").cast("date")
+    day = F.date_add(first, F.floor(seconds / 86_400).cast("int")).cast("string")
+    hour, minute, second = (F.floor(seconds % 86_400 / size) % 60 for size in (3600, 60, 1))
+    time = F.when(seconds % 86_400 == 0, "").otherwise(F.format_string(" %02d:%02d:%02d", hour, minute, second))
+    return F.when((number >= 0) & (number < 2_957_003), F.concat(day, time))
+
+
+def _value(cell: Column, from_1904: Column) -> Column:
+    kind, code, stored = cell["kind"], cell["format"], cell["stored"]
+    value = (
+        F.when(kind == "n", F.coalesce(F.when(shows_date(code), date_text(stored, from_1904)), plain_number(stored)))
+        .when(kind == "b", F.when(F.trim(stored).isin("1", "true"), "true").otherwise("false"))
+        .when(kind == "d", F.regexp_replace(F.replace(stored, F.lit("T"), F.lit(" ")), " 00:00:00$", ""))
+        .when(kind != "e", stored)
+    )
+    return F.when(stored != "", value)
 
 
 def workbook_records(books: DataFrame, key: str = "file_id") -> DataFrame:
@@ -160,21 +167,41 @@ def workbook_records(books: DataFrame, key: str = "file_id") -> DataFrame:
     Returns ``key``, ``record_no``, ``columns`` (the header) and ``fields``. Record 0 is the header
     itself. Content that is no whole xlsx workbook gives one row with only ``key`` filled.
     """
-    decode, size = _decoder(), BATCH_RECORDS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from itertools import islice
-
         rows = (
-            (k, *record) for batch in batches for k, content in zip(batch[key], batch["content"]) for record in decode(content)
+            (book, k, *row)
+            for batch in batches
+            for book, k, content in zip(batch["book"], batch[key], batch["content"])
+            for row in _stored_rows(content)
         )
-        while chunk := list(islice(rows, size)):
-            yield pd.DataFrame(chunk, columns=[key, "record_no", "columns", "fields"]).astype({"record_no": "Int32"})
+        while chunk := list(islice(rows, BATCH_ROWS)):
+            yield pd.DataFrame(chunk, columns=["book", key, "row_no", "from_1904", "cells"]).astype({"row_no": "Int32"})
 
     kind = books.schema[key].dataType.simpleString()
-    return books.select(key, "content").mapInPandas(
-        run, f"{key} {kind}, record_no int, columns array<string>, fields array<string>"
+    stored = books.select(F.monotonically_increasing_id().alias("book"), key, "content").mapInPandas(
+        run, f"book long, {key} {kind}, row_no int, from_1904 boolean, cells array<{_CELL}>"
+    )
+    values = F.transform("cells", lambda cell: _value(cell, F.col("from_1904")))
+    rows = stored.select("book", key, "row_no", values.alias("values"))
+    rows = rows.where(F.coalesce("row_no", F.lit(0)).isin(0, 1) | F.exists("values", lambda v: v.isNotNull()))
+    book = Window.partitionBy("book")
+    header = F.coalesce(F.first(F.when(F.col("row_no") == 1, F.col("values")), True).over(book), F.array().cast("array<string>"))
+    filled = F.array_max(F.transform(header, lambda v, i: F.when(v.isNotNull(), i + 1).otherwise(0)))
+    before = F.greatest(F.lag("row_no").over(book.orderBy("row_no")), F.lit(1))
+    rows = rows.select(
+        key, "row_no", "values", F.slice(header, F.lit(1), F.coalesce(filled, F.lit(0))).alias("columns"), before.alias("before")
     )
+    # The blank rows before a filled one are records too.
+    numbers = F.when(F.col("row_no") > 1, F.sequence(F.col("before") + 1, F.col("row_no"))).otherwise(F.array("row_no"))
+    records = rows.where("row_no is null or row_no <> 1").withColumn("number", F.explode(numbers))
+    field = F.transform("columns", lambda name, i: F.when(F.col("number") == F.col("row_no"), F.get("values", i)))
+    return records.select(
+        key,
+        F.greatest(F.col("number") - 1, F.lit(0)).alias("record_no"),
+        F.when(F.col("row_no").isNotNull(), F.col("columns")).alias("columns"),
+        F.when(F.col("row_no") == 0, F.col("columns")).when(F.col("row_no") > 1, field).alias("fields"),
+    ).withColumn("record_no", F.when(F.col("columns").isNotNull(), F.col("record_no")))
 
 
 def workbook_cells(records: DataFrame, key: str = "file_id") -> DataFrame:

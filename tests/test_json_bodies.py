@@ -29,3 +29,23 @@ def test_layouts_and_literal_values(spark):
         assert cells[(f, None, None)] == ("invalid", None)
     layouts = {r.file_id: (r.layout, r.num_rows, r.num_columns) for r in json_bodies.json_layouts(df).collect()}
     assert layouts[1] == ("records", 3, 5) and layouts[2] == ("columns", 3, 2) and layouts[4] == ("invalid", None, None)
+
+
+def test_an_odd_body_stands_beside_good_ones(spark):
+    # Made-up bodies: a table keyed by dates in milliseconds, very deep nesting, and a very long number.
+    digits = "7" * 5000
+    bodies = [
+        (1, '{"price": {"1704067200000": 1.5}}'),
+        (2, '{"a": ' + "[" * 200_000 + "]" * 200_000 + "}"),
+        (3, '[{"a": [' + digits + '], "b": ' + digits + "}]"),
+        (4, '[{"a": 1}]'),
+        (5, '{"a": {"' + "9" * 6000 + '": 1}}'),
+        (6, None),
+    ]
+    df = spark.createDataFrame(bodies, "file_id bigint, body string")
+    cells = {(r.file_id, r.field): (r.layout, r.value) for r in json_bodies.json_cells(df).collect()}
+    assert cells[1, "price"] == ("lines", '{"1704067200000":1.5}')
+    assert cells[2, None] == ("invalid", None) == cells[6, None]
+    assert cells[3, "a"] == ("records", f'["{digits}"]') and cells[3, "b"] == ("records", digits)
+    assert cells[4, "a"] == ("records", "1") and cells[5, "a"][0] == "lines"
+    assert {r.file_id: r.layout for r in json_bodies.json_layouts(df).collect()}[2] == "invalid"

@@ -3,9 +3,12 @@
 import io
 import zipfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tablelens.operators import uploads
 from tablelens.plans import uploads as reports
-from tablelens.sources.workbooks import workbook_cells, workbook_records
+from tablelens.sources.workbooks import date_text, plain_number, workbook_cells, workbook_records
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -53,6 +56,31 @@ def test_cells_of_odd_workbooks(spark):
     assert info[1] == (True, 4, 3) and info[5] == (True, 0, 0) and info[6] == (True, 0, 1) and not info[2][0]
 
 
+@pytest.mark.parametrize("old, new", [
+    (' r:id="b"', ""), ('Id="b" Target="/xl/worksheets/sheet2.xml"', 'Id="b"'), ("<sheets>", "<none>"), ('r="1"', 'r="x"'), ("<v>1</v>", "<v>one</v>"),
+])
+def test_a_malformed_workbook_stands_beside_good_ones(spark, old, new):
+    good = _book('<row r="1"><c><v>1</v></c></row><row r="2"><c><v>2</v></c></row>')
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as source, zipfile.ZipFile(out, "w") as z:
+        for name in source.namelist():
+            z.writestr(name, source.read(name).decode().replace(old, new).replace("</sheets>", "</none>" if new == "<none>" else "</sheets>"))
+    books = spark.createDataFrame([(1, good), (2, out.getvalue()), (None, good)], "file_id long, content binary")
+    found = {(r.file_id, r.record_no): r["fields"] for r in workbook_records(books).collect()}
+    assert found == {(1, 0): ["1"], (1, 1): ["2"], (2, None): None, (None, 0): ["1"], (None, 1): ["2"]}
+
+
+def test_numbers_and_dates_as_text(spark):
+    from decimal import Decimal
+
+    texts = ["0", "-0.5", "1e-7", "123456789.125", "0.30000000000000004", "5e-300", "1.7976931348623157e308", "9007199254740993", "100", "2e-3", "1E23"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", plain_number(F.col("t"))).collect()
+    assert {t: p for t, p in rows} == {t: format(Decimal(repr(float(t))), "f").removesuffix(".0") for t in texts}
+    days = {"0": "1899-12-31", "59": "1900-02-28", "61": "1900-03-01", "45040.999999": "2023-04-25", "45040.25": "2023-04-24 06:00:00", "3000000": None}
+    rows = spark.createDataFrame([(t,) for t in days], "t string").select("t", date_text(F.col("t"), F.lit(False))).collect()
+    assert dict(map(tuple, rows)) == days
+
+
 def _write_tables(spark, root):
     sheet = '<row r="1"><c t="inlineStr"><is><t>n</t></is></c><c t="inlineStr"><is><t>n</t></is></c></row>' + "".join(
         f'<row r="{r}"><c><v>{r}</v></c><c><v>{r % 2}.5</v></c></row>' for r in range(2, 13) if r != 5)
