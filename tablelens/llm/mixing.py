@@ -22,6 +22,8 @@ BLOCKS = 1 << 12
 #: times as long as the slots needed gives every source all of its own.
 _LONGER = 4
 _CELLS = 1024
+#: A whole document, in the units in which shares of documents are added up exactly.
+_WHOLE = 1 << 20
 
 
 def word_count(text: str):
@@ -72,12 +74,8 @@ def schedule(sources: DataFrame, total: int) -> DataFrame:
     return turns.where("turn < slots").select("slot", "number", "turn")
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 11) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)`` for every row of ``docs(doc_id, source, text)``.
-
-    ``taken`` is the number of words that the mix takes from the document, repeats counted. A source
-    with a null name is a source like any other. Empty documents have size 0 and are never taken.
-    """
+def _taken(docs: DataFrame, weights: tuple[float, ...], most: int, seed: int) -> DataFrame:
+    """The columns of :func:`mix` with the ``number`` of the source and the words before the document in it."""
     spark = docs.sparkSession
     shared_dir(spark)
     row = F.monotonically_increasing_id().alias("row")
@@ -112,16 +110,33 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3,
     words = F.sum(F.greatest(inside, F.lit(0)) * F.coalesce("times", F.lit(0))).cast("long")
     per_row = ["row", "doc_id", "number", "start", "size", "source_size", "target"]
     found = pieces.join(taken, ["number", "block"], "left").groupBy(*per_row).agg(words.alias("taken"))
-    return found.select("doc_id", "size", "source_size", "target", "taken")
+    return found
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 11) -> DataFrame:
+    """``(doc_id, size, source_size, target, taken)`` for every row of ``docs(doc_id, source, text)``.
+
+    ``taken`` is the number of words that the mix takes from the document, repeats counted. A source
+    with a null name is a source like any other. Empty documents have size 0 and are never taken.
+    """
+    return _taken(docs, weights, most, seed).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 11) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, in whole documents, columns unchanged.
 
-    Rows that share a doc_id, null included, are taken equally often.
+    The shares that the mix takes of a source's documents are added up in its shuffled order, and a document
+    is repeated whenever the total begins another whole one. So every source with a target has a document,
+    even one that is larger than the target. Rows that share a doc_id, null included, are taken equally often.
     """
-    times = F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")
-    plan = mix(docs, weights, most).where("size > 0").select(F.col("doc_id").alias("_doc"), times)
-    plan = plan.groupBy("_doc").agg(F.max("_times").alias("_times")).where("_times > 0")
-    repeated = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_doc")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    plan = _taken(docs, weights, most, seed).where("size > 0")
+    share = F.expr(f"taken * {_WHOLE} div size").alias("share")
+    plan = plan.select("number", "row", "doc_id", "start", share, F.xxhash64("doc_id", F.lit(seed)).alias("order")).checkpoint()
+    totals = running_total(plan, ["number"], hash_bucket(F.col("order")), ["start", "row"], "share", "before")
+    begun = lambda total: F.ceil(total / F.lit(float(_WHOLE)))
+    times = (begun(F.col("before") + F.col("share")) - begun(F.col("before"))).cast("int")
+    plan = totals.groupBy("doc_id").agg(F.max(times).alias("times")).where("times > 0")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    repeated = rows.join(plan, F.col("row.doc_id").eqNullSafe(plan["doc_id"]))
+    copies = repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    return copies.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

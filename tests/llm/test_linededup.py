@@ -52,6 +52,42 @@ def test_short_lines_are_repeated_when_many_documents_have_them(spark):
     assert found == {i: text if i == 0 else text.partition("\n")[2] for i, text in rows}
 
 
+def test_short_code_lines_are_kept(spark):
+    rows = [(i, f"int value{'abcdefghijkl'[i]}() {{\n  return {i};\n}}\nelse {{\nYes.") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as _lines", "2 as _doc", "3 as lines")
+    found = linededup.drop_repeated_lines(docs)
+    assert found.columns == docs.columns and {r.doc_id: r.text for r in found.collect()} == dict(rows)
+
+
+def brute_force(lines):
+    """First document of the first template like each line, trying all templates in turn."""
+    templates, found = [], []
+    for words, low in lines:
+        for other, first in templates:
+            agree = [a == b != 0 for a, b in zip(words, other)]
+            if sum(agree) / len(words) >= linededup.SIMILAR and sum(agree[linededup.DEPTH :]) >= linededup.BEYOND:
+                found.append(first)
+                break
+        else:
+            templates.append((words, low))
+            found.append(low)
+    return found
+
+
+@pytest.mark.parametrize("width", [8, 9, 10, 23])
+def test_indexed_templates_match_brute_force(width):
+    random = np.random.default_rng(width)
+    base = random.integers(0, 256, (12, width), dtype=np.uint8)
+    lines = []
+    for i in range(600):
+        words = base[random.integers(0, 12)].copy()
+        words[random.integers(0, width, random.integers(0, width // 3 + 1))] = random.integers(0, 4)
+        lines.append((words.tobytes(), i // 3))
+    leaf = linededup.Leaf(width)
+    found = [leaf.document(*line) for line in lines]
+    assert found == brute_force(lines) and 12 < len(set(found)) < 200
+
+
 @pytest.mark.parametrize("width, most", [(5, 1.0), (12, 0.15)])
 def test_templates_do_not_depend_on_batches(width, most):
     random = np.random.default_rng(3)

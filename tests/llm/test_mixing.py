@@ -38,6 +38,18 @@ def test_small_sources_meet_their_targets_beside_large_ones(spark):
     assert all(counts[name] == 3 for name in small)
 
 
+def test_every_source_with_a_target_is_in_the_mix(spark):
+    sizes = [("a", 9000), ("b", 400), *(("c", 30 + i % 7) for i in range(200))]
+    rows = [(i, name, "w " * n) for i, (name, n) in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").selectExpr("*", "1 as _times", "2 as _copy", "3 as row")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {r["_copy"] for r in mixed.collect()} == {2}
+    found = Counter(r.source for r in mixed.collect())
+    target = mixing.mix(docs).where("doc_id = 5").first()
+    assert found["a"] == 1 and found["b"] == 3
+    assert abs(found["c"] - 200 * target.target / target.source_size) <= 2
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = mixing.mix(odd_docs)
     assert found.count() == odd_docs.count()
