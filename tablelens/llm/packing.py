@@ -2,9 +2,11 @@
 
 There are only as many piece lengths as a sequence has tokens, so the whole packing is planned from
 the number of pieces of each length. The plan is a branch-and-bound search: it takes the longest piece
-left and enumerates undominated fillings of the room beside it, best fit first. A filling serves as
+left and tries undominated fillings of the room beside it, those that waste least first. A filling serves as
 many sequences as the counts allow. A branch is given up when its waste already needs as many
-sequences as the best plan found. Pieces then find their places by their rank among those of their
+sequences as the best plan found. The search is bounded: it compares fillings that begin with the 64
+longest pieces that fit, follows the best three and ends after a number of steps, so it may miss a better
+plan, but is never worse than best fit. Pieces then find their places by their rank among those of their
 length, wherever they are stored.
 """
 
@@ -28,6 +30,8 @@ END_OF_DOCUMENT = 2
 #: How a text is split before its parts are encoded: the rule of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 400_000
+#: A text that holds this mark gets the vocabulary's id for it there.
+SPECIAL = ("<|endoftext|>", 50256)
 
 
 class Encoder(dict):
@@ -60,6 +64,9 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        return array("I", SPECIAL[1:]).tobytes().join(map(self._ordinary, text.split(SPECIAL[0])))
+
+    def _ordinary(self, text: str) -> bytes:
         first, *parts = text.split(" ")
         found = list(map(self.__getitem__, parts))
         if None in found or first != first.rstrip():

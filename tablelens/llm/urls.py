@@ -29,6 +29,8 @@ PRIOR = 2.0
 #: Rows scored together are at most two to this power.
 _BLOCK_BITS = 12
 _BINS = 2000
+#: The byte that stands for the end of a URL.
+_END = 3
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -59,7 +61,7 @@ def rule_for(rules: dict[str, str]) -> Column:
 
 def _runs(text: str) -> np.ndarray:
     """For each length, the run that ends at each character, as a number of its own; the end of the text is one too."""
-    codes = np.frombuffer(b"\x02" * (ORDER - 1) + text.encode("utf-8", "surrogatepass") + b"\x03", dtype=np.uint8)
+    codes = np.frombuffer(b"\x02" * (ORDER - 1) + text.encode("utf-8", "surrogatepass") + bytes([_END]), dtype=np.uint8)
     n = codes.size - ORDER + 1
     runs = np.zeros((ORDER + 1, n), dtype=np.int64)
     for length in range(ORDER):
@@ -80,10 +82,11 @@ def _runs_by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"block": block, "run": np.unique(np.concatenate([_runs(t).ravel() for t in texts]))})
 
 
-def _difference(text: str, known: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> float:
+def _difference(text: str, known: np.ndarray, counts: np.ndarray, totals: np.ndarray, urls: np.ndarray) -> float:
     """Log-likelihood per character as an accepted URL, less that as a rejected one.
 
     ``counts`` has a column for each of the sorted runs ``known`` and a last one of zeros for all others.
+    ``totals`` and ``urls`` are the numbers of characters and URLs learned from.
     """
     runs = _runs(text)
     place = np.searchsorted(known, runs)
@@ -93,19 +96,20 @@ def _difference(text: str, known: np.ndarray, counts: np.ndarray, totals: np.nda
     for length in range(ORDER):
         seen = counts[:, place[length]]
         chance = (seen + PRIOR * chance) / (np.maximum(context, seen) + PRIOR)
-        # The context of the next longer run is the run of this length that ends one character earlier.
-        context = np.concatenate([np.zeros((2, 1)), seen[:, :-1]], axis=1)
+        # The context of the next longer run is the run of this length that ends one character earlier;
+        # that of the first character is the start, which every URL has once.
+        context = np.concatenate([urls[:, None], seen[:, :-1]], axis=1)
     return float((np.log(chance[1]) - np.log(chance[0])).mean())
 
 
-def _scores(texts: DataFrame, counts: DataFrame, totals: np.ndarray) -> DataFrame:
+def _scores(texts: DataFrame, counts: DataFrame, totals: np.ndarray, urls: np.ndarray) -> DataFrame:
     """``(row, score)`` for every row of ``texts(row, block, text)``, from ``counts(run, blocked, allowed)``."""
 
     def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         found = found.drop_duplicates("run").sort_values("run")
         seen = np.append(found[["blocked", "allowed"]].to_numpy(dtype=float), np.zeros((1, 2)), axis=0).T
         known = found["run"].to_numpy(dtype=np.int64)
-        values = [_difference(text, known, seen, totals) for text in rows["text"]]
+        values = [_difference(text, known, seen, totals, urls) for text in rows["text"]]
         return pd.DataFrame({"row": rows["row"], "score": values})
 
     needed = texts.select("block", "text").mapInPandas(_runs_by_block, "block long, run long")
@@ -117,28 +121,29 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``(page_id, host, path, rule, verdict, score)`` for every row of ``pages(page_id, url)``.
 
     ``verdict`` is the rule's, or else ``allow`` when ``score`` reaches the fitted cut. A null URL or
-    one without ``://`` has an empty host and path and is judged like any other text. Without URLs of
+    one without ``://`` has an empty host and path. The models read whole URLs, queries too; a null one is
+    empty text. Without URLs of
     both kinds to learn from, all others are allowed.
     """
     verdict = reduce(lambda c, r: c.when(F.col("rule") == r, F.lit(rules[r])), rules, F.when(F.lit(False), F.lit("")))
-    text = F.concat("host", "path").alias("text")
     shared_dir(pages.sparkSession)
     judged = (
-        pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+        pages.select("page_id", F.coalesce("url", F.lit("")).alias("text"), host_of("url").alias("host"), path_of("url").alias("path"))
         .withColumn("rule", rule_for(rules))
         .withColumn("given", verdict)
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
-    labelled = judged.where("given is not null").select("row", text, (F.col("given") == ALLOW).alias("accepted"))
+    labelled = judged.where("given is not null").select("row", "text", (F.col("given") == ALLOW).alias("accepted"))
     held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     counts = labelled.where(~held_out).select("text", "accepted").mapInPandas(_count, "run long, allowed long, blocked long")
     counts = counts.groupBy("run").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")).checkpoint()
-    # Runs of one character have the numbers up to 256.
-    single = counts.where("run <= 256").agg(F.sum("blocked"), F.sum("allowed")).first()
-    totals = np.array([n or 0 for n in single], dtype=float)
+    # Runs of one character have the numbers up to 256; the end of a URL is one of them.
+    single, ends = F.col("run") <= 256, F.col("run") == _END + 1
+    sums = counts.agg(*(F.sum(F.when(kind, F.col(c))) for kind in (single, ends) for c in ("blocked", "allowed"))).first()
+    totals, urls = np.array([n or 0 for n in sums], dtype=float).reshape(2, 2)
     block = F.shiftright("row", _BLOCK_BITS).alias("block")
-    scores = _scores(judged.select("row", block, text), counts, totals).checkpoint()
+    scores = _scores(judged.select("row", block, "text"), counts, totals, urls).checkpoint()
     bin_ = F.greatest(F.lit(0), F.least(F.lit(_BINS), F.floor((F.col("score") + 10) * (_BINS / 20)))).cast("int")
     bins = labelled.where(held_out).join(scores, "row").select("accepted", bin_.alias("bin"))
     bins = bins.groupBy("accepted", "bin").count().toPandas()

@@ -44,11 +44,11 @@ def test_best_fit_places_like_one_piece_at_a_time():
 
 def test_pieces_hold_the_tokens_and_fill_sequences(spark, odd_docs, no_docs):
     texts = ["It's  two spaces, \n a line\nand more.\n\n", " leading", "trailing ", "a.b,c.. d.", "\u00a0x \u00a0 y", "naïve 漢字, ok."]
+    texts += ["a <|endoftext|> b", "<|endoftext|>", "end.<|endoftext|><|endoftext|>  \nnext <|endoftext|", "x  <|endoftext|>."]
     docs = odd_docs.select("doc_id", "text").dropDuplicates().union(
         spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     )
     reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     rows = packing.pack(docs, FOLDER, 64).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
