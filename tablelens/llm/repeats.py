@@ -3,7 +3,7 @@
 A string of ``LENGTH`` bytes is called a window. Each window is sent to the bucket of the smallest hash
 among its runs of 16 bytes, so equal windows meet, and neighbouring windows mostly share a bucket and travel
 as one piece of text. Pieces without any like them in their bucket, most of a corpus, are left out by their
-hashes alone. Of equal pieces only the first is looked at, since the others repeat it whole.
+hashes alone. Of equal texts and of equal pieces only the first is looked at, since the others repeat it whole.
 
 Each task takes its pieces in order of document, in batches. A new batch gets a suffix array, a sorted list
 of its windows. It is scanned against the sorted levels kept from earlier batches, and what it has in common
@@ -14,6 +14,7 @@ are only as many levels as the logarithm of the number of batches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 from itertools import chain
 
 import numpy as np
@@ -29,6 +30,8 @@ _GRAM = 16
 _MOST = 60
 #: Bytes cut into pieces at a time, so that the working arrays stay small for a very long text.
 _BLOCK = 1 << 17
+#: The hash of a piece leaves two bits for what is known of it.
+_KIND, _COMPARE, _DIVIDED, _WHOLE = 3, 0, 1, 2
 #: Buckets with more different pieces are divided by the hash of each window.
 GROUP = 100_000
 #: A task divides its buckets among so many families, a power of two, one after another, which bounds its memory.
@@ -59,7 +62,7 @@ def _block_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]
     for at, odd in zip(range(0, LENGTH + _MOST - 1, _GRAM), _ODD):
         piece += grams[np.minimum(start + at, last)] * odd
     text = np.repeat(text, cuts)
-    return text, start - begins[text], count, least[start].view(np.int64), mix(piece).view(np.int64)
+    return text, start - begins[text], count, least[start].view(np.int64), mix(piece).view(np.int64) & ~_KIND
 
 
 def pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -85,9 +88,15 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _is_copy(text: bytes, copies: np.ndarray | None) -> bool:
+    """Whether a text's digest is among those that its document has in common with an earlier one."""
+    return copies is not None and md5(text).hexdigest() in copies.tolist()
+
+
 def _hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Bucket and hash of the pieces of every document."""
+    """Bucket and hash of the pieces of every document that is no copy."""
     for batch in batches:
+        batch = batch[[named and not _is_copy(utf8(t), c) for named, t, c in zip(batch["named"], batch["text"], batch["copies"])]]
         place, _, _, bucket, piece = pieces([utf8(text) for text in batch["text"]])
         yield pd.DataFrame({"bucket": bucket, "piece": piece, "doc_id": batch["doc_id"].to_numpy()[place]})
 
@@ -121,14 +130,12 @@ def _by_text(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The text of the pieces of each document to compare; those of divided buckets come as single windows."""
     for batch in batches:
-        batch, rows = batch[batch["compare"].str.len() > 0], []
+        batch, rows = batch[[k is not None and bool((k & _KIND != _WHOLE).any()) for k in batch["known"]]], []
         texts = [utf8(text) for text in batch["text"]]
-        for doc, data, compare, divided, columns in zip(
-            batch["doc_id"], texts, batch["compare"], batch["divided"], _by_text(texts)
-        ):
-            wanted = np.flatnonzero(np.isin(columns[-1], compare))
+        for doc, data, known, columns in zip(batch["doc_id"], texts, batch["known"], _by_text(texts)):
+            wanted = np.flatnonzero(np.isin(columns[-1], known[known & _KIND != _WHOLE] & ~_KIND))
             wanted = wanted[np.unique(columns[-1][wanted], return_index=True)[1]]
-            single = set(divided.tolist())
+            single = set((known[known & _KIND == _DIVIDED] & ~_KIND).tolist())
             for at, n, key, name in zip(*(column[wanted].tolist() for column in columns)):
                 if name in single:
                     rows += [(None, doc, name, i, data[at + i : at + i + LENGTH]) for i in range(n)]
@@ -198,12 +205,17 @@ def _spans(pieces_of: tuple[np.ndarray, ...], names: np.ndarray, masks: np.ndarr
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts, found = [utf8(text) for text in batch["text"]], {}
+        texts, none = [utf8(text) for text in batch["text"]], np.empty(0, np.int64)
+        found = {
+            i: (np.array([0]), np.array([len(text)]))
+            for i, (text, copies) in enumerate(zip(texts, batch["copies"]))
+            if _is_copy(text, copies)
+        }
         marks = [
-            [np.concatenate([np.empty(0, np.int64), *(v for v in values if v is not None)]) for values in ((whole, piece), (mask,))]
-            for whole, piece, mask in zip(batch["whole"], batch["piece"], batch["mask"])
+            (np.append(none if known is None else known[known & _KIND == _WHOLE] & ~_KIND, none if piece is None else piece), none if mask is None else mask)
+            for known, piece, mask in zip(batch["known"], batch["piece"], batch["mask"])
         ]
-        marked = [i for i, (names, _) in enumerate(marks) if names.size]
+        marked = [i for i, (names, _) in enumerate(marks) if names.size and i not in found]
         for i, columns in zip(marked, _by_text([texts[i] for i in marked])):
             names, masks = marks[i]
             masks = np.append(np.full(names.size - masks.size, -1), masks)
@@ -228,27 +240,32 @@ def cut_repeats(docs: DataFrame, group: int = GROUP) -> DataFrame:
     repeat each other, and those without one neither repeat nor are repeated.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    digests = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    digests = digests.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    copies = digests.join(firsts, "digest").where("doc_id > low").groupBy("doc_id").agg(F.collect_set("digest").alias("copies"))
+    # Texts are shuffled once: every join below is by document and keeps all of them.
+    docs = docs.join(copies, "doc_id", "left")
+
     order = ["bucket", "piece", "doc_id"]
-    hashes = docs.where("doc_id is not null").mapInPandas(_hashes, "bucket long, piece long, doc_id long")
+    named = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text", "copies")
+    hashes = named.mapInPandas(_hashes, "bucket long, piece long, doc_id long")
     hashes = hashes.repartitionByRange(*order).sortWithinPartitions(*order)
     alike = hashes.mapInPandas(_alike, "doc_id long, piece long, bucket long, whole boolean")
 
     # A row stands for over ``group`` different pieces of text, so the table is tiny beside the documents.
     large = alike.where("not whole").groupBy("bucket").count().where(F.col("count") > group)
-    large = F.broadcast(large.select("bucket", F.lit(True).alias("large")))
-    # Texts, and the pieces known from their hashes, are shuffled once for both of the joins below.
-    known = alike.join(large, "bucket", "left").groupBy("doc_id").agg(
-        F.collect_list(F.when(~F.col("whole"), F.col("piece"))).alias("compare"),
-        F.collect_list(F.when(~F.col("whole") & F.col("large"), F.col("piece"))).alias("divided"),
-        F.collect_list(F.when(F.col("whole"), F.col("piece"))).alias("whole"),
-    )
-    known = docs.join(known, "doc_id", "left")
+    large = F.broadcast(large.select("bucket", F.lit(_DIVIDED).alias("large")))
+    kind = F.when(F.col("whole"), _WHOLE).otherwise(F.coalesce("large", F.lit(_COMPARE)))
+    known = alike.join(large, "bucket", "left").select("doc_id", (F.col("piece") + kind).alias("known"))
+    known = docs.join(known.groupBy("doc_id").agg(F.collect_list("known").alias("known")), "doc_id", "left")
     texts = known.mapInPandas(_texts, "bucket long, doc_id long, piece long, first long, text binary")
-    texts = texts.withColumn("bucket", F.coalesce("bucket", F.xxhash64("text"))).repartition("bucket")
+    bucket = F.hash(F.coalesce("bucket", F.xxhash64("text"))).alias("bucket")
+    texts = texts.select(bucket, "doc_id", "piece", "first", "text").repartition("bucket")
     texts = texts.withColumn("slice", F.col("bucket").bitwiseAND(_FAMILIES - 1)).sortWithinPartitions("slice", "doc_id")
     masks = texts.mapInPandas(_repeated, "doc_id long, piece long, mask long")
     masks = masks.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "mask")).alias("found"))
     found = known.join(masks, "doc_id", "left").select(
-        "doc_id", "text", "compare", "divided", "whole", F.col("found.piece").alias("piece"), F.col("found.mask").alias("mask")
+        "doc_id", "text", "copies", "known", F.col("found.piece").alias("piece"), F.col("found.mask").alias("mask")
     )
     return found.mapInPandas(_cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
