@@ -2,8 +2,8 @@
 
 A file's text is its lines in ``line_no`` order, each less a trailing carriage return, the first
 less a byte-order mark. A field that starts with a double quote runs to the next lone quote and may
-hold separators and line breaks; a doubled quote inside stands for one quote. A quote anywhere else
-is an ordinary character. Empty lines outside quotes are skipped. The first record is the header.
+hold separators and line breaks; a doubled quote inside stands for one quote. Where no lone quote
+follows in the whole file, the field ends with its line. A quote anywhere else is an ordinary character. Empty lines outside quotes are skipped. The first record is the header.
 
 Finding where records start needs, for every line, whether the text before it ends inside a quoted
 field. Each line is a step of a two-state machine (outside or inside quotes) computed with one
@@ -11,7 +11,8 @@ regular expression per start state, and the state before each line comes from
 :func:`tablelens.operators.prefix.running_state_and_count`, which scans a file in blocks of
 consecutive lines and numbers the records in the same pass.
 A file that holds a third of all lines is therefore spread over many tasks, and only the lines of
-one record are ever gathered together.
+one record are ever gathered together. A quoted field can only open or close on a line with an odd run
+of quotes, so one that is still open after the file's last such line never closes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tablelens.operators.landing import distinct_files
 from tablelens.operators.prefix import running_state_and_count
 
 SEPARATORS = {",": ",", "\t": "\\t"}
+ODD_QUOTES = '(?<!")"(?:"")*+(?!")'
 
 
 def _quoted(sep: str) -> str:
@@ -115,7 +117,8 @@ def parse_delimited(files: DataFrame, lines: DataFrame, materialize: bool = Fals
     cleaned = lines.join(files, "file_id").select("file_id", "extension", "line_no", text.alias("text"))
 
     first = cleaned.where(F.col("text") != "").groupBy("file_id", "extension").agg(
-        F.min_by("text", "line_no").alias("_header_line")
+        F.min_by("text", "line_no").alias("_header_line"),
+        F.max(F.when(F.col("text").contains('"') & F.col("text").rlike(ODD_QUOTES), F.col("line_no"))).alias("_last_quote"),
     )
     seps = first.select(
         "file_id",
@@ -124,9 +127,12 @@ def parse_delimited(files: DataFrame, lines: DataFrame, materialize: bool = Fals
         .when(F.col("_header_line").contains(","), F.lit(","))
         .otherwise(F.lit("\t"))
         .alias("separator"),
+        "_last_quote",
     )
     with_sep = cleaned.join(seps, "file_id")
-    s0, s1 = _steps(F.col("text"), F.col("separator"))
+    # No field is open after the last line that could close one.
+    closing = F.col("line_no") == F.col("_last_quote")
+    s0, s1 = (F.when(closing, 0).otherwise(s) for s in _steps(F.col("text"), F.col("separator")))
     stepped = with_sep.withColumn("_s0", s0).withColumn("_s1", s1)
     # A record starts at a non-empty line entered outside quotes; its number counts those starts.
     numbered = running_state_and_count(

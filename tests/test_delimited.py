@@ -1,5 +1,7 @@
 """The distributed delimited-text parser against a character-by-character reading of the same rules."""
 
+import random
+
 import pytest
 from tablelens.sources import delimited
 from tablelens.sources.tables import read_table
@@ -72,11 +74,12 @@ def brute_force(lines, extension):
         return None, []
     sep = "," if extension == "csv" else ("\t" if "\t" in header_line else ("," if "," in header_line else "\t"))
     records, current, inside = [], [], False
-    for t in texts:
+    for i, t in enumerate(texts):
         if not inside and t == "":
             continue
         current.append(t)
-        inside = _ends_inside(t, inside, sep)
+        # A field that no later line closes ends with its line.
+        inside = _ends_inside(t, inside, sep) and any(_scan_quoted(u, 0) is not None for u in texts[i + 1:])
         if not inside:
             records.append("\n".join(current))
             current = []
@@ -115,6 +118,19 @@ def test_parser_matches_reading_of_rules_on_uploads(spark, data_dir, folder):
     assert checked > 50
 
 
+def test_stray_quotes_spoil_one_record_only(spark):
+    # Made-up file contents: random quotes, and one stray quote followed by many plain lines.
+    rng = random.Random(5)
+    lines = [(f, n, "".join(rng.choices('"",ab', k=rng.randint(0, 6)))) for f in range(1, 300) for n in range(1, rng.randint(3, 9))]
+    lines += [(300, n, 'x,"12 inch' if n == 3 else f"{n},ok") for n in range(1, 5001)]
+    listing = spark.createDataFrame([(f, "uploads", "a.csv") for f in range(1, 301)], "file_id bigint, folder string, file_name string")
+    df = spark.createDataFrame(lines, "file_id bigint, line_no int, line string")
+    assert _compare(spark, listing, df) == 299 + 1
+    _, records = delimited.parse_delimited(delimited.delimited_files(listing), df)
+    long = {r.record_no: list(r.fields) for r in records.where("file_id = 300").collect()}
+    assert len(long) == 4999 and long[2] == ["x", "12 inch"] and long[4999] == ["5000", "ok"]
+
+
 def test_parser_on_hand_built_lines(spark):
     # Made-up file contents exercising quotes, line breaks in quotes, padding, BOM and ragged rows.
     listing = spark.createDataFrame(
