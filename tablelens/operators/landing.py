@@ -142,3 +142,36 @@ def user_upload_summary(admitted: DataFrame) -> DataFrame:
         ratio(F.count_if("accepted"), F.count(F.lit(1))).alias("admitted_share"),
         F.max("modified_at").alias("last_upload"),
     )
+
+
+def file_lineage(
+    listing: DataFrame, contents: list[DataFrame], datasets: DataFrame, observations: DataFrame, runs: DataFrame
+) -> DataFrame:
+    """Every file id with its listing, whether its content is stored, and what uses it.
+
+    ``listed`` and ``stored`` tell whether ``listing`` and any of ``contents`` have the file;
+    ``datasets``, ``observations`` and ``tests`` count what refers to it, repeats once. A file that
+    many rows refer to is counted in two steps: distinct references first, then references per file.
+    """
+
+    def references(rows: DataFrame, kind: str, file: str, by: str | None = None) -> DataFrame:
+        by = F.col(by) if by else F.lit(None)
+        return rows.select(F.col(file).alias("file_id"), F.lit(kind).alias("_kind"), by.cast("bigint").alias("_by"))
+
+    used = references(datasets, "dataset", "file_id", "dataset_id")
+    used = used.unionByName(references(observations, "observation", "file_id", "obs_id"))
+    used = used.unionByName(references(runs, "test", "input_file_id", "job_id"))
+    for content in contents:
+        used = used.unionByName(references(content, "content", "file_id"))
+    listed = distinct_files(listing).select("file_id", "file_name", "folder", F.lit("listing").alias("_kind"))
+    every = used.distinct().unionByName(listed, allowMissingColumns=True).where(F.col("file_id").isNotNull())
+    count = lambda kind: F.count_if((F.col("_kind") == kind) & F.col("_by").isNotNull())
+    return every.groupBy("file_id").agg(
+        F.max("file_name").alias("file_name"),
+        F.max("folder").alias("folder"),
+        F.bool_or(F.col("_kind") == "listing").alias("listed"),
+        F.bool_or(F.col("_kind") == "content").alias("stored"),
+        count("dataset").alias("datasets"),
+        count("observation").alias("observations"),
+        count("test").alias("tests"),
+    )

@@ -121,10 +121,10 @@ def predict(model: PipelineModel, rows: DataFrame, keep: list[str], label: str)
     return model.transform(rows).select(*[col(k) for k in keep], col(label).alias(label), "prediction")
 
 
-def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "prediction") -> DataFrame:
-    """One row: ``rows``, ``rmse``, ``r2`` (null when the label has no variance) and ``mae``."""
+def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "prediction", by: list[str] | None = None) -> DataFrame:
+    """One row, or one per ``by``: ``rows``, ``rmse``, ``r2`` (null when the label has no variance) and ``mae``."""
     e = F.col(prediction) - F.col(label)
-    return scored.agg(
+    return scored.groupBy(*(by or [])).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
         (F.lit(1.0) - F.try_divide(F.avg(e * e), F.when(F.var_pop(label) > 0, F.var_pop(label)))).alias("r2"),
@@ -132,6 +132,27 @@ def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "p
     )
 
 
+def backtest(rows: DataFrame, period: str, pipeline: Pipeline, label: str) -> DataFrame:
+    """Fit on all rows of earlier periods and test on each next one: a row per ``period`` but the first.
+
+    Returns ``period``, ``train_rows``, ``test_rows``, ``rmse``, ``mae`` and ``r2``. There is one fit per
+    period, so periods should be few, such as calendar years. ``rows`` are read for each fit.
+    """
+    sizes = dict(sorted(tuple(r) for r in rows.groupBy(period).agg(F.count(F.lit(1))).collect()))
+    kind = rows.schema[period].dataType.simpleString()
+    tested, seen = [], 0
+    for at, size in sizes.items():
+        if seen:
+            model = pipeline.fit(rows.where(F.col(period) < at))
+            scored = predict(model, rows.where(F.col(period) == at), [], label)
+            m = regression_metrics(scored, label).first()
+            tested.append((at, seen, size, m["rmse"], m["mae"], m["r2"]))
+        seen += size
+    return rows.sparkSession.createDataFrame(
+        tested, f"{period} {kind}, train_rows bigint, test_rows bigint, rmse double, mae double, r2 double"
+    )
+
+
 def grouped_elastic_net(
     rows: DataFrame, key: str, features: list[str], label: str, split: str | None = None, min_rows: int = 0,
     reg: float = LINEAR_PARAMS["regParam"], alpha: float = LINEAR_PARAMS["elasticNetParam"],

@@ -77,3 +77,19 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 def user_upload_summary(spark: SparkSession, root: str) -> DataFrame:
     """Uploads per user."""
     return landing.user_upload_summary(_admitted(spark, root))
+
+
+def file_lineage_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Trace every file from landing to use, so that housekeeping spares files in use and broken links show.
+
+    Every run writes the lineage, and the files that are used but not listed as broken links, to a new
+    folder under ``out`` (by default under the shared folder). Returns the lineage, read back.
+    """
+    out = f"{out.rstrip('/')}/{uuid.uuid4().hex}" if out else job_dir(spark, "file_lineage")
+    contents = [read_table(spark, root, name) for name in ("upload_lines", "upload_json", "upload_blobs")]
+    tables = [read_table(spark, root, name) for name in ("datasets", "observations", "perf_runs")]
+    lineage = landing.file_lineage(read_table(spark, root, "upload_files"), contents, *tables)
+    lineage.write.parquet(f"{out}/lineage")
+    lineage = spark.read.schema(lineage.schema).parquet(f"{out}/lineage")
+    lineage.where("NOT listed AND datasets + observations + tests > 0").drop("listed").write.parquet(f"{out}/broken_links")
+    return lineage.drop("listed")

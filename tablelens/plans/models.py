@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.dates import parse_date_text
 from tablelens.operators import clustering, features, models
 from tablelens.session import job_dir, results_root
 from tablelens.sources.sinks import free_moment, sink_json
@@ -172,6 +173,29 @@ def regression_by_dataset(spark: SparkSession, root: str) -> DataFrame:
     return fits.select("dataset_id", "train_rows", "test_rows", "coef_x1", "coef_x2", "coef_x3", "intercept", "r2")
 
 
+def backtest_regression_job(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
+    """Whether the regression holds over time: fitted on past years and tested on the next, for every year.
+
+    Saves the metrics of all years as run-stamped JSON.
+    """
+    obs = _obs(spark, root)
+    rows = obs.where(features.usable(obs, [LABEL, *NUMERIC])).select(
+        F.year(parse_date_text(F.col("observed_on"))).alias("test_year"), LABEL, *NUMERIC, *LINEAR_TEXT
+    ).where("test_year IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tested = models.backtest(rows, "test_year", models.linear_pipeline(NUMERIC, LINEAR_TEXT, LABEL), LABEL)
+    finally:
+        rows.unpersist()
+    sink_json(tested, results or results_root(spark), "backtest_regression")
+    return tested
+
+
+def fit_on_past(spark: SparkSession, root: str, before: str) -> PipelineModel:
+    """The linear regression fitted on all usable observations that arrived before a time."""
+    past = _obs(spark, root).where(F.col("ingested_at") < F.lit(before).cast("timestamp_ntz"))
+    return models.linear_pipeline(NUMERIC, LINEAR_TEXT, LABEL).fit(past.where(features.usable(past, [LABEL, *NUMERIC])))
+
+
 def _clustering(spark: SparkSession, root: str, k: int = 5) -> clustering.Clustering:
     if not 2 <= k <= 10:
         raise ValueError(f"k must be from 2 to 10, not {k}")

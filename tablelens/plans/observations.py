@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.operators import profile, quality, timeseries
+from tablelens.operators import outliers, profile, quality, timeseries
 from tablelens.session import job_dir, results_root
 from tablelens.sources import sinks
 from tablelens.sources.tables import read_table
@@ -174,6 +174,24 @@ def clean_observations_job(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.schema(clean.schema).parquet(f"{out}/clean")
 
 
+def outlier_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Implausible measurements: values far outside the quartiles of their dataset, such as placeholder amounts.
+
+    Every run writes the report and a table of all outliers to a new folder under ``out`` (by default
+    under the shared folder). Returns the report, read back.
+    """
+    out = f"{out.rstrip('/')}/{uuid.uuid4().hex}" if out else job_dir(spark, "outlier_report")
+    obs = _obs(spark, root)
+    values = outliers.measure_values(obs, "dataset_id", "obs_id", quality.MEASURES)
+    limits = outliers.quartiles(values, "dataset_id")
+    found = outliers.outliers(values, limits, "dataset_id", "obs_id")
+    found.write.parquet(f"{out}/outliers")
+    found = spark.read.schema(found.schema).parquet(f"{out}/outliers")
+    report = outliers.outlier_report(obs, limits, found, "dataset_id", quality.MEASURES)
+    report.write.parquet(f"{out}/report")
+    return spark.read.schema(report.schema).parquet(f"{out}/report")
+
+
 def sink_json(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
     """Save missing values of observations as JSON records in a new run-stamped folder and read them back."""
     rows = profile.missing_values(_obs(spark, root))

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.operators import landing, uploads
+from tablelens.operators import landing, upload_models, uploads
 from tablelens.session import job_dir, results_root, shared_dir
 from tablelens.sources import delimited, json_bodies, workbooks
 from tablelens.sources.sinks import free_moment, read_json_results, sink_json
@@ -61,7 +61,7 @@ def preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def scan_json(spark: SparkSession, root: str) -> DataFrame:
     """Records and fields of every uploaded JSON body, with its layout."""
-    return json_bodies.json_cells(read_table(spark, root, "upload_json"))
+    return json_bodies.json_cells(read_table(spark, root, "upload_json")).drop("field_no")
 
 
 def scan_xlsx(spark: SparkSession, root: str) -> DataFrame:
@@ -77,9 +77,9 @@ def _admitted_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.workbook_records(books).checkpoint()
 
 
-def _loads(spark: SparkSession, root: str, books: DataFrame | None = None) -> DataFrame:
+def _loads(spark: SparkSession, root: str, described: tuple | None = None, books: DataFrame | None = None) -> DataFrame:
     admitted = landing.admission(read_table(spark, root, "upload_files"))
-    headers, records, _, types = _described(spark, root)
+    headers, records, _, types = described or _described(spark, root)
     info = uploads.table_info(headers, records, types)
     layouts = json_bodies.json_layouts(read_table(spark, root, "upload_json"))
     return uploads.load_status(admitted, info, layouts, books)
@@ -118,6 +118,14 @@ def profile_uploads(spark: SparkSession, root: str, results: str | None = None)
     return read_json_results(spark, path, profile.schema).select(*profile.columns)
 
 
+def _intake(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What became of every uploaded file, with the cells of the delimited uploads and the records of the workbooks."""
+    described, books = _described(spark, root), _admitted_workbooks(spark, root)
+    loads = _loads(spark, root, described, uploads.workbook_info(books))
+    outcome = uploads.intake(landing.admission(read_table(spark, root, "upload_files")), loads)
+    return outcome.checkpoint(), described[2], books
+
+
 def upload_intake_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Admit, load and validate every uploaded file of any format, and tell what became of each.
 
@@ -125,10 +133,7 @@ def upload_intake_job(spark: SparkSession, root: str, out: str | None = None) ->
     folder under ``out`` (by default under the shared folder). Returns both, read back.
     """
     out = f"{out.rstrip('/')}/{uuid.uuid4().hex}" if out else job_dir(spark, "upload_intake")
-    books = uploads.workbook_info(_admitted_workbooks(spark, root))
-    outcome = uploads.intake(landing.admission(read_table(spark, root, "upload_files")), _loads(spark, root, books))
-    shared_dir(spark)
-    outcome = outcome.checkpoint()
+    outcome, _, _ = _intake(spark, root)
     outcome.where("status = 'ready'").write.parquet(f"{out}/ready")
     outcome.where("status <> 'ready'").write.parquet(f"{out}/set_aside")
     return spark.read.schema(outcome.schema).parquet(f"{out}/ready", f"{out}/set_aside")
@@ -152,3 +157,28 @@ def upload_bytes_profile(spark: SparkSession, root: str, results: str | None = N
     profile = uploads.profile_cells(cells, types, info)
     path = sink_json(profile, out, "workbook_profile", at, per="file_id")
     return read_json_results(spark, path, profile.schema).select(*profile.columns)
+
+
+def upload_regression_job(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
+    """Fit the default regression to every usable uploaded file of any format and test it on a fifth of its records.
+
+    Files are admitted and validated first. The first numeric column is the label, the next three are
+    features. Coefficients and metrics are saved as one run-stamped JSON report per file.
+    """
+    outcome, delimited_cells, books = _intake(spark, root)
+    ready = outcome.where("status = 'ready'")
+    bodies = json_bodies.json_cells(read_table(spark, root, "upload_json")).withColumnsRenamed(
+        {"field_no": "column_no", "field": "column_name"}
+    )
+    # A file counts in the format of its extension only.
+    formats = {("csv", "txt"): delimited_cells, ("xlsx", "xls"): workbooks.workbook_cells(books), ("json",): bodies}
+    columns = ["file_id", "record_no", "column_no", "column_name", "value"]
+    parts = [
+        cells.join(ready.where(F.col("extension").isin(*kinds)).select("file_id"), "file_id", "left_semi").select(*columns)
+        for kinds, cells in formats.items()
+    ]
+    # Written once: types, fits and tests all read the cells.
+    cells = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint()
+    fits = upload_models.fit_files(ready.select("file_id", "num_rows"), cells)
+    path = sink_json(fits, results or results_root(spark), "upload_regression", per="file_id")
+    return read_json_results(spark, path, fits.schema).select(*fits.columns).drop("intercept", "coefficients")

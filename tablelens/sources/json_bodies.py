@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-CELL_SCHEMA = "file_id bigint, layout string, record_no int, field string, value string"
+CELL_SCHEMA = "file_id bigint, layout string, record_no int, field_no int, field string, value string"
 LAYOUT_SCHEMA = "file_id bigint, layout string, num_rows bigint, num_columns int"
 
 
@@ -92,7 +92,10 @@ def _decoder():
 
 
 def json_cells(bodies: DataFrame) -> DataFrame:
-    """One row per file, record and field present; an invalid file gives one row with nulls."""
+    """One row per file, record and field present; an invalid file gives one row with nulls.
+
+    ``field_no`` numbers the fields of a file from 1 in the order in which they first appear.
+    """
     decode = _decoder()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,11 +104,12 @@ def json_cells(bodies: DataFrame) -> DataFrame:
             for file_id, body in zip(batch["file_id"], batch["body"]):
                 layout, rows = decode(body)
                 if layout == "invalid":
-                    out.append((file_id, layout, None, None, None))
+                    out.append((file_id, layout, None, None, None, None))
                 else:
-                    out += [(file_id, layout, r, f, v) for r, f, v in rows]
-            yield pd.DataFrame(out, columns=["file_id", "layout", "record_no", "field", "value"]).astype(
-                {"record_no": "Int32"}
+                    numbers = {f: i for i, f in enumerate(dict.fromkeys(f for _, f, _ in rows), start=1)}
+                    out += [(file_id, layout, r, numbers[f], f, v) for r, f, v in rows]
+            yield pd.DataFrame(out, columns=["file_id", "layout", "record_no", "field_no", "field", "value"]).astype(
+                {"record_no": "Int32", "field_no": "Int32"}
             )
 
     return bodies.select("file_id", "body").mapInPandas(run, CELL_SCHEMA)

@@ -5,7 +5,8 @@ aggregates) in a checkpoint, and writes output that a replayed micro-batch rewri
 duplicates:
 
 - tables keyed by an id take only the rows whose id they don't hold yet, so a batch may be replayed in
-  part or whole, from any checkpoint, and no id is kept in streaming state;
+  part or whole, from any checkpoint, and no id is kept in streaming state; they are partitioned by month
+  of arrival, and a batch looks only at its own months;
 - tallies go to a ``batch_id=<n>`` folder per batch, overwritten on replay;
 - complete-mode aggregates write each epoch's whole result to ``epoch=<n>`` and readers take the
   latest epoch.
@@ -18,17 +19,25 @@ query running and get the ``StreamingQuery`` back instead.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tablelens.functions.dates import parse_date_text
 from tablelens.functions.stats import is_missing, percentage
 from tablelens.operators import landing, patterns, quality, scaling
-from tablelens.operators.prefix import global_rank
+from tablelens.operators.features import usable
+from tablelens.plans import models
 from tablelens.session import job_dir, path_exists
 from tablelens.sources.tables import read_table, stream_table
 
+MONTH = "_arrived_in"
+
 
 def _run(writer, once: bool) -> StreamingQuery | None:
     if once:
@@ -47,13 +56,26 @@ def _batches_writer(out: str):
     return write
 
 
-def _add_new(batch: DataFrame, path: str, key: str) -> None:
-    """Append the rows of a batch whose key the table at ``path`` lacks, one per key."""
-    rows = batch.dropDuplicates([key])
+def _add_new(batch: DataFrame, path: str, key: str, at: str) -> None:
+    """Append the rows of a batch whose key the table at ``path`` lacks, one per key.
+
+    The table is partitioned by the month of the time ``at``. Rows with the same key are copies and share
+    that month, so only the months that the batch holds are looked at, however long the table has grown.
+    """
+    month = F.coalesce(F.date_format(at, "yyyy-MM"), F.lit("none"))
+    rows = batch.dropDuplicates([key]).withColumn(MONTH, month)
     if path_exists(batch.sparkSession, path):
-        known = batch.sparkSession.read.schema(batch.schema).parquet(path).select(key)
-        rows = rows.join(known, key, "left_anti").select(*batch.columns)
-    rows.write.mode("append").parquet(path)
+        # At most one value per calendar month.
+        months = [r[0] for r in batch.select(month).distinct().collect()]
+        known = batch.sparkSession.read.schema(rows.schema).parquet(path).where(F.col(MONTH).isin(months))
+        rows = rows.join(known.select(key), key, "left_anti").select(*rows.columns)
+    # Keeps the rows of a month together in few files, but spreads a month that holds very many.
+    rows.hint("rebalance", F.col(MONTH)).write.mode("append").partitionBy(MONTH).parquet(path)
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table written by :func:`_add_new`, without its partition column."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
@@ -82,15 +104,15 @@ def stream_upload_admission(
     schema = landing.admission(listing).select(*landing.ADMISSION_COLUMNS).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decided = landing.admission(batch).select(*landing.ADMISSION_COLUMNS)
-        _add_new(decided.where("accepted"), f"{work}/admitted", "file_id")
-        _add_new(decided.where(~F.col("accepted")), f"{work}/quarantine", "file_id")
+        decided = landing.admission(batch).select(*landing.ADMISSION_COLUMNS, "modified_at")
+        _add_new(decided.where("accepted"), f"{work}/admitted", "file_id", "modified_at")
+        _add_new(decided.where(~F.col("accepted")), f"{work}/quarantine", "file_id", "modified_at")
 
     writer = listing.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
     query = _run(writer, once)
     if query is not None:
         return query
-    parts = [spark.read.schema(schema).parquet(f"{work}/{side}") for side in ("admitted", "quarantine")]
+    parts = [_stored(spark, f"{work}/{side}", schema) for side in ("admitted", "quarantine")]
     return parts[0].unionByName(parts[1]).select(*landing.ADMISSION_COLUMNS)
 
 
@@ -101,13 +123,13 @@ def stream_observation_ingest(
     work = _work(spark, "stream_observation_ingest", work)
     rows = stream_table(spark, root, "observations", max_files_per_trigger)
     writer = (
-        rows.writeStream.foreachBatch(lambda batch, _: _add_new(batch, f"{work}/table", "obs_id"))
+        rows.writeStream.foreachBatch(lambda batch, _: _add_new(batch, f"{work}/table", "obs_id", "ingested_at"))
         .option("checkpointLocation", f"{work}/checkpoint")
     )
     query = _run(writer, once)
     if query is not None:
         return query
-    return spark.read.schema(rows.schema).parquet(f"{work}/table")
+    return _stored(spark, f"{work}/table", rows.schema)
 
 
 def stream_missing_counts(
@@ -181,33 +203,21 @@ def stream_item_counts(
 ) -> DataFrame | StreamingQuery:
     """Item popularity kept current as transactions arrive; a repeated ``txn_id`` adds nothing.
 
-    One aggregation counts both items and transactions: every basket contributes its items and one
-    null item that stands for the transaction itself.
+    Each transaction's basket is stored once, and the counts are derived from everything stored, so no
+    id is kept in streaming state.
     """
     work = _work(spark, "stream_item_counts", work)
     txns = stream_table(spark, root, "transactions", max_files_per_trigger)
-    baskets = patterns.to_baskets(txns)
-    counted = (
-        baskets.select(F.explode(F.concat("basket", F.array(F.lit(None).cast("string")))).alias("item"))
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("baskets"))
-    )
-    writer = (
-        counted.writeStream.outputMode("complete")
-        .foreachBatch(_epoch_writer(f"{work}/items"))
-        .option("checkpointLocation", f"{work}/checkpoint")
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _add_new(patterns.to_baskets(batch, keep=["txn_at"]), f"{work}/baskets", "txn_id", "txn_at")
+
+    writer = txns.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
     query = _run(writer, once)
     if query is not None:
         return query
-    latest = _latest_epoch(spark, f"{work}/items")
-    totals = latest.where(F.col("item").isNull()).select("baskets").first()
-    n = totals["baskets"] if totals else 0
-    items = latest.where(F.col("item").isNotNull())
-    shared = items.select("item", "baskets", F.try_divide(F.col("baskets").cast("double"), F.lit(n).cast("double")).alias("share"))
-    return global_rank(shared, [F.desc("baskets"), F.asc("item")]).select(
-        "item", "baskets", "share", F.col("rank").cast("int").alias("rank")
-    )
+    stored = spark.read.schema("txn_id bigint, basket array<string>").parquet(f"{work}/baskets")
+    return patterns.item_frequency(stored)
 
 
 def stream_scaling_metrics(
@@ -220,13 +230,13 @@ def stream_scaling_metrics(
     work = _work(spark, "stream_scaling_metrics", work)
     runs = stream_table(spark, root, "perf_runs", max_files_per_trigger)
     writer = (
-        runs.writeStream.foreachBatch(lambda batch, _: _add_new(batch, f"{work}/runs", "run_id"))
+        runs.writeStream.foreachBatch(lambda batch, _: _add_new(batch, f"{work}/runs", "run_id", "started_at"))
         .option("checkpointLocation", f"{work}/checkpoint")
     )
     query = _run(writer, once)
     if query is not None:
         return query
-    stored = spark.read.schema(runs.schema).parquet(f"{work}/runs")
+    stored = _stored(spark, f"{work}/runs", runs.schema)
     return scaling.scaling_metrics(stored).select(*scaling.METRIC_COLUMNS)
 
 
@@ -252,3 +262,44 @@ def current_dataset_quality(spark: SparkSession, root: str, work: str) -> DataFr
     """The quality report of everything that the stream with this ``work`` folder has taken in so far."""
     tallies = quality.merged_tallies(spark.read.parquet(f"{work}/tallies"))
     return quality.quality_of_tallies(tallies, read_table(spark, root, "datasets"))
+
+
+def _saved_model(spark: SparkSession, work: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model of a job, fitted and saved at its first start and loaded from there ever after.
+
+    Its path is noted only when it is saved whole, so a start that was cut short fits it again.
+    """
+    note = f"{work}/model_path"
+    noted = spark.read.schema("path string").parquet(note).first() if path_exists(spark, note) else None
+    path = noted["path"] if noted else f"{work}/models/{uuid.uuid4().hex}"
+    if not noted:
+        fit().write().save(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(note)
+    return PipelineModel.load(path)
+
+
+def stream_scoring_job(
+    spark: SparkSession, root: str, work: str | None = None, once: bool = True, max_files_per_trigger: int | None = None,
+    cutoff: str = "2024-01-01 00:00:00",
+) -> DataFrame | StreamingQuery:
+    """Score observations as they arrive with the regression fitted on those that arrived before ``cutoff``.
+
+    The model is fitted and saved when the job first starts; later rows never change it. Each ``obs_id``
+    is scored once. Rows that lack a feature go to the quarantine table; the label may be missing.
+    """
+    work = _work(spark, "stream_scoring", work)
+    model = _saved_model(spark, work, lambda: models.fit_on_past(spark, root, cutoff))
+    arriving = stream_table(spark, root, "observations", max_files_per_trigger)
+    arriving = arriving.where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        complete = usable(batch, models.NUMERIC)
+        scored = model.transform(batch.where(complete))
+        _add_new(scored.select("obs_id", "dataset_id", "ingested_at", "y", "prediction"), f"{work}/scored", "obs_id", "ingested_at")
+        _add_new(batch.where(~complete), f"{work}/quarantine", "obs_id", "ingested_at")
+
+    writer = arriving.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+    query = _run(writer, once)
+    if query is not None:
+        return query
+    return spark.read.parquet(f"{work}/scored").select("obs_id", "dataset_id", "y", "prediction")

@@ -92,3 +92,26 @@ def test_profile_uploads_reports_invalid_files(spark, sf001, scratch):
     assert not bad & {r.file_id for r in profiled.select("file_id").distinct().collect()}
     per_file = [p for p in os.listdir(f"{scratch}/{_folders(scratch, 'upload_profile')[0]}") if p.startswith("report=")]
     assert len(per_file) == profiled.select("file_id").distinct().count()
+
+
+def test_outliers_are_written_and_counted(spark, sf001, scratch):
+    report = {(r.dataset_id, r.column_name): r.outliers for r in observations.outlier_report_job(spark, sf001, out=scratch).collect()}
+    written = spark.read.parquet(f"{scratch}/{os.listdir(scratch)[0]}/outliers")
+    counts = {(r.dataset_id, r.column_name): r["count"] for r in written.groupBy("dataset_id", "column_name").count().collect()}
+    assert counts and counts == {group: n for group, n in report.items() if n}
+
+
+def test_broken_links_are_used_files_without_listing(spark, sf001, scratch):
+    lineage = landing.file_lineage_job(spark, sf001, out=scratch)
+    broken = spark.read.parquet(f"{scratch}/{os.listdir(scratch)[0]}/broken_links")
+    want = lineage.where("file_name IS NULL AND datasets + observations + tests > 0")
+    assert sorted(r.file_id for r in broken.collect()) == sorted(r.file_id for r in want.collect())
+
+
+def test_backtest_uses_only_the_past(spark, sf001, scratch):
+    got = {r.test_year: r for r in models.backtest_regression_job(spark, sf001, results=scratch).collect()}
+    assert sorted(got) == list(range(2019, 2025)) and len(_folders(scratch, "backtest_regression")) == 1
+    for year, row in got.items():
+        earlier = got.get(year - 1)
+        assert earlier is None or row.train_rows == earlier.train_rows + earlier.test_rows
+        assert row.r2 >= 0.98 and row.rmse <= 1.6

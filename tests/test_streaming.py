@@ -114,3 +114,27 @@ def test_dataset_quality_resumes(spark, sf001, scratch):
     _land(repeats, root, "observations", "repeats")
     got = jobs.stream_dataset_quality(spark, root, work)
     _same(got, quality.dataset_quality(obs.unionByName(repeats), datasets), "quality")
+
+
+def test_scoring_resumes_with_the_saved_model(spark, sf001, scratch):
+    root, work = f"{scratch}/land", f"{scratch}/work"
+    obs = read_table(spark, sf001, "observations")
+    past, new = obs.where("ingested_at < '2024-01-01'"), obs.where("ingested_at >= '2024-01-01'")
+    _land(past, root, "observations", "past")
+    halves = _split_by(new, "obs_id", 2)
+    _land(halves[0], root, "observations", 0)
+    first = {r.obs_id: r.prediction for r in jobs.stream_scoring_job(spark, root, work).collect()}
+    # Made-up old rows that would change the model if it were fitted again.
+    _land(past.withColumn("y", F.lit(0.0)), root, "observations", "spoiled")
+    _land(halves[1], root, "observations", 1)
+    _land(halves[0], root, "observations", "repeats")
+    got = jobs.stream_scoring_job(spark, root, work, max_files_per_trigger=1)
+    rows = got.collect()
+    scores = {r.obs_id: r.prediction for r in rows}
+    complete = new.where(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in ("x1", "x2", "x3", "units")))
+    assert len(scores) == len(rows) == complete.select("obs_id").distinct().count()
+    assert first and all(scores[i] == p for i, p in first.items())
+    errors = [r.prediction - r.y for r in rows if r.y is not None and r.y == r.y]
+    assert max(map(abs, errors)) < 10 and (sum(e * e for e in errors) / len(errors)) ** 0.5 <= 1.6
+    aside = spark.read.parquet(f"{work}/quarantine")
+    assert aside.count() == new.select("obs_id").distinct().count() - len(rows) > 0
