@@ -3,7 +3,9 @@
 The automaton holds every run of words of the licence templates. A document is streamed through it
 word by word: its state is the longest run that ends at the word and occurs in a template. Short
 phrases are found wherever they stand in full. Longer notices are found by chaining long matches that
-follow each other in the same order as in a template, which bridges edited and left-out words.
+follow each other in the same order as in a template, which bridges edited and left-out words. Words that
+several notices share count for each of them; of notices found at the same place, the one that covers most
+of it is kept.
 """
 
 from __future__ import annotations
@@ -35,7 +37,27 @@ NOTICES = {
         (at your option) any later version.""",
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""",
+    "lgpl": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+        License, or (at your option) any later version.""",
+    "agpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation, either version 3 of the
+        License, or (at your option) any later version.""",
+    "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+        MPL was not distributed with this file, You can obtain one at""",
+    "epl": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License 2.0 which is available at""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "boost": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+        software and accompanying documentation covered by this license to use, reproduce, display, distribute,
+        execute, and transmit the Software""",
+    "zlib": """Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following restrictions""",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "cc0": """has waived all copyright and related or neighboring rights to this work""",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "all-rights-reserved": "All rights reserved.",
 }
 #: Lower-cases A-Z and turns every other ASCII byte but 0-9 and a-z into a space.
@@ -53,16 +75,22 @@ class Automaton:
     def __init__(self, templates: list[list[bytes]]):
         self.words: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
-        self.link, self.length, self.where = [-1], [0], [(-1, -1)]
+        self.link, self.length = [-1], [0]
         self.whole: dict[int, int] = {}
         for number, template in enumerate(templates):
             state = 0
-            for place, word in enumerate(template):
-                state = self._extend(state, self.words.setdefault(word, len(self.words)), (number, place))
+            for word in template:
+                state = self._extend(state, self.words.setdefault(word, len(self.words)))
+        #: Every (template, place) where the runs of a state end.
+        self.places: list[set[tuple[int, int]]] = [set() for _ in self.next]
         for number, template in enumerate(templates):
             state = 0
-            for word in template:
+            for place, word in enumerate(template):
                 state = self.next[state][self.words[word]]
+                shorter = state
+                while shorter:
+                    self.places[shorter].add((number, place))
+                    shorter = self.link[shorter]
             self.whole[state] = number
         # Templates that end wherever a state does: its own and those of its suffixes.
         self.endings = [[] for _ in self.next]
@@ -74,7 +102,6 @@ class Automaton:
         self.next.append(dict(self.next[state]))
         self.link.append(self.link[state])
         self.length.append(length)
-        self.where.append(self.where[state])
         return len(self.next) - 1
 
     def _divide(self, state: int, word: int) -> int:
@@ -89,13 +116,12 @@ class Automaton:
             state = self.link[state]
         return clone
 
-    def _extend(self, last: int, word: int, where: tuple[int, int]) -> int:
+    def _extend(self, last: int, word: int) -> int:
         if word in self.next[last]:
             return self._divide(last, word)
         self.next.append({})
         self.length.append(self.length[last] + 1)
         self.link.append(0)
-        self.where.append(where)
         new = len(self.next) - 1
         while last >= 0 and word not in self.next[last]:
             self.next[last][word] = new
@@ -129,42 +155,74 @@ class Scanner:
         self.templates = [words_of(t) for t in (*phrases, *notices.values())]
         self.phrases, self.shortest, self.covered = len(phrases), shortest, covered
         self.automaton = Automaton(self.templates)
+        self.runs = [self._runs(state) for state in range(len(self.automaton.next))]
+
+    def _runs(self, state: int) -> dict[int, list[tuple[int, int]]]:
+        """For each notice, the ends of its runs that a match in ``state`` ends with, and how long they are at most."""
+        found: dict[tuple[int, int], int] = {}
+        while self.automaton.length[state] >= self.shortest:
+            for place in self.automaton.places[state]:
+                found.setdefault(place, self.automaton.length[state])
+            state = self.automaton.link[state]
+        runs: dict[int, list[tuple[int, int]]] = {}
+        for (number, end), length in sorted(found.items()):
+            if number >= self.phrases:
+                runs.setdefault(number, []).append((end, length))
+        return runs
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], dict[int, float]]:
         """Number of words, ``(start, phrase)`` of every phrase, and the covered share of each notice found."""
         words = words_of(text)
         phrases: list[tuple[int, int]] = []
-        matches: list[tuple[int, int, int, int]] = []
-        endings, where = self.automaton.endings, self.automaton.where
+        matches: list[tuple[int, int, list[tuple[int, int]]]] = []
+        endings = self.automaton.endings
         for place, state, length in self.automaton.stream(words):
             for size, number in endings[state]:
                 if size <= length:
                     if number < self.phrases:
                         phrases.append((place - size + 1, number))
-                    else:
-                        matches.append((number, place, len(self.templates[number]) - 1, size))
+                    elif size < self.shortest:
+                        matches.append((place, number, [(size - 1, size)]))
             if length >= self.shortest:
-                number, end = where[state]
-                if number >= self.phrases:
-                    matches.append((number, place, end, length))
-        return len(words), phrases, self._chain(matches)
+                matches += [(place, number, [(end, min(length, most)) for end, most in ends]) for number, ends in self.runs[state].items()]
+        return len(words), phrases, self._strongest(self._chain(matches))
 
-    def _chain(self, matches: list[tuple[int, int, int, int]]) -> dict[int, float]:
-        """Best covered share of each notice, over chains of matches in the notice's order.
+    def _chain(self, matches: list[tuple[int, int, list[tuple[int, int]]]]) -> list[tuple[int, int, int, int]]:
+        """``(start, last, covered words, notice)`` of every chain of matches in a notice's order that covers enough of it.
 
         A chain ends where the document has gone on for more than the notice's length without a match.
         """
+        chains: list[list[int]] = []
+        open_: dict[int, list[int]] = {}
+        for place, number, ends in matches:
+            chain = open_.get(number)
+            after = [e for e in ends if e[0] > chain[4]] if chain and place - chain[1] <= len(self.templates[number]) else []
+            end, length = (after or ends)[0]
+            if not after:
+                chain = open_[number] = [place - length + 1, place - length, 0, number, end - length]
+                chains.append(chain)
+            chain[2] += min(length, end - chain[4], place - chain[1])
+            chain[1], chain[4] = place, end
+        return [tuple(c[:4]) for c in chains if c[2] >= self.covered * len(self.templates[c[3]])]
+
+    def _strongest(self, chains: list[tuple[int, int, int, int]]) -> dict[int, float]:
+        """Best covered share of each notice, without chains that overlap one of another notice that covers more."""
         best: dict[int, float] = {}
-        open_: dict[int, tuple[int, int, int]] = {}
-        for number, place, end, length in matches:
-            size = len(self.templates[number])
-            at, upto, count = open_.get(number, (-size, -1, 0))
-            if end <= upto or place - at > size:
-                at, upto, count = place, -1, 0
-            count += min(length, end - upto)
-            open_[number] = (place, end, count)
-            best[number] = max(best.get(number, 0.0), count / size)
-        return {number: share for number, share in best.items() if share >= self.covered}
+        share = lambda chain: chain[2] / len(self.templates[chain[3]])
+        group: list[tuple[int, int, int, int]] = []
+        end = -1
+        for chain in [*sorted(chains), None]:
+            if chain is None or chain[0] > end:
+                kept: list[tuple[int, int, int, int]] = []
+                for one in sorted(group, key=lambda c: (-c[2], -share(c), c[3])):
+                    if all(one[1] < other[0] or other[1] < one[0] for other in kept):
+                        kept.append(one)
+                        best[one[3]] = max(best.get(one[3], 0.0), share(one))
+                group = []
+            if chain is not None:
+                group.append(chain)
+                end = max(end, chain[1])
+        return best
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:

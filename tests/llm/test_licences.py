@@ -34,3 +34,23 @@ def test_phrases_notices_and_odd_rows(spark, odd_docs, no_docs):
     odd = licences.scan(odd_docs)
     assert odd.count() == odd_docs.count() and odd.where("labels <> ''").count() == 0
     assert licences.scan(no_docs).count() == 0
+
+
+def test_every_notice_is_found_alone_and_among_others():
+    scanner = licences.Scanner(licences.PHRASES, licences.NOTICES)
+    label = lambda text: {scanner.labels[n]: share for n, share in scanner.scan(text)[2].items()}
+    for name, notice in licences.NOTICES.items():
+        assert label(f"Some words. {notice} More words.") == {name: 1.0}, name
+        edited = notice.split()
+        if len(edited) > 12:
+            del edited[7]
+            assert list(label(" ".join(edited))) == [name], name
+    together = " and some other words ".join(licences.NOTICES.values())
+    assert label(together) == dict.fromkeys(licences.NOTICES, 1.0)
+
+
+def test_words_shared_by_notices_count_for_each():
+    notices = {"one": "a b c d e f g h", "two": "p q c d e f r s"}
+    scanner = licences.Scanner({}, notices, covered=0.5)
+    assert {scanner.labels[n]: share for n, share in scanner.scan("x c d e f r s x")[2].items()} == {"two": 0.75}
+    assert {scanner.labels[n]: share for n, share in scanner.scan("a b c d e f x y z y x y z p q c d e f")[2].items()} == {"one": 0.75, "two": 0.75}
