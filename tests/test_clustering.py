@@ -7,6 +7,8 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
 from tablelens.operators import clustering
+from tablelens.plans import models
+from tablelens.sources.tables import read_table
 
 
 def _blobs(spark):
@@ -41,3 +43,21 @@ def test_constant_feature_scales_to_zero(spark):
 def test_empty_feature_list_is_rejected(spark):
     with pytest.raises(ValueError):
         clustering.fit_kmeans(_blobs(spark), [], 3)
+
+
+def test_observations_get_their_nearest_center(spark, sf001):
+    centers = {}
+    for r in models.kmeans(spark, sf001).collect():
+        centers.setdefault(r.cluster, {})[r.feature] = (r.center, r.center_original / r.center)
+    labels = {r.obs_id: (r.cluster, r.distance) for r in models.assign_clusters(spark, sf001).collect()}
+    rows = read_table(spark, sf001, "observations").where("x1 IS NOT NULL AND x2 IS NOT NULL AND NOT isnan(x1) AND NOT isnan(x2)").collect()
+    assert len(labels) == len({r.obs_id for r in rows})
+    # The two reports fit apart and may number the same clusters differently.
+    pairs = set()
+    for r in rows:
+        away = {k: sum((r[f] / scale - at) ** 2 for f, (at, scale) in c.items()) ** 0.5 for k, c in centers.items()}
+        cluster, distance = labels[r.obs_id]
+        nearest = min(away, key=away.get)
+        assert abs(distance - away[nearest]) < 1e-6
+        pairs.add((cluster, nearest))
+    assert len(pairs) == len(centers)
