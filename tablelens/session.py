@@ -60,3 +60,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The plain path of a folder on a local or mounted disk; None for a path in any other store."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
