@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablelens.operators import landing, upload_models, uploads
 from tablelens.session import job_dir, results_root, shared_dir
 from tablelens.sources import delimited, json_bodies, workbooks
-from tablelens.sources.sinks import free_moment, read_json_results, sink_json
+from tablelens.sources.sinks import free_moment, sink_json
 from tablelens.sources.tables import read_table
 
 
@@ -113,9 +113,9 @@ def profile_uploads(spark: SparkSession, root: str, results: str | None = None)
     valid = checked.where("is_valid").select("file_id")
     profile = uploads.profile_cells(
         cells.join(valid, "file_id", "left_semi"), types.join(valid, "file_id", "left_semi"), info
-    )
-    path = sink_json(profile, out, "upload_profile", at, per="file_id")
-    return read_json_results(spark, path, profile.schema).select(*profile.columns)
+    ).checkpoint()
+    sink_json(profile, out, "upload_profile", at, per="file_id")
+    return profile
 
 
 def _intake(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -154,9 +154,10 @@ def upload_bytes_profile(spark: SparkSession, root: str, results: str | None = N
     valid = records.join(checked.where("reason IS NULL").select("file_id"), "file_id", "left_semi")
     cells = workbooks.workbook_cells(valid)
     types = uploads.column_types(valid.where("record_no = 0").select("file_id", "columns"), cells)
-    profile = uploads.profile_cells(cells, types, info)
-    path = sink_json(profile, out, "workbook_profile", at, per="file_id")
-    return read_json_results(spark, path, profile.schema).select(*profile.columns)
+    # Stored whole: reading back very many small reports takes longer than writing them.
+    profile = uploads.profile_cells(cells, types, info).checkpoint()
+    sink_json(profile, out, "workbook_profile", at, per="file_id")
+    return profile
 
 
 def upload_regression_job(spark: SparkSession, root: str, results: str | None = None) -> DataFrame:
@@ -179,6 +180,6 @@ def upload_regression_job(spark: SparkSession, root: str, results: str | None =
     ]
     # Written once: types, fits and tests all read the cells.
     cells = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint()
-    fits = upload_models.fit_files(ready.select("file_id", "num_rows"), cells)
-    path = sink_json(fits, results or results_root(spark), "upload_regression", per="file_id")
-    return read_json_results(spark, path, fits.schema).select(*fits.columns).drop("intercept", "coefficients")
+    fits = upload_models.fit_files(ready.select("file_id", "num_rows"), cells).checkpoint()
+    sink_json(fits, results or results_root(spark), "upload_regression", per="file_id")
+    return fits.drop("intercept", "coefficients")

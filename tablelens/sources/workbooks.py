@@ -6,8 +6,9 @@ day unless it is midnight. Empty cells, empty text and errors are null.
 
 Spark has no spreadsheet source, so tasks unpack the files and pass on the stored cells: row, type, number
 format and text. What these mean, and which records they make up, is worked out with Spark expressions. A
-sheet is read twice, row by row: the first pass proves the file whole, so a damaged file gives no half-read
-records. A workbook can't be split, and its table of shared texts is held in memory.
+sheet is read to its end before any row is passed on, so a damaged file gives no half-read records; one too long
+to hold is then read again, row by row. A workbook can't be split, and its table of shared texts is held in
+memory. Small files can take long to read, so they are dealt out over tasks by number, not by size.
 """
 
 from __future__ import annotations
@@ -25,11 +26,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.operators.skew import deal_out
+
 # Number formats that show a date or time and that workbooks use without defining them.
 DATE_FORMATS = [*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)]
 #: Size of the largest sheet that the format allows.
 MOST_ROWS, MOST_COLUMNS = 1_048_576, 16_384
 BATCH_ROWS = 5_000
+#: A number of at most 15 digits without needless zeros, which is already its own shortest text.
+SHORTEST = r"^(?=.{1,15}\z)-?(?:0|[1-9][0-9]*)(?:\.[0-9]*[1-9])?\z"
 _CELL = "struct<kind:string,format:string,stored:string>"
 _MALFORMED = (
     zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError, TypeError, AttributeError, StopIteration,
@@ -105,13 +110,14 @@ def _stored_rows(content: bytes | None) -> Iterator[tuple[int | None, bool, list
     """Row 0, which has no cells, and the rows of a workbook; for other content one row without a number."""
     try:
         book = _Workbook(content)
-        for _ in book.rows():
-            pass
+        rows = book.rows()
+        held = list(islice(rows, BATCH_ROWS))
+        longer = sum(1 for _ in rows) > 0
     except _MALFORMED:
         yield None, False, []
         return
     yield 0, book.from_1904, []
-    for row_no, cells in book.rows():
+    for row_no, cells in book.rows() if longer else held:
         yield row_no, book.from_1904, cells
 
 
@@ -128,7 +134,8 @@ def plain_number(text: Column) -> Column:
         .when(F.length(digits) <= power + 1, F.rpad(digits, power + 1, "0"))
         .otherwise(F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits))))
     )
-    return F.concat(F.when(shortest.startswith("-"), "-").otherwise(""), plain)
+    # Most numbers are stored in this form; working the text out takes many times as long as the look at it.
+    return F.when(text.rlike(SHORTEST), text).otherwise(F.concat(F.when(shortest.startswith("-"), "-").otherwise(""), plain))
 
 
 def shows_date(code: Column) -> Column:
@@ -179,7 +186,7 @@ def workbook_records(books: DataFrame, key: str = "file_id") -> DataFrame:
             yield pd.DataFrame(chunk, columns=["book", key, "row_no", "from_1904", "cells"]).astype({"row_no": "Int32"})
 
     kind = books.schema[key].dataType.simpleString()
-    stored = books.select(F.monotonically_increasing_id().alias("book"), key, "content").mapInPandas(
+    stored = deal_out(books.select(key, "content")).select(F.monotonically_increasing_id().alias("book"), key, "content").mapInPandas(
         run, f"book long, {key} {kind}, row_no int, from_1904 boolean, cells array<{_CELL}>"
     )
     values = F.transform("cells", lambda cell: _value(cell, F.col("from_1904")))

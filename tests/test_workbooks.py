@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.operators import uploads
+from tablelens.operators.skew import deal_out
 from tablelens.plans import uploads as reports
+from tablelens.sources import workbooks
 from tablelens.sources.workbooks import date_text, plain_number, workbook_cells, workbook_records
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -109,3 +111,18 @@ def test_intake_and_profile(spark, scratch):
     profile = [tuple(r) for r in reports.upload_bytes_profile(spark, scratch, f"{scratch}/results").orderBy("column_no").collect()]
     assert [p[:7] for p in profile] == [(1, 1, "n", "int", 1, 9.09, 11), (1, 2, "n", "double", 1, 9.09, 3)]
     assert profile[1][7:10] == (0.5, 1.5, 0.9)
+
+
+def test_workbooks_of_one_partition_are_read_by_many_tasks(spark):
+    books = spark.createDataFrame([(i, ODD) for i in range(40)], "file_id long, content binary").coalesce(1)
+    readers = workbooks.workbook_records(books).where("record_no = 0")
+    assert readers.count() == 40
+    dealt = deal_out(books).groupBy(F.spark_partition_id()).count().collect()
+    assert len(dealt) > 1 and max(r["count"] for r in dealt) < 40
+    assert "REPARTITION_BY_NUM" in readers._jdf.queryExecution().toString()
+
+
+def test_a_sheet_too_long_to_hold_is_read_whole(monkeypatch):
+    rows = list(workbooks._stored_rows(ODD))
+    monkeypatch.setattr(workbooks, "BATCH_ROWS", 1)
+    assert list(workbooks._stored_rows(ODD)) == rows and len(rows) > 2
