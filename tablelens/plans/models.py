@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.dates import parse_date_text
-from tablelens.operators import clustering, features, models
+from tablelens.operators import clustering, features, kmeans_sweep, models
 from tablelens.session import job_dir, results_root
 from tablelens.sources.sinks import free_moment, sink_json
 from tablelens.sources.tables import read_table
@@ -26,6 +26,8 @@ FOREST_TEXT = ["site", "grade"]
 INDEXED_TEXT = ["site", "region", "grade"]
 CLUSTER_FEATURES = ["x1", "x2"]
 MIN_DATASET_ROWS = 200
+# From this many rows on, the clusterings of a sweep share their passes over the rows.
+SHARED_SWEEP_ROWS = 200_000
 
 
 def _obs(spark: SparkSession, root: str) -> DataFrame:
@@ -267,6 +269,9 @@ def kmeans_job(spark: SparkSession, root: str, results: str | None = None, label
 def kmeans_k_sweep(spark: SparkSession, root: str, ks: range = range(2, 11)) -> DataFrame:
     """Silhouette and cost for every k from 2 to 10, to choose k."""
     rows, stddevs = clustering.scaled_rows(_obs(spark, root), CLUSTER_FEATURES, keep=["obs_id"])
+    if rows.count() >= SHARED_SWEEP_ROWS:
+        out = kmeans_sweep.sweep(rows, len(CLUSTER_FEATURES), list(ks), **clustering.KMEANS_PARAMS)
+        return spark.createDataFrame(out, "k int, silhouette double, cost double")
     rows = rows.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = []
